@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 
-# A sign, digits with at most one decimal comma or point, and an exponent, between spaces.
-NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++[.,]?+[0-9]*+|[.,][0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# The cast checks a number's grammar. This rules out what else it would take: NaN, Infinity,
+# hexadecimal, type suffixes and padding other than spaces.
+_NUMBER_CHARACTERS = r"\A[-+., ]*+[0-9][-+.,0-9eE ]*+\z"
 
 # Sums of doubles depend on the order of addition, so they are compared at this many decimals.
 DECIMALS = 6
@@ -20,8 +21,8 @@ def finite(number: str) -> str:
 
 def parse_decimal_comma(text: str) -> str:
     """Read text such as ``12,5``, ``-,5`` or ``1,2E-03`` as a double; null if unreadable."""
-    with_point = f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN replace({text}, ',', '.') END"
-    return finite(f"double({with_point})")
+    with_point = f"if({text} RLIKE r'{_NUMBER_CHARACTERS}', replace({text}, ',', '.'), NULL)"
+    return finite(f"try_cast({with_point} AS double)")
 
 
 def is_number(text: str) -> str:

@@ -14,5 +14,5 @@ SELECT
     sum(if(cell IS NULL, 0, amount)) AS matched_mb,
     sum(COLUMNS('.*_rate_.*') * amount) / matched_mb AS "\0"
 FROM typed_sessions LEFT JOIN rates ON cell = cell_lac_id AND reported = dated::DATE
-WHERE dated IS NOT NULL AND amount > 0
+WHERE kind = 'data' AND dated IS NOT NULL AND amount > 0
 GROUP BY sk_id, start_time_month

@@ -1,15 +1,19 @@
-"""A Spark session tuned for these jobs. They also run on any session of the caller's own."""
+"""Spark settings for these jobs. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even where the next aggregate then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+DEFAULTS = {
+    # Whole-stage code for a wide table outgrows the 8,000 bytes that HotSpot compiles, and then
+    # runs interpreted. Per-expression code is split into small methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "24",
+    # Stream state is never evicted, so it belongs on the executors' disks, not on their heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -17,7 +21,16 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("cellmood").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("cellmood").config(map=dict(settings or {}))
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Set those of :data:`DEFAULTS` that the session leaves unset."""
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

@@ -94,8 +94,11 @@ def stream_delimited(
 
 
 def _parsing(fields: list[StructField], malformed_column: str | None) -> tuple[StructType, dict]:
-    """The schema and options under which Spark checks every file's header and every line."""
-    options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
+    """The schema and options under which Spark checks every file's header and every line.
+
+    With its default ``nullValue``, Spark would read empty text as null too.
+    """
+    options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
     if malformed_column is None:
         return StructType(fields), options
     options.update(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed_column)

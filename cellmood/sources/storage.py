@@ -5,6 +5,7 @@ Paths go through Hadoop's file system classes, so they work on whatever Spark ca
 
 import json
 import posixpath
+import re
 import tempfile
 import uuid
 from typing import Any
@@ -19,6 +20,11 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def verbatim(path: str) -> str:
+    """Escape a path for Spark's readers, which would take brackets or stars in it as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", str(path))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -44,7 +50,7 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store a frame as Parquet, replacing an earlier run's, and return it as read back."""
     frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(verbatim(path))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -79,9 +85,9 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, child(path, "_SUCCESS"))
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    file_system, location = _locate(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a pattern, sorted."""
+    file_system, location = _locate(spark, child(verbatim(folder), pattern))
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
 
 

@@ -20,6 +20,7 @@ from cellmood.columns import (
     VOICE_MINUTES,
 )
 from cellmood.functions.dates import DAY_MONTH, DAY_MONTH_TIME, DAY_MONTH_YEAR, DateFormat
+from cellmood.session import apply_defaults
 from cellmood.sources.delimited import (
     EXPORT_SEPARATOR,
     read_delimited,
@@ -96,7 +97,11 @@ RAW_TABLES = (
 
 
 def read_table(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
-    """Read a raw table from ``<name>.parquet``, or else from its delimited export."""
+    """Read a raw table from ``<name>.parquet``, or else from its delimited export.
+
+    Every job starts here, so this is also where a caller's own session gets the default settings.
+    """
+    apply_defaults(spark)
     path = child(folder, f"{table.name}.parquet")
     if exists(spark, path):
         return spark.read.schema(table.schema).parquet(path)
@@ -111,9 +116,8 @@ def read_export(
     It is ``<name>.csv``, a file or a folder of files. An export made per split may instead lie in
     ``train/`` and ``test/``, where its name may end in ``_train`` or ``_test``.
     """
-    paths = glob(spark, child(folder, f"{table.name}.csv")) or glob(
-        spark, child(folder, "{train,test}", table.name + "{.csv,_train.csv,_test.csv}")
-    )
+    per_split = "{train,test}/" + table.name + "{.csv,_train.csv,_test.csv}"
+    paths = glob(spark, folder, f"{table.name}.csv") or glob(spark, folder, per_split)
     if not paths:
         raise FileNotFoundError(f"{folder} holds no table {table.name}")
     parts = [

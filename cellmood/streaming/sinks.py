@@ -1,22 +1,14 @@
 """Exactly-once sinks: appends to a Parquet table, and upserts into a keyed table."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cellmood.session import apply_defaults
 from cellmood.sources.keyed_table import KeyedTable
 from cellmood.sources.storage import child
 
-# State is never evicted, so it is kept on the executors' disks rather than on their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_appends(
     rows: DataFrame, path: str, interval: str | None, partition_by: Sequence[str] = ()
@@ -45,9 +37,7 @@ def start_upserts(
         else:
             table.upsert(to_rows(changed) if to_rows else changed, change)
 
-    writer = _writer(totals, table.path, interval).outputMode("update").foreachBatch(store)
-    with _state_on_disk(totals.sparkSession):
-        return writer.start()
+    return _writer(totals, table.path, interval).outputMode("update").foreachBatch(store).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -62,19 +52,7 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def _writer(rows: DataFrame, path: str, interval: str | None) -> DataStreamWriter:
+    apply_defaults(rows.sparkSession)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = child(path, "_checkpoint")
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

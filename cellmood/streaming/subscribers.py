@@ -9,12 +9,11 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from cellmood.columns import MONEY_MEASURES, SUBSCRIBER
 from cellmood.functions.expressions import rows_of
 from cellmood.models.boosting import BoostedModel
-from cellmood.models.vectors import FeatureSpace, assemble_features
+from cellmood.models.vectors import FeatureSpace
 from cellmood.operators.cleaning import parse_numbers
 from cellmood.operators.entity_stats import gather_figures, spread_figures
 from cellmood.operators.frames import aggregate, project, stack_columns, union_all
-from cellmood.operators.rollups import entity_mean_score
-from cellmood.plans.modeling.scoring import SCORING_MODEL_FOLDER
+from cellmood.plans.modeling.scoring import SCORING_MODEL_FOLDER, score_subscribers
 from cellmood.sources.delimited import ARRIVAL_OPTIONS
 from cellmood.sources.keyed_table import KeyedTable
 from cellmood.sources.storage import child, materialize
@@ -69,12 +68,6 @@ def start_subscriber_scores(
     return [start_upserts(scores, _scores_table(spark, output_dir), interval)]
 
 
-def score_subscribers(model: BoostedModel, rows: DataFrame) -> DataFrame:
-    """Each subscriber's mean probability over their matrix rows, of a stream or a batch."""
-    scored = model.predict_probability(assemble_features(rows, model.space, [SUBSCRIBER]))
-    return entity_mean_score(scored, [SUBSCRIBER], "probability")
-
-
 def read_subscriber_scores(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every subscriber's mean score as of now."""
     return _scores_table(spark, output_dir).read()
