@@ -71,5 +71,5 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             for field, default in _BOOSTING_DEFAULTS.items():
                 flag = "--" + field.replace("_", "-")
                 command.add_argument(flag, type=type(default), default=default, help=f"({default})")
-    command.add_argument("--result", help="new Parquet folder for the result, instead of showing it")
+    command.add_argument("--result", help="write the result to this new Parquet folder")
     command.add_argument("--master", help="Spark master, if spark-submit does not name one")

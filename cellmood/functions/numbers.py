@@ -36,8 +36,13 @@ def truncate(number: str) -> str:
 
 
 def rounded(number: str) -> str:
-    """Round away the noise of floating-point sums, ahead of a comparison."""
-    return f"round({number}, {DECIMALS})"
+    """Round away the noise of floating-point sums, ahead of a comparison.
+
+    Spark's ``round`` goes through BigDecimal. From 2**52 on, a scaled value has no fraction left.
+    """
+    scaled = f"({number}) * 1E{DECIMALS}D"
+    nearest = f"bigint({scaled} + signum({number}) / 2) / 1E{DECIMALS}D"
+    return f"if(abs({scaled}) < pow(2, 52), {nearest}, {number})"
 
 
 def is_positive(total: str) -> str:

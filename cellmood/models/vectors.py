@@ -66,7 +66,8 @@ def narrow_features(
     """Keep only some features of assembled vectors."""
     indices = [space.names.index(name) for name in names]
     sliced = VectorSlicer(inputCol=FEATURES, outputCol="_kept", indices=indices).transform(vectors)
-    return sliced.drop(FEATURES).withColumnRenamed("_kept", FEATURES), replace(space, names=[*names])
+    narrowed = sliced.drop(FEATURES).withColumnRenamed("_kept", FEATURES)
+    return narrowed, replace(space, names=list(names))
 
 
 def _common_codes(frame: DataFrame, name: str) -> list[int]:

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cellmood.functions.expressions import constant_at, constant_for, literal, quote
+from cellmood.functions.numbers import finite
 from cellmood.operators.cleaning import fill_constant, present
-from cellmood.operators.frames import aggregate, project, stack_columns, with_columns
+from cellmood.operators.frames import aggregate, project, report_frame, stack_columns, with_columns
 from cellmood.operators.joins import join_lookup
-from cellmood.operators.medians import stacked_medians
+from cellmood.operators.medians import median_of_counts, stacked_medians
 from cellmood.operators.ordering import order_rows
 from cellmood.sources.storage import child, materialize, read_json, write_json, write_table
 
+MAX_COLLECTED_VALUES = 2_000
+
 # A column with more categories than this is encoded by a join, not by a lookup in the plan.
 MAX_INLINE_CATEGORIES = 512
 
@@ -36,31 +41,16 @@ class CategoryCodes:
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> CategoryCodes:
         """Fill nulls with the exact median, then number each column's distinct values from 0.
 
-        Text order puts ``1.0`` before ``10.0`` before ``2.0``. It equals the order of the text
-        before the decimal point and then of the magnitude, which needs no float formatting.
+        Text order puts ``1.0`` before ``10.0`` before ``2.0``. The frame is reduced to value counts
+        first. The usual few hundred of those are collected; more are ranked on the cluster.
         """
         columns = present(frame, columns)
-        stacked = stack_columns(frame, columns)
-        counts = materialize(aggregate(stacked, ["position", "value"], {"n": "count(1)"}))
-        medians = stacked_medians(counts, columns, "n")
-
-        median = constant_at(medians.values(), "position")
-        filled = project(counts, ["position"], {"value": f"coalesce(nanvl(value, NULL), {median})"})
-        values = with_columns(
-            filled.where("value IS NOT NULL").distinct(),
-            {"whole": "if(value < 0, '-', '') || floor(abs(value))", "magnitude": "abs(value)"},
-        )
-        numbered, _ = order_rows(values, ["position", "whole", "magnitude"])
-
-        size_at = dict(numbered.groupBy("position").count().collect())
-        sizes = {name: size_at.get(position, 0) for position, name in enumerate(columns)}
-        first_row = constant_at(accumulate(sizes.values(), initial=1), "position")
-        dictionary = numbered.selectExpr(
-            f"{constant_at(columns, 'position')} AS column_name",
-            "value",
-            f"int(row_no - {first_row}) AS code",
-        )
-        return cls(medians, sizes, dictionary)
+        stacked = with_columns(stack_columns(frame, columns), {"value": finite("value")})
+        counts = aggregate(stacked, ["position", "value"], {"n": "count(1)"})
+        collected = counts.take(MAX_COLLECTED_VALUES + 1)
+        if len(collected) <= MAX_COLLECTED_VALUES:
+            return cls._from_few(frame.sparkSession, collected, columns)
+        return cls._from_many(materialize(counts), columns)
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """Replace values by their codes. A value that fitting never saw becomes null."""
@@ -91,6 +81,40 @@ class CategoryCodes:
         summary = read_json(spark, child(path, _SUMMARY_FILE))
         return cls(**summary, dictionary=spark.read.schema(_DICTIONARY_SCHEMA).parquet(path))
 
+    @classmethod
+    def _from_few(cls, spark: SparkSession, counts: list[Row], columns: list[str]) -> CategoryCodes:
+        medians, sizes, entries = {}, {}, []
+        for position, name in enumerate(columns):
+            tally = {row.value: row.n for row in counts if row.position == position}
+            medians[name] = median_of_counts(tally)
+            filled = {medians[name] if value is None else value for value in tally} - {None}
+            in_order = sorted(filled, key=partial(np.format_float_positional, trim="0"))
+            sizes[name] = len(in_order)
+            entries += [(name, value, code) for code, value in enumerate(in_order)]
+        return cls(medians, sizes, report_frame(spark, entries, _DICTIONARY_SCHEMA))
+
+    @classmethod
+    def _from_many(cls, counts: DataFrame, columns: list[str]) -> CategoryCodes:
+        """Text order is that of the text before the decimal point, and then of the magnitude."""
+        medians = stacked_medians(counts, columns, "n")
+        median = constant_at(medians.values(), "position")
+        filled = project(counts, ["position"], {"value": f"coalesce(value, {median})"})
+        values = with_columns(
+            filled.where("value IS NOT NULL").distinct(),
+            {"whole": "if(value < 0, '-', '') || floor(abs(value))", "magnitude": "abs(value)"},
+        )
+        numbered, _ = order_rows(values, ["position", "whole", "magnitude"])
+
+        size_at = dict(numbered.groupBy("position").count().collect())
+        sizes = {name: size_at.get(position, 0) for position, name in enumerate(columns)}
+        first_row = constant_at(accumulate(sizes.values(), initial=1), "position")
+        dictionary = numbered.selectExpr(
+            f"{constant_at(columns, 'position')} AS column_name",
+            "value",
+            f"int(row_no - {first_row}) AS code",
+        )
+        return cls(medians, sizes, dictionary)
+
     def _join_codes(self, frame: DataFrame, name: str) -> DataFrame:
         entries = self.dictionary.where(f"column_name = {literal(name)}")
         codes = project(entries, (), {name: "value", "_code": "code"})

@@ -12,6 +12,9 @@ from cellmood.functions.expressions import array_of, constant_at, literal, quote
 
 Expressions = Mapping[str, str]
 
+BRANCH = "_branch"
+N_BRANCHES = 256
+
 
 def project(frame: DataFrame, keep: Iterable[str], derived: Expressions | None = None) -> DataFrame:
     """Select the ``keep`` columns, followed by the derived ones."""
@@ -30,6 +33,14 @@ def aggregate(frame: DataFrame, keys: Iterable[str], aggregates: Expressions) ->
     return frame.groupBy(*map(quote, keys)).agg(*map(F.expr, _aliased(aggregates)))
 
 
+def with_branch(frame: DataFrame) -> DataFrame:
+    """Deal the partitions into a fixed number of branches, named in :data:`BRANCH`.
+
+    Aggregating per branch first keeps one task from merging the sketches of all partitions.
+    """
+    return frame.selectExpr("*", f"spark_partition_id() % {N_BRANCHES} AS {BRANCH}")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

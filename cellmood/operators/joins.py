@@ -1,44 +1,41 @@
 """Equi-joins that stay balanced when a few keys hold much of the data. Null keys never match.
 
 Adaptive execution cannot split a skewed partition on the right of a left join, beside an
-aggregated input, or where the next step reuses the join's partitioning. These joins do not
-depend on it.
+aggregated input, or where the next step reuses the join's partitioning. So these joins find the
+hot keys and salt them: one side's rows of such a key are spread over many salts, and the other
+side's rows of that key are repeated for each salt. Nothing is ever broadcast by hint.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cellmood.operators.frames import project, union_all
-from cellmood.operators.skew import hot_key_condition
+from cellmood.operators.skew import hot_key_condition, shuffle_partitions
+
+# Where a key may be hot on both sides, each side is repeated at most this many times.
+MAX_SALTS_PER_SIDE = 32
 
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner- or left-join facts to a lookup that has a bounded number of rows per key.
+    """Inner- or left-join facts to a lookup that has few rows per key.
 
-    A lookup under Spark's broadcast threshold is left for Spark to broadcast. With a larger one,
-    the facts of hot keys stay where they are and only those few keys' lookup rows are broadcast;
-    everything else meets in a shuffle.
+    A lookup under Spark's broadcast threshold needs no shuffle, and so no search for hot keys.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A lookup join is 'inner' or 'left', not {how!r}")
-    keys = list(keys)
-    is_hot = None if _is_broadcastable(lookup) else hot_key_condition(facts, keys)
-    if is_hot is None:
-        return facts.join(lookup, keys, how)
-    hot = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return facts.where(f"NOT {is_hot}").join(lookup, keys, how).unionByName(hot)
+    _check_join_type(how)
+    if _is_broadcastable(lookup):
+        return facts.join(lookup, list(keys), how)
+    facts, lookup, salts = _salt(facts, lookup, keys, shuffle_partitions(facts), "_salt")
+    return facts.join(lookup, [*keys, *salts], how).drop(*salts)
 
 
 def join_one_to_many(
     parents: DataFrame, children: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Inner- or left-join parents, a bounded number per key, to any number of children."""
-    if how not in ("inner", "left"):
-        raise ValueError(f"A one-to-many join is 'inner' or 'left', not {how!r}")
+    """Inner- or left-join parents, few per key, to any number of children."""
+    _check_join_type(how)
     joined = join_lookup(children, parents, keys)
     if how == "left":
         childless = parents.join(project(children, keys).distinct(), list(keys), "left_anti")
@@ -46,7 +43,41 @@ def join_one_to_many(
     return project(joined, [*parents.columns, *(n for n in children.columns if n not in keys)])
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two frames, either or both of which may have hot keys."""
+    if _is_broadcastable(left) or _is_broadcastable(right):
+        return left.join(right, list(keys))
+    n_salts = min(shuffle_partitions(left), MAX_SALTS_PER_SIDE)
+    left, right, left_salts = _salt(left, right, keys, n_salts, "_left_salt")
+    right, left, right_salts = _salt(right, left, keys, n_salts, "_right_salt")
+    salts = [*left_salts, *right_salts]
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
+def _salt(
+    spread: DataFrame, repeated: DataFrame, keys: Sequence[str], n_salts: int, name: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Add a salt column to both sides if ``spread`` has hot keys; also list what was added.
+
+    A row's salt is its partition's number. Unlike a hash, that separates identical rows, and unlike
+    a random draw, it is the same when a task is retried.
+    """
+    is_hot = hot_key_condition(spread, keys)
+    if is_hot is None:
+        return spread, repeated, []
+    return (
+        spread.selectExpr("*", f"if({is_hot}, spark_partition_id() % {n_salts}, 0) AS {name}"),
+        repeated.selectExpr("*", f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS {name}"),
+        [name],
+    )
+
+
 def _is_broadcastable(frame: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within spark.sql.autoBroadcastJoinThreshold."""
-    plan = frame._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= frame._jdf.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _check_join_type(how: str) -> None:
+    if how not in ("inner", "left"):
+        raise ValueError(f"The join type must be 'inner' or 'left', not {how!r}")

@@ -6,8 +6,10 @@ bucket that holds the middle. Values of up to seven digits take two passes; no d
 than five.
 """
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 
@@ -52,6 +54,16 @@ def stacked_medians(
         bucketed = _zoom(values, unsettled)
 
 
+def median_of_counts(counts: Mapping[float | None, int]) -> float | None:
+    """The median of a few collected values, each with how often it occurs. None is no value."""
+    values = sorted(value for value in counts if value is not None)
+    if not values:
+        return None
+    n_up_to = list(accumulate(counts[value] for value in values))
+    half = n_up_to[-1] / 2
+    return values[bisect_left(n_up_to, half)] / 2 + values[bisect_right(n_up_to, half)] / 2
+
+
 def _middle_buckets(bucketed: DataFrame, weight: str) -> dict[int, list[Row]]:
     """Per column, the one or two buckets that hold the middle pair, in ascending order."""
     histogram = aggregate(

@@ -5,10 +5,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from cellmood.functions.expressions import constant_for, literal, quote, rows_of
-from cellmood.operators.frames import Expressions, aggregate, name_positions, project, stack_columns
+from cellmood.operators.frames import (
+    BRANCH,
+    Expressions,
+    aggregate,
+    name_positions,
+    project,
+    stack_columns,
+    with_branch,
+)
 
 # 2**14 registers give a distinct count a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
+SKETCH_BITS = 14
 
 # An estimated median is at most one part in this many away from the middle rank.
 MEDIAN_ACCURACY = 4_000
@@ -46,21 +54,25 @@ def approx_profile(frame: DataFrame) -> DataFrame:
 
     Values enter the sketch as hashes, because it would skip empty text.
     """
-    figures = {"n_rows": "count(1)"}
+    per_branch, merged = {"n_rows": "count(1)"}, {"n_rows": "coalesce(sum(n_rows), 0)"}
     report = []
     for index, name in enumerate(frame.columns):
+        filled, sketch = f"filled_{index}", f"sketch_{index}"
         hashed = f"if({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))"
-        figures[f"filled_{index}"] = f"count({quote(name)})"
-        figures[f"sketch_{index}"] = f"hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS})"
+        per_branch[filled] = f"count({quote(name)})"
+        per_branch[sketch] = f"hll_sketch_agg({hashed}, {SKETCH_BITS})"
+        merged[filled] = f"coalesce(sum({filled}), 0)"
+        merged[sketch] = f"hll_union_agg({sketch})"
         report.append(
             {
                 "column_name": literal(name),
                 "n_rows": "n_rows",
-                "n_filled": f"filled_{index}",
-                "approx_distinct": f"hll_sketch_estimate(sketch_{index})",
+                "n_filled": filled,
+                "approx_distinct": f"hll_sketch_estimate({sketch})",
             }
         )
-    return aggregate(frame, (), figures).selectExpr(rows_of(report))
+    branches = aggregate(with_branch(frame), [BRANCH], per_branch)
+    return aggregate(branches, (), merged).selectExpr(rows_of(report))
 
 
 def approx_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

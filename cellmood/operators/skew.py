@@ -1,44 +1,57 @@
 """Finding the keys that hold too many rows for one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cellmood.functions.expressions import literal, quote, rows_of
-from cellmood.operators.frames import aggregate, project
+from cellmood.functions.expressions import constant_at, literal, quote
+from cellmood.operators.frames import BRANCH, aggregate, project, stack_columns, with_branch
 
 # A key is hot if it alone would fill two shuffle partitions, within these bounds on its share.
 MIN_HOT_SHARE = 0.001
 MAX_HOT_SHARE = 0.02
 MIN_HOT_ROWS = 1_000
 
-# Counters per reportable key. The sketch then errs by less than a sixth of the share asked for.
-_COUNTERS_PER_KEY = 16
-
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """Estimate which values of some integer columns lie in at least ``min_share`` of the rows.
 
-    One pass fills a fixed-size frequent-items sketch per column; no row is shuffled. The result
-    has ``column_name``, ``key_value``, the exact ``n_values`` of the column and ``approx_rows``.
+    One pass fills a fixed-size frequent-items sketch per column and branch of partitions, and the
+    branches' leading values are then added up; no row is shuffled. A share errs by less than a
+    third of ``min_share``. The result has ``column_name``, ``key_value``, the column's exact
+    ``n_values`` and ``approx_rows``.
     """
-    most = int(1.25 / min_share) + 1
-    sketches = {}
-    for index, name in enumerate(columns):
-        sketches[f"n_{index}"] = f"count({quote(name)})"
-        sketches[f"top_{index}"] = (
-            f"approx_top_k(bigint({quote(name)}), {most}, {most * _COUNTERS_PER_KEY})"
-        )
-    per_column = aggregate(frame, (), sketches).selectExpr(
-        rows_of(
-            {"column_name": literal(name), "n_values": f"n_{index}", "top": f"top_{index}"}
-            for index, name in enumerate(columns)
-        )
+    negligible = min_share / 5
+    n_leading = math.ceil(1 / negligible)
+    values = stack_columns(frame, columns, as_type="bigint").where("value IS NOT NULL")
+    sketches = aggregate(
+        with_branch(values),
+        ["position", BRANCH],
+        {"n": "count(1)", "top": f"approx_top_k(value, {n_leading}, {4 * n_leading})"},
+    )
+    # A branch's row count travels as one more entry, whose value is null.
+    entries = f"""array_append(
+        filter(top, entry -> entry.count >= {literal(negligible)} * n),
+        named_struct('item', bigint(NULL), 'count', n))"""
+    totals = aggregate(
+        sketches.selectExpr("position", f"inline({entries}) AS (key_value, n)"),
+        ["position", "key_value"],
+        {"approx_rows": "sum(n)"},
     )
-    values = per_column.selectExpr("*", "inline(top) AS (key_value, approx_rows)").where(
-        f"key_value IS NOT NULL AND approx_rows >= {literal(min_share)} * n_values"
+    estimates = totals.selectExpr(
+        f"{constant_at(columns, 'position')} AS column_name",
+        "key_value",
+        "max(if(key_value IS NULL, approx_rows, 0)) OVER (PARTITION BY position) AS n_values",
+        "approx_rows",
     )
-    return project(values, ["column_name", "key_value", "n_values", "approx_rows"])
+    is_frequent = f"approx_rows >= {literal(min_share)} * n_values"
+    return estimates.where(f"key_value IS NOT NULL AND {is_frequent}")
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many partitions a shuffle of the frame has."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_key_condition(frame: DataFrame, keys: Sequence[str]) -> str | None:
@@ -47,8 +60,7 @@ def hot_key_condition(frame: DataFrame, keys: Sequence[str]) -> str | None:
     It lists hashes of the keys, about ``1 / MIN_HOT_SHARE`` at most. Callers only use it to choose
     between two exact plans, so an error in the estimate cannot change a result.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(max(2 / partitions, MIN_HOT_SHARE), MAX_HOT_SHARE)
+    share = min(max(2 / shuffle_partitions(frame), MIN_HOT_SHARE), MAX_HOT_SHARE)
     types = dict(frame.dtypes)
     typed_keys = ", ".join(f"try_cast({quote(key)} AS {types[key]})" for key in keys)
     key_hash = f"xxhash64({typed_keys})"

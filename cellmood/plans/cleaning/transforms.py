@@ -47,7 +47,7 @@ def clean_as_saved(snapshots: DataFrame, path: str) -> DataFrame:
 def apply_saved_cleaning(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit codes and scaling on the training snapshots, save them, and apply them to the test ones."""
+    """Fit codes and scaling on training snapshots, save them, and apply them to test snapshots."""
     path = output_path(spark, output_dir, "cleaning")
     save_cleaning(join_snapshots(spark, input_dir, [TRAIN], "inner"), path)
     cleaned = clean_as_saved(join_snapshots(spark, input_dir, [TEST], "inner"), path)

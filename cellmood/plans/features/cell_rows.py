@@ -31,7 +31,7 @@ from cellmood.functions.network import argmax_flag
 from cellmood.functions.numbers import argmax, safe_ratio, sum_columns
 from cellmood.operators.frames import aggregate, project, union_all, with_columns
 from cellmood.operators.imputation import fill_median
-from cellmood.operators.joins import join_lookup, join_one_to_many
+from cellmood.operators.joins import join_lookup, join_many_to_many, join_one_to_many
 from cellmood.plans.features.cell_kpis import monthly_kpis
 from cellmood.plans.features.snapshots import SNAPSHOT_COLUMNS, prepare_snapshots
 from cellmood.plans.inputs import typed_usage
@@ -110,7 +110,7 @@ def subscriber_cell_features(spark: SparkSession, input_dir: str) -> DataFrame:
     # A split without any readable date has null months, which must find their filled rows too.
     month = {MONTH: f"coalesce({MONTH}, 0)"}
     snapshots = with_columns(inputs.snapshots, {**month, "costs": COSTS})
-    joined = snapshots.join(with_columns(cell_rows(inputs), month), list(MONTH_KEY))
+    joined = join_many_to_many(snapshots, with_columns(cell_rows(inputs), month), MONTH_KEY)
     return project(
         with_columns(joined, {MONTH: f"nullif({MONTH}, 0)"}),
         [*MONTH_KEY, CELL, LABEL, INTERNET_TYPE, *CELL_MEASURES, "costs", "data_speed"],

@@ -45,7 +45,8 @@ def sort_rows(raw: DataFrame, table: RawTable) -> tuple[DataFrame, DataFrame]:
     In a typed row, missing values are null and the date is replaced by all its fields.
     """
     judged = with_columns(raw, {"reason": rejection_reason(table)})
-    numbers = parse_numbers(project(judged.where("reason IS NULL"), table.schema.names), table.numbers)
+    accepted = project(judged.where("reason IS NULL"), table.schema.names)
+    numbers = parse_numbers(accepted, table.numbers)
     typed = date_parts(numbers, {table.date: table.date_format}, list(table.date_format.fields))
     return typed, judged.where("reason IS NOT NULL")
 

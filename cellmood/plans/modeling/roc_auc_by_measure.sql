@@ -7,7 +7,9 @@ WITH ranked AS (
             + (count(*) OVER (PARTITION BY column_name, x) - 1) / 2 AS mean_rank
     FROM filled_snapshots UNPIVOT (
         x FOR column_name IN (
-            COLUMNS('^(revenue|itc|vas|rent_channel|roam|cost|com_cat_(8|1[7-9]|2[0-47-9]|3[0-3]))$')
+            COLUMNS(
+                '^(revenue|itc|vas|rent_channel|roam|cost|com_cat_(8|1[7-9]|2[0-47-9]|3[0-3]))$'
+            )
         )
     )
     JOIN subs_csi_train USING (sk_id)

@@ -3,7 +3,9 @@ WITH cells AS (
     SELECT split = 'train' AS is_train, column_name, x IS NULL AS is_missing, coalesce(x, 0) AS x
     FROM typed_snapshots UNPIVOT INCLUDE NULLS (
         x FOR column_name IN (
-            COLUMNS('^(revenue|itc|vas|rent_channel|roam|cost|com_cat_(8|1[7-9]|2[0-47-9]|3[0-3]))$')
+            COLUMNS(
+                '^(revenue|itc|vas|rent_channel|roam|cost|com_cat_(8|1[7-9]|2[0-47-9]|3[0-3]))$'
+            )
         )
     )
     JOIN typed_surveys USING (sk_id)

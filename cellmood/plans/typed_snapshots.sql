@@ -7,7 +7,9 @@ SELECT
     [
         replace(text, ',', '.')::DOUBLE + 0
         FOR text IN [
-            COLUMNS('^(revenue|itc|vas|rent_channel|roam|cost|com_cat_(8|1[7-9]|2[0-47-9]|3[0-3]))$')
+            COLUMNS(
+                '^(revenue|itc|vas|rent_channel|roam|cost|com_cat_(8|1[7-9]|2[0-47-9]|3[0-3]))$'
+            )
         ]
         IF regexp_full_match(text, ' *[+-]?(\d+[.,]?\d*|[.,]\d+)([eE][+-]?\d+)? *')
             AND isfinite(TRY_CAST(replace(text, ',', '.') AS DOUBLE))

@@ -86,7 +86,10 @@ class Matrices:
 def _check_columns(spark: SparkSession, folder: str, file_format: str, roles: ColumnRoles) -> None:
     if not exists(spark, folder):
         return
-    found = read_header(spark, folder) if file_format == "csv" else spark.read.parquet(folder).columns
+    if file_format == "csv":
+        found = read_header(spark, folder)
+    else:
+        found = spark.read.parquet(folder).columns
     if found != list(roles.role_of):
         differing = sorted(set(found or ()) ^ set(roles.role_of)) or "their order"
         raise HeaderError(f"The columns of {folder} differ from the saved roles in {differing}")

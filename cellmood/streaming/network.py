@@ -5,13 +5,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellmood.columns import CELL, MONTHLY_KPIS, REPORT_DAY, REPORT_MONTH
 from cellmood.operators.frames import project, with_columns
+from cellmood.operators.joins import join_lookup
 from cellmood.plans.features.cell_kpis import CELL_MONTH_KEY, kpi_monthly_rollup, load_cell_kpis
 from cellmood.plans.features.cell_rows import DATA_SPEED
 from cellmood.plans.inputs import placed_rows, typed_usage
 from cellmood.sources.keyed_table import KeyedTable
 from cellmood.sources.storage import child
 from cellmood.sources.tables import CELL_REPORTS, USAGE, stream_export
-from cellmood.streaming.sinks import start_appends, start_upserts
+from cellmood.streaming.sinks import BATCH_COLUMN, start_batch_appends, start_upserts
+
+_ENRICHED_FOLDER = "usage_with_kpis"
 
 # Streams have no exact distinct count, but a month's days fit in the bits of one number.
 _REPORT_COUNTS = {
@@ -40,22 +43,26 @@ def start_usage_with_kpis(
 ) -> list[StreamingQuery]:
     """Append arriving usage with its data speed and its cell's monthly KPIs.
 
-    ``prepare_cell_kpis`` must have stored its lookup in ``output_dir``.
+    ``prepare_cell_kpis`` must have stored its lookup in ``output_dir``. The join runs per batch, so
+    that each batch's hot cells can be found and salted.
     """
     lookup = load_cell_kpis(spark, output_dir)
     if lookup is None:
         raise FileNotFoundError(f"{output_dir} holds no finished KPI lookup")
     kpis = with_columns(lookup, {"has_kpis": "true"}).withColumnRenamed(REPORT_MONTH, USAGE.date)
-    usage = typed_usage(stream_export(spark, landing_dir, USAGE))
     additions = {"data_speed": DATA_SPEED, "has_kpis": "has_kpis IS NOT NULL"}
-    enriched = with_columns(usage.join(kpis, [CELL, USAGE.date], "left"), additions)
-    rows = project(enriched, [*usage.columns, *additions, *MONTHLY_KPIS])
-    return [start_appends(rows, child(output_dir, "usage_with_kpis"), interval)]
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        joined = with_columns(join_lookup(batch, kpis, [CELL, USAGE.date], "left"), additions)
+        return project(joined, [*batch.columns, *additions, *MONTHLY_KPIS])
+
+    usage = typed_usage(stream_export(spark, landing_dir, USAGE))
+    return [start_batch_appends(usage, child(output_dir, _ENRICHED_FOLDER), interval, enrich)]
 
 
 def read_usage_with_kpis(spark: SparkSession, output_dir: str) -> DataFrame:
     """All usage enriched so far."""
-    return spark.read.parquet(child(output_dir, "usage_with_kpis"))
+    return spark.read.parquet(child(output_dir, _ENRICHED_FOLDER)).drop(BATCH_COLUMN)
 
 
 def _live_kpis(spark: SparkSession, output_dir: str) -> KeyedTable:

@@ -7,7 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellmood.session import apply_defaults
 from cellmood.sources.keyed_table import KeyedTable
-from cellmood.sources.storage import child
+from cellmood.sources.storage import child, write_table
+
+BATCH_COLUMN = "batch_no"
 
 
 def start_appends(
@@ -18,6 +20,17 @@ def start_appends(
     return writer.start(path, "parquet", partitionBy=list(partition_by) or None)
 
 
+def start_batch_appends(
+    rows: DataFrame, path: str, interval: str | None, to_rows: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Append what a batch operator makes of each batch. A replay replaces the batch's folder."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_table(to_rows(batch), child(path, f"{BATCH_COLUMN}={batch_id}"))
+
+    return _writer(rows, path, interval).foreachBatch(store).start()
+
+
 def start_upserts(
     totals: DataFrame,
     table: KeyedTable,

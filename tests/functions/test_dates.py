@@ -6,13 +6,16 @@ from cellmood.functions.dates import COMPACT_DATE, DAY_MONTH, DAY_MONTH_TIME, DA
 from tests.tables import frame_of
 
 DAYS_AND_MONTHS = [
-    f"{day:0{width}}.{month:0{width}}" for day in range(33) for month in range(14) for width in (1, 2)
+    f"{day:0{width}}.{month:0{width}}"
+    for day in range(33)
+    for month in range(14)
+    for width in (1, 2)
 ]
 
 
 def read(spark, date_format, texts):
     fields = (date_format.read(field, "text") for field in date_format.fields)
-    return [tuple(row) for row in frame_of(spark, "text string", *texts).selectExpr(*fields).collect()]
+    return frame_of(spark, "text string", *texts).selectExpr(*fields).collect()
 
 
 def by_the_calendar(text, pattern, fields):

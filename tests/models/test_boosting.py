@@ -17,7 +17,7 @@ SPACE = FeatureSpace(["signal", "kind", "noise", "constant"], {"kind": 12})
 
 @pytest.fixture(scope="module")
 def cases():
-    """The label follows ``signal`` and the odd values of ``kind``, which no threshold can select."""
+    """The label follows ``signal`` and the odd values of ``kind``, which no threshold selects."""
     draw = np.random.default_rng(5)
     table = pd.DataFrame(draw.normal(size=(900, 2)), columns=["signal", "noise"])
     table = table.assign(id=table.index, kind=draw.integers(0, 12, len(table)), constant=1.0)
@@ -98,7 +98,7 @@ def test_fits_on_fewer_rows_than_categories_and_scores_unseen_ones(vectors):
 
 def test_holdout_labels_do_not_reach_the_models(vectors):
     params = replace(PARAMS, rounds=2)
-    flipped = vectors.selectExpr("id", "fold", "features", "if(fold IS NULL, 1 - label, label) label")
+    flipped = vectors.selectExpr("fold", "features", "if(fold IS NULL, 1 - label, label) AS label")
     plain, misled = (Ensemble.fit(rows, SPACE, params) for rows in (vectors, flipped))
     assert rows_in(plain.predict(vectors, "mean")) == rows_in(misled.predict(vectors, "mean"))
     assert misled.mean_holdout_auc == pytest.approx(1 - plain.mean_holdout_auc)
@@ -107,7 +107,8 @@ def test_holdout_labels_do_not_reach_the_models(vectors):
 def test_rare_categories_of_a_huge_column_share_a_level(spark):
     codes = spark.range(1100).selectExpr("int(least(id, 999)) AS code")
     space = FeatureSpace.fit(codes, ["code"], {"code": 1000})
-    levels = {row.code: row.features[0] for row in assemble_features(codes, space, ["code"]).collect()}
+    assembled = assemble_features(codes, space, ["code"])
+    levels = {row.code: row.features[0] for row in assembled.collect()}
     assert space.levels == {"code": MAX_LEVELS}
     assert set(levels.values()) == set(range(MAX_LEVELS))
     assert (levels[999], levels[998]) == (1, 0)

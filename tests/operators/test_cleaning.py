@@ -72,7 +72,8 @@ def test_null_counts_as_a_value_when_judging_constants(spark):
 
 
 def test_a_gap_in_one_split_drops_the_column_unless_it_is_spared(spark):
-    frame = frame_of(spark, "split string, y int, a int, b int", ("u", 1, 1, 1), ("v", None, None, 2))
+    rows = [("u", 1, 1, 1), ("v", None, None, 2)]
+    frame = frame_of(spark, "split string, y int, a int, b int", *rows)
     pruned, report = drop_incomplete_columns(frame, ["y", "a", "b"], ["u", "v"], spare=["y"])
     assert pruned.columns == ["split", "y", "b"]
     assert rows_in(report) == [("a", 0, 1, False), ("b", 0, 0, True), ("y", 0, 1, True)]

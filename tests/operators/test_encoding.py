@@ -1,9 +1,15 @@
 import pytest
 
+from cellmood.operators import encoding
 from cellmood.operators.encoding import MAX_INLINE_CATEGORIES, CategoryCodes, label_encode
 from tests.tables import frame_of, rows_in
 
 
+@pytest.fixture(autouse=True, params=[9999, 0], ids=["collected", "ranked on the cluster"])
+def both_ways_to_fit(request, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_COLLECTED_VALUES", request.param)
+
+
 def encode(spark, values):
     encoded, sizes = label_encode(frame_of(spark, "nth int, x double", *enumerate(values)), ["x"])
     assert encoded.dtypes == [("nth", "int"), ("x", "int")]

@@ -1,6 +1,6 @@
 import pytest
 
-from cellmood.operators.joins import join_lookup, join_one_to_many
+from cellmood.operators.joins import join_lookup, join_many_to_many, join_one_to_many
 from cellmood.operators.skew import frequent_values, hot_key_condition
 from tests.tables import frame_of, rows_in
 
@@ -14,6 +14,14 @@ def facts(spark):
     return spark.range(0, N_FACTS, 1, 8).selectExpr(f"{key} AS key", "id AS fact")
 
 
+@pytest.fixture
+def sixteen_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.fixture
 def lookup(spark):
     return spark.range(5, 1200, 2).selectExpr("int(id) AS key", "id * 10 AS looked_up")
@@ -24,6 +32,7 @@ def largest_task(frame):
     return max(size for _, size in sizes.collect())
 
 
+@pytest.mark.usefixtures("sixteen_tasks")
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_hot_keys_change_the_plan_but_not_the_rows(as_on_a_cluster, facts, lookup, how):
     joined, plain = join_lookup(facts, lookup, ["key"], how), facts.join(lookup, "key", how)
@@ -39,6 +48,14 @@ def test_parents_without_children_stay(as_on_a_cluster, facts, lookup):
     assert largest_task(joined) < N_FACTS / 8
 
 
+def test_a_key_that_is_hot_on_both_sides_is_spread(spark, as_on_a_cluster):
+    copies = spark.range(0, 4500, 1, 8).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    joined = join_many_to_many(copies, copies.withColumn("other", copies.key), ["key"])
+    assert joined.columns == ["key", "other"]
+    assert joined.count() == 1500**2 + 3000
+    assert largest_task(joined) < 1500**2 / 4
+
+
 def test_null_keys_never_match(spark):
     parents = frame_of(spark, "key int, a int", (None, 1))
     children = frame_of(spark, "key int, b int", (None, 2))
@@ -46,6 +63,7 @@ def test_null_keys_never_match(spark):
 
 
 def test_even_keys_are_not_hot(spark):
+    assert hot_key_condition(spark.range(0), ["id"]) is None
     assert hot_key_condition(spark.range(N_FACTS).selectExpr("id % 1000 AS key"), ["key"]) is None
 
 

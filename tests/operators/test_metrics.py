@@ -3,7 +3,13 @@ import pandas as pd
 import pytest
 
 from cellmood.operators.correlation import correlation_matrix, top_target_correlations
-from cellmood.operators.roc import AUC_TOLERANCE, approx_column_aucs, column_aucs, roc_auc, roc_curve
+from cellmood.operators.roc import (
+    AUC_TOLERANCE,
+    approx_column_aucs,
+    column_aucs,
+    roc_auc,
+    roc_curve,
+)
 from tests.comparison import pairwise_auc
 from tests.tables import frame_of, rows_in
 
@@ -56,7 +62,8 @@ def test_an_absent_class_gives_nulls(five_cases):
 )
 def test_aucs_match_a_count_of_all_pairs(spark, scores, measure, error):
     names = list(scores)[1:]
-    measured = dict(rows_in(measure(spark.createDataFrame(scores), names, "y"), "column_name", "auc"))
+    aucs = measure(spark.createDataFrame(scores), names, "y")
+    measured = dict(rows_in(aucs, "column_name", "auc"))
     expected = {name: pairwise_auc(scores[name].dropna(), scores.y) for name in names}
     assert measured == pytest.approx(expected, abs=error)
 

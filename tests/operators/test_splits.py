@@ -57,7 +57,8 @@ def test_a_group_keeps_its_fold_whoever_else_is_there(spark):
 
 
 def test_upsampling_draws_exactly_the_majority_count(spark):
-    rows = spark.range(1300).selectExpr("id", "CASE WHEN id < 1000 THEN 0 WHEN id < 1290 THEN 1 END y")
+    label = "CASE WHEN id < 1000 THEN 0 WHEN id < 1290 THEN 1 END"
+    rows = spark.range(1300).selectExpr("id", f"{label} AS y")
     drawn = rows_in(upsample_minority(rows, ["id"], "y"))
     assert drawn == rows_in(upsample_minority(rows.repartition(5), ["id"], "y"))
     assert drawn[:1000] == [(key, 0) for key in range(1000)]
@@ -68,7 +69,9 @@ def test_upsampling_draws_exactly_the_majority_count(spark):
     assert 5 < max(copies.values()) < 16
 
 
-@pytest.mark.parametrize(("labels", "expected"), [((0, 0), [0, 0]), ((0, 1, 1), [0, 1]), ((1,), [])])
+@pytest.mark.parametrize(
+    ("labels", "expected"), [((0, 0), [0, 0]), ((0, 1, 1), [0, 1]), ((1,), [])]
+)
 def test_upsampling_with_an_empty_or_larger_class(spark, labels, expected):
     drawn = upsample_minority(frame_of(spark, "id int, y int", *enumerate(labels)), ["id"], "y")
     assert [label for _, label in rows_in(drawn)] == expected

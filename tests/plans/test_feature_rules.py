@@ -69,7 +69,8 @@ def input_dir(tmp_path_factory):
 
 def test_a_newer_network_implies_the_older_ones(spark, input_dir):
     scores = score_cell_availability(spark, input_dir).drop("t_date")
-    assert rows_in(scores) == [(10, True, True, 1, 1, 0.75)] + [(11, False, False, 0.5, 0.5, 0.5)] * 2
+    silent = (11, False, False, 0.5, 0.5, 0.5)
+    assert rows_in(scores) == [(10, True, True, 1, 1, 0.75), silent, silent]
 
 
 def test_the_lookup_sums_the_days_and_a_rerun_replaces_it(spark, input_dir, tmp_path):
@@ -109,7 +110,7 @@ def test_sessions_repeat_a_cell_row_for_each_call_day(spark, input_dir, tmp_path
 def test_saved_matrices_omit_measures_constant_in_either_split(spark, input_dir, tmp_path):
     build_train_test(spark, input_dir, str(tmp_path), seed=9)
     saved = Matrices.load(spark, str(tmp_path / "matrices"))
-    assert [name for name in SNAPSHOT_MEASURES if name in saved.rows.columns] == ["revenue", *CHARGES]
+    assert set(SNAPSHOT_MEASURES) & set(saved.rows.columns) == {"revenue", *CHARGES}
     assert "_cost_mean" not in saved.rows.columns
     assert saved.roles.seed == 9
     assert rows_in(saved.rows, "split", "sk_id", "internet_type_id", "act") == [

@@ -13,10 +13,11 @@ from tests.tables import odd_rows, rows_in, write_export_file, write_tables
 @pytest.fixture
 def exports(tmp_path):
     # The unreadable values are made up.
+    numbers = {"sum_minutes": '7;"н"\n', "sum_data_mb": ",5"}
     rows = {
         SNAPSHOTS: [{"sk_id": 1, "snap_date": "n/a", "revenue": "2"}],
         USAGE: [
-            {"sk_id": 1, "cell_lac_id": 5, "mon": "01.10", "sum_minutes": '7;"н"\n', "sum_data_mb": ",5"},
+            {"sk_id": 1, "cell_lac_id": 5, "mon": "01.10", **numbers},
             {"sk_id": 2, "cell_lac_id": None, "mon": "01.10"},
             {"sk_id": 3, "cell_lac_id": 5, "mon": "30.02"},
             {"sk_id": "x", "cell_lac_id": 5, "mon": "01.10"},
@@ -40,7 +41,8 @@ def test_every_row_is_either_typed_or_quarantined_once(spark, exports, tmp_path)
         (SNAPSHOTS.name, 0, 1, 1, 0, 21, 2),
     ]
     typed = spark.read.parquet(str(tmp_path / "tables" / USAGE.name))
-    assert rows_in(typed, "mon_month", "mon_day", "sum_minutes", "sum_data_mb") == [(10, 1, None, 0.5)]
+    assert rows_in(typed, "mon_month", "mon_day") == [(10, 1)]
+    assert rows_in(typed, "sum_minutes", "sum_data_mb") == [(None, 0.5)]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine" / USAGE.name))
     assert rows_in(quarantine, "reason", "sk_id", "mon") == [
         ("bad_time", 3, "30.02"),

@@ -16,7 +16,8 @@ def schema(spark):
 @pytest.mark.parametrize("line_breaks", [(), ("two\nlines", "carriage\rreturn", "both\r\nkinds")])
 def test_any_text_survives_a_round_trip(spark, tmp_path, line_breaks):
     # Made-up values that tend to shift or lose columns.
-    texts = ["01.10", None, "", " ", " 1 ", '7,5;"0"', '"', "н/д", "a\\", "#1", "NULL", *line_breaks]
+    texts = ["01.10", None, "", " ", " 1 ", '7,5;"0"', '"', "н/д", "a\\", "#1", "NULL"]
+    texts += line_breaks
     frame = frame_of(spark, "text string, nth int", *((text, n) for n, text in enumerate(texts)))
     write_delimited(frame.coalesce(1), str(tmp_path / "t"), ";")
     assert rows_in(read_delimited(spark, str(tmp_path / "t"), frame.schema, ";")) == rows_in(frame)

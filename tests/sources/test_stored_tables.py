@@ -50,7 +50,8 @@ def test_a_change_is_taken_once_even_after_compaction(table):
 
 def test_an_interrupted_upsert_is_not_seen_and_can_be_retried(spark, table):
     upsert(table, "first", (1, "a"))
-    failing = spark.range(8).selectExpr("int(id) AS id", "if(id = 7, raise_error('lost'), 'b') AS x")
+    fails_at_the_end = "if(id = 7, raise_error('lost'), 'b')"
+    failing = spark.range(8).selectExpr("int(id) AS id", f"{fails_at_the_end} AS x")
     with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
         table.upsert(failing, "second")
     assert rows_in(table.read()) == [(1, "a")]

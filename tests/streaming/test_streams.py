@@ -161,4 +161,5 @@ def test_streamed_scores_equal_batch_scores(spark, site):
         path = site.landing / subscribers.FEATURE_ROWS_FOLDER / str(delivery)
         rows.where(f"x % 2 = {delivery}").write.parquet(str(path))
         site.run(subscribers.start_subscriber_scores)
-    assert_same(subscribers.read_subscriber_scores(spark, site.output), score_subscribers(model, rows))
+    streamed = subscribers.read_subscriber_scores(spark, site.output)
+    assert_same(streamed, score_subscribers(model, rows))

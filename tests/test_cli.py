@@ -23,7 +23,8 @@ def test_a_job_asks_for_the_options_that_it_needs(capsys):
 def test_runs_a_batch_job_with_its_options(spark, tiny_dir, tmp_path):
     result = str(tmp_path / "result")
     main(["assign_subscriber_folds", "--input", tiny_dir, "--seed", "3", "--result", result])
-    assert rows_in(spark.read.parquet(result)) == rows_in(assign_subscriber_folds(spark, tiny_dir, 3))
+    expected = assign_subscriber_folds(spark, tiny_dir, seed=3)
+    assert rows_in(spark.read.parquet(result)) == rows_in(expected)
 
 
 def test_works_off_a_stream_and_shows_its_table(spark, tmp_path, capsys):
