@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmood.functions.expressions import array_of, literal
 from cellmood.models.vectors import FEATURES, FeatureSpace
 from cellmood.operators.splits import DEFAULT_SEED
-from cellmood.sources.storage import child, read_json, write_json
+from cellmood.sources.storage import check_replaceable, child, read_json, write_json
 
 _DESCRIPTION_FILE = "_features.json"
 
@@ -94,6 +94,7 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model with its feature list and rounds, replacing an earlier one."""
+        check_replaceable(spark, path)
         self.trees.write().overwrite().save(path)
         description = {"space": asdict(self.space), "best_round": self.n_rounds}
         write_json(spark, child(path, _DESCRIPTION_FILE), description)

@@ -43,20 +43,23 @@ def cast_int(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def date_parts(
-    frame: DataFrame, formats: Mapping[str, DateFormat], fields: Sequence[str] = MONTH_AND_DAY
+    frame: DataFrame,
+    formats: Mapping[str, DateFormat],
+    fields: Sequence[str] = MONTH_AND_DAY,
+    checked: bool = False,
 ) -> DataFrame:
-    """Replace each date text by ``<column>_<field>`` columns, null where the date is missing."""
-    parts = {
-        f"{name}_{field}": formats[name].read(field, quote(name))
-        for name in present(frame, formats)
-        for field in fields
-    }
+    """Replace each date text by ``<column>_<field>`` columns, null where the date is missing.
+
+    ``checked`` says that no unreadable text is left, which saves matching it again per field.
+    """
+    parts = {}
+    for name in present(frame, formats):
+        take = formats[name].cut if checked else formats[name].read
+        parts.update({f"{name}_{field}": take(field, quote(name)) for field in fields})
     return project(frame, [name for name in frame.columns if name not in formats], parts)
 
 
 def dated_rows(frame: DataFrame, column: str, date_format: DateFormat) -> DataFrame:
     """Keep the rows with a readable date, and replace it by its month and day."""
-    text = quote(column)
-    parts = {f"{column}_{field}": date_format.cut(field, text) for field in MONTH_AND_DAY}
-    readable = frame.where(date_format.is_readable(text))
-    return project(readable, [name for name in frame.columns if name != column], parts)
+    readable = frame.where(date_format.is_readable(quote(column)))
+    return date_parts(readable, {column: date_format}, checked=True)

@@ -18,8 +18,9 @@ from cellmood.operators.frames import (
 # 2**14 registers give a distinct count a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# An estimated median is at most one part in this many away from the middle rank.
-MEDIAN_ACCURACY = 4_000
+# A quantile sketch of this size misses the middle rank by under 0.02% of the values, 99 times
+# in 100.
+QUANTILE_SKETCH_SIZE = 16_384
 
 
 def profile_columns(
@@ -78,9 +79,13 @@ def approx_profile(frame: DataFrame) -> DataFrame:
 def approx_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its exact counts, and one of its values near the middle rank, in one pass."""
     counts = {"n_values": "count(value)", "n_missing": "count_if(value IS NULL)"}
-    median = {"approx_median": f"percentile_approx(value, 0.5D, {MEDIAN_ACCURACY})"}
-    figures = aggregate(stack_columns(frame, columns), ["position"], counts | median)
-    return name_positions(figures, columns, counts)
+    sketch = {"sketch": f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE})"}
+    stacked = with_branch(stack_columns(frame, columns))
+    branches = aggregate(stacked, ["position", BRANCH], counts | sketch)
+    merged = {name: f"sum({name})" for name in counts}
+    merged["approx_median"] = f"""CASE WHEN sum(n_values) > 0 THEN kll_sketch_get_quantile_double(
+        kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}), 0.5D) END"""
+    return name_positions(aggregate(branches, ["position"], merged), columns, counts)
 
 
 def audit_key(frame: DataFrame, key: Expressions) -> DataFrame:

@@ -63,7 +63,7 @@ def report_measures(reports: DataFrame) -> DataFrame:
 def with_report_dates(reports: DataFrame) -> DataFrame:
     """Split the report date into month and day; a missing one takes the most frequent date."""
     formats = {CELL_REPORTS.date: CELL_REPORTS.date_format}
-    return date_parts(fill_mode(reports, formats), formats)
+    return date_parts(fill_mode(reports, formats), formats, checked=True)
 
 
 def kpi_monthly_rollup(dated_reports: DataFrame, others: Expressions | None = None) -> DataFrame:

@@ -38,6 +38,6 @@ def prepare_snapshots(
     typed = parse_numbers(joined, SNAPSHOT_MEASURES, fill=0)
     if reused:
         typed = materialize(typed)
-    dated = date_parts(fill_mode(typed, _DATE_FORMATS, SPLIT), _DATE_FORMATS)
+    dated = date_parts(fill_mode(typed, _DATE_FORMATS, SPLIT), _DATE_FORMATS, checked=True)
     fields = [f"{date}_{field}" for date in _DATE_FORMATS for field in MONTH_AND_DAY]
     return project(dated, [*subscriber, *fields, *columns])

@@ -61,13 +61,14 @@ def subscriber_month_summary(spark: SparkSession, input_dir: str) -> DataFrame:
         sums=["sum_data_mb", "sum_data_min"],
         others={"data_speed": f"sum({DATA_SPEED})", **_USAGE_COUNTS},
     )
+    minutes_online = rounded("sum_data_min * n_snapshots")
     figures = {
         **_JOINED_COUNTS,
         "revenue": "revenue * n_usage",
         "revenue_mean": "revenue / n_snapshots",
         "sum_data_mb": "sum_data_mb * n_snapshots",
         "data_speed": "data_speed * n_snapshots",
-        "overall_speed": f"if({rounded('sum_data_min')} = 0, 0D, sum_data_mb / sum_data_min)",
+        "overall_speed": f"if({minutes_online} = 0, 0D, sum_data_mb / sum_data_min)",
     }
     return project(snapshots.join(usage, _KEY), [*_KEY, LABEL], figures)
 

@@ -46,8 +46,12 @@ def sort_rows(raw: DataFrame, table: RawTable) -> tuple[DataFrame, DataFrame]:
     """
     judged = with_columns(raw, {"reason": rejection_reason(table)})
     accepted = project(judged.where("reason IS NULL"), table.schema.names)
-    numbers = parse_numbers(accepted, table.numbers)
-    typed = date_parts(numbers, {table.date: table.date_format}, list(table.date_format.fields))
+    typed = date_parts(
+        parse_numbers(accepted, table.numbers),
+        {table.date: table.date_format},
+        list(table.date_format.fields),
+        checked=table in _NEED_A_DATE,
+    )
     return typed, judged.where("reason IS NOT NULL")
 
 

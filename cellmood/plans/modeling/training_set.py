@@ -20,9 +20,9 @@ from cellmood.sources.matrices import Matrices
 from cellmood.sources.storage import checkpoint
 
 # Every task sends a histogram for each node of each tree, so tasks should not be tiny. The
-# upper bound is about 200 MB of vectors.
-MIN_ROWS_PER_TASK = 10_000
-MAX_ROWS_PER_TASK = 100_000
+# upper bound is about 300 MB of binned rows in MLlib's cache.
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)

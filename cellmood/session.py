@@ -9,6 +9,8 @@ DEFAULTS = {
     # runs interpreted. Per-expression code is split into small methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.maxFields": "24",
+    # Number text is dear to parse for its size on disk, so small files are worth splitting too.
+    "spark.sql.files.openCostInBytes": "1m",
     # Stream state is never evicted, so it belongs on the executors' disks, not on their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cellmood.functions.expressions import quote
+from cellmood.sources.storage import check_replaceable
 
 EXPORT_SEPARATOR = ";"
 
@@ -31,6 +32,7 @@ def column_name(heading: str) -> str:
 
 def write_delimited(frame: DataFrame, path: str, sep: str = ",", *partition_by: str) -> None:
     """Write a folder of delimited files, replacing an earlier run's. Values are not trimmed."""
+    check_replaceable(frame.sparkSession, path)
     writer = frame.write.options(
         **_DIALECT, sep=sep, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

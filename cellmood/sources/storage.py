@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What Spark puts in an output folder: markers, part files, partitions and the parts of a model.
+_OUTPUT_ENTRY = re.compile(r"[_.].*|part-.*|\w+=.*|data|metadata|treesMetadata")
+
 
 def child(folder: str, *names: str) -> str:
     """The path of an entry below a folder."""
@@ -47,8 +50,19 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return child(output_dir, name) if output_dir else new_folder(spark, name)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier run's output, whole or half-written."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    names = (posixpath.basename(entry) for entry in glob(spark, path, "*"))
+    if file_system.isFile(location) or not all(map(_OUTPUT_ENTRY.fullmatch, names)):
+        raise FileExistsError(f"{path} holds files that no job wrote, and is left as it is")
+
+
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store a frame as Parquet, replacing an earlier run's, and return it as read back."""
+    check_replaceable(frame.sparkSession, path)
     frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(verbatim(path))
 

@@ -1,3 +1,5 @@
+import pytest
+
 from cellmood.functions.numbers import is_number
 from cellmood.operators.profiling import approx_medians, approx_profile, audit_key, profile_columns
 from tests.tables import frame_of, rows_in
@@ -24,6 +26,13 @@ def test_empty_text_is_a_value_to_the_distinct_sketch(spark):
     assert rows_in(approx_profile(frame)) == [("x", 4, 3, 3), ("y", 4, 0, 0)]
 
 
+def test_an_estimated_median_of_many_values_is_near_the_middle(spark, as_on_a_cluster):
+    frame = spark.range(0, 1_000_001, 1, 5).selectExpr("id", "int(NULL) AS empty")
+    empty, filled = rows_in(approx_medians(frame, frame.columns))
+    assert empty == ("empty", 0, 1_000_001, None)
+    assert filled == ("id", 1_000_001, 0, pytest.approx(500_000, abs=1_000))
+
+
 def test_a_value_in_another_column_is_a_conflict(spark):
     copies = [(1, "a", None)] * 3
     shifted = [(2, "a", None), (2, None, "a")]

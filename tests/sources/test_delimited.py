@@ -13,7 +13,7 @@ def schema(spark):
     return StructType.fromDDL("sk_id long, com_cat_8 string")
 
 
-@pytest.mark.parametrize("line_breaks", [(), ("two\nlines", "carriage\rreturn", "both\r\nkinds")])
+@pytest.mark.parametrize("line_breaks", [(), ("a\nb",), ("a\rb",), ("a\nb", "a\rb", "a\r\nb")])
 def test_any_text_survives_a_round_trip(spark, tmp_path, line_breaks):
     # Made-up values that tend to shift or lose columns.
     texts = ["01.10", None, "", " ", " 1 ", '7,5;"0"', '"', "н/д", "a\\", "#1", "NULL"]

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from cellmood.sources.delimited import HeaderError
 from cellmood.sources.keyed_table import KeyedTable
 from cellmood.sources.matrices import ColumnRoles, Matrices
-from cellmood.sources.storage import materialize, shared_folder
+from cellmood.sources.storage import materialize, shared_folder, write_table
 from tests.tables import frame_of, rows_in
 
 
@@ -86,6 +86,14 @@ def test_matrices_must_match_their_roles(spark, tmp_path, matrices, file_format)
         Matrices.load(spark, str(tmp_path / "m"))
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
