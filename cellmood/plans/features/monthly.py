@@ -10,12 +10,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cellmood.columns import CODES, LABEL, SNAPSHOT_MEASURES
+from cellmood.columns import CODES, LABEL, MONTH, SNAPSHOT_MEASURES, SUBSCRIBER
 from cellmood.functions.network import argmax_flag
 from cellmood.functions.numbers import sum_columns
 from cellmood.operators.frames import project
 from cellmood.operators.rollups import entity_period_rollup
-from cellmood.plans.features.cell_rows import COSTS, INTERNET_TYPE, MONTH_KEY, NETWORKS_NEWEST_FIRST
+from cellmood.plans.features.cell_rows import (
+    COSTS,
+    INTERNET_TYPE,
+    MONTH_KEY,
+    NETWORKS_NEWEST_FIRST,
+    FeatureInputs,
+)
 
 # The same on all rows of a subscriber.
 ANSWER_COLUMNS = (LABEL, "contact_date_day")
@@ -42,18 +48,23 @@ PAIR_TOTALS = {
 
 
 def subscriber_months(
-    snapshots: DataFrame, cell_rows: DataFrame, cell_measures: Sequence[str]
+    inputs: FeatureInputs, cell_rows: DataFrame, cell_measures: Sequence[str]
 ) -> DataFrame:
-    """Per subscriber-month with cell rows: the mean of each code and the sum of all else."""
+    """Per subscriber-month with cell rows: the mean of each code and the sum of all else.
+
+    ``split`` is part of the key only if there are several. Spark would drop a constant from the
+    join but not from the aggregates, and then shuffle both sides a second time.
+    """
+    key = list(MONTH_KEY) if len(inputs.splits) > 1 else [SUBSCRIBER, MONTH]
     answers = {name: f"max({name})" for name in ANSWER_COLUMNS}
     snapshot_side = entity_period_rollup(
-        snapshots, MONTH_KEY, CODES, SNAPSHOT_MEASURES, answers | SNAPSHOT_TALLIES
+        inputs.snapshots, key, CODES, SNAPSHOT_MEASURES, answers | SNAPSHOT_TALLIES
     )
-    cell_side = entity_period_rollup(cell_rows, MONTH_KEY, (), cell_measures, CELL_TALLIES)
+    cell_side = entity_period_rollup(cell_rows, key, (), cell_measures, CELL_TALLIES)
     totals = {
         **{name: f"{name} * n_cell_rows" for name in SNAPSHOT_MEASURES},
         **{name: f"{name} * n_snapshots" for name in cell_measures},
         **PAIR_TOTALS,
     }
-    paired = snapshot_side.join(cell_side, list(MONTH_KEY))
-    return project(paired, [*MONTH_KEY, *ANSWER_COLUMNS, *CODES], totals)
+    paired = snapshot_side.join(cell_side, key)
+    return project(paired, [*key, *ANSWER_COLUMNS, *CODES], totals)

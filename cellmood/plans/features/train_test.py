@@ -21,7 +21,7 @@ MATRICES_FOLDER = "matrices"
 
 def encoded_matrices(inputs: FeatureInputs, seed: int = DEFAULT_SEED) -> Matrices:
     """Both splits with all their columns, the categories numbered over the two together."""
-    months = subscriber_months(inputs.snapshots, cell_rows(inputs), STANDARD.cell_measures)
+    months = subscriber_months(inputs, cell_rows(inputs), STANDARD.cell_measures)
     encoded, category_sizes = label_encode(materialize(months), CODES)
     rows = attach_entity_stats(encoded, [SPLIT, SUBSCRIBER], STANDARD.described)
     return Matrices(rows, ColumnRoles(STANDARD.roles, category_sizes, seed))

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmood.columns import CELL, MONTH, MONTHLY_KPIS, REPORT_MONTH, SPLIT, SUBSCRIBER, TRAIN
+from cellmood.columns import CELL, MONTH, MONTHLY_KPIS, REPORT_MONTH, SUBSCRIBER, TRAIN
 from cellmood.operators.entity_stats import attach_entity_stats
 from cellmood.operators.frames import project, union_all
 from cellmood.operators.rollups import entity_period_rollup
@@ -74,8 +74,7 @@ def merge_usage(inputs: FeatureInputs, output_dir: str, delivery: str) -> None:
     if table.has(delivery):
         logger.info("Delivery %s of usage is merged already", delivery)
         return
-    months = subscriber_months(inputs.snapshots, cell_rows(inputs), STANDARD.cell_measures)
-    months = months.drop(SPLIT)
+    months = subscriber_months(inputs, cell_rows(inputs), STANDARD.cell_measures)
     if not table.is_empty():
         months = materialize(months)
         stored = project(table.read(), STANDARD.monthly_columns)

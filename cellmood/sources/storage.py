@@ -105,6 +105,19 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
 
 
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last path that :func:`glob` would list, without fetching all the others."""
+    file_system, location = _locate(spark, child(verbatim(folder), pattern))
+    entries = file_system.globStatus(location)
+    return entries[-1].getPath().toString() if entries else None
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new small JSON file, which appears whole or not at all."""
     file_system, location = _locate(spark, path)

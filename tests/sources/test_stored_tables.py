@@ -14,7 +14,7 @@ from tests.tables import frame_of, rows_in
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table [1]"), ("id",), max_changes=2)
+    return KeyedTable(spark, str(tmp_path / "table [1]"), ("id",), max_folders=3)
 
 
 @pytest.fixture
@@ -39,13 +39,23 @@ def test_the_latest_row_of_a_key_wins(table):
     ]
 
 
-def test_a_change_is_taken_once_even_after_compaction(table):
+def test_a_change_is_taken_once_even_after_folders_are_merged(table):
     for n in range(7):
         assert upsert(table, f"change-{n}", (0, str(n)), (n + 1, "own"))
         assert rows_in(table.read()) == [(0, str(n)), *((key + 1, "own") for key in range(n + 1))]
     assert not upsert(table, "change-0", (0, "again"))
     folders = {Path(file).parent for file in table.read().inputFiles()}
-    assert len(folders) <= table.max_changes + 1
+    assert len(folders) <= table.max_folders
+
+
+def test_small_changes_never_rewrite_the_bulk(spark, table):
+    bulk = spark.range(20_000).selectExpr("int(id) AS id", "md5(string(id)) AS x")
+    table.upsert(bulk, "bulk")
+    files = set(table.read().inputFiles())
+    for n in range(5):
+        assert upsert(table, f"{n}-bulk", (n, "changed"))
+    assert files < set(table.read().inputFiles())
+    assert (table.read().count(), table.read().where("x = 'changed'").count()) == (20_000, 5)
 
 
 def test_an_interrupted_upsert_is_not_seen_and_can_be_retried(spark, table):
