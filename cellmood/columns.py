@@ -4,6 +4,7 @@ SUBSCRIBER = "sk_id"
 CELL = "cell_lac_id"
 LABEL = "csi"
 MONTH = "snap_date_month"
+CONTACT_DAY = "contact_date_day"
 SCORE = "predicted_csi"
 
 SPLIT = "split"

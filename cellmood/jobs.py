@@ -78,9 +78,11 @@ BATCH_JOBS = (
     baselines.roc_auc_by_measure,
     baselines.approx_feature_auc,
     baselines.top_target_correlations,
+    validation.assemble_features,
     validation.fit_boosted_trees,
     validation.early_stopping_curve,
     validation.cross_validate,
+    validation.holdout_roc_curve,
     validation.fold_importances,
     validation.top_importances,
     validation.ensemble_predict,

@@ -12,6 +12,7 @@ from cellmood.plans.features.cell_kpis import CELL_MONTH_KEY, monthly_kpis
 from cellmood.plans.features.cell_rows import MONTH_KEY, FeatureInputs, join_cell_kpis
 from cellmood.plans.features.snapshots import prepare_snapshots
 from cellmood.plans.inputs import typed_usage
+from cellmood.sources.storage import write_table
 from cellmood.sources.tables import USAGE, read_table
 
 logger = logging.getLogger(__name__)
@@ -60,9 +61,9 @@ def join_coverage(inputs: FeatureInputs) -> DataFrame:
     return aggregate(subscribers, (), totals).selectExpr(rows_of(report))
 
 
-def log_coverage(inputs: FeatureInputs) -> None:
-    """Report the distinct subscribers before and after each join."""
-    for row in join_coverage(inputs).collect():
+def report_coverage(inputs: FeatureInputs, path: str) -> None:
+    """Store and log the distinct subscribers before and after each join."""
+    for row in write_table(join_coverage(inputs), path).collect():
         logger.info("%s after %s: %d rows, %d subscribers, %d lost", *row)
 
 

@@ -12,8 +12,9 @@ WITH monthly AS MATERIALIZED (
             'cell_availability_2g_sum', 'cell_availability_3g_sum', 'cell_availability_4g_sum',
             'drop_rate_2g_sum', 'blocking_rate_3g_sum', 'blocking_rate_lte_sum', 'part_cqi_lte',
             'rbu_avail', 'rbu_other_lte', 'rbu_own_lte', 'volume_lte', 'volume_3g',
-            'sho_factor', 'util_ce_dl_3g', 'bad_internet', 'data_speed', 'costs'
-        ]))
+            'sho_factor', 'util_ce_dl_3g'
+        ])),
+        sum(bad_internet) AS bad_internet, sum(data_speed) AS data_speed, sum(costs) AS costs
     FROM joined_rows
     WHERE snap_date_month IS NOT NULL
     GROUP BY ALL

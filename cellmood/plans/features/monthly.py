@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cellmood.columns import CODES, LABEL, MONTH, SNAPSHOT_MEASURES, SUBSCRIBER
+from cellmood.columns import CODES, CONTACT_DAY, LABEL, MONTH, SNAPSHOT_MEASURES, SUBSCRIBER
 from cellmood.functions.network import argmax_flag
 from cellmood.functions.numbers import sum_columns
 from cellmood.operators.frames import project
@@ -24,7 +24,7 @@ from cellmood.plans.features.cell_rows import (
 )
 
 # The same on all rows of a subscriber.
-ANSWER_COLUMNS = (LABEL, "contact_date_day")
+ANSWER_COLUMNS = (LABEL, CONTACT_DAY)
 
 _NETWORKS = range(1, len(NETWORKS_NEWEST_FIRST) + 1)
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmood.columns import CHARGES, CODES, SNAPSHOT_MEASURES, SPLIT, SUBSCRIBER
+from cellmood.columns import CHARGES, CODES, CONTACT_DAY, SNAPSHOT_MEASURES, SPLIT, SUBSCRIBER
 from cellmood.concurrency import side_by_side
 from cellmood.functions.expressions import constant_at
 from cellmood.operators.encoding import label_encode
 from cellmood.operators.entity_stats import attach_entity_stats, statistic_names
 from cellmood.operators.frames import aggregate, project, stack_columns
-from cellmood.operators.pruning import judge_variety, unkept_columns
+from cellmood.operators.pruning import judge_variety
 from cellmood.operators.splits import DEFAULT_SEED
 from cellmood.plans.features.cell_rows import FeatureInputs, cell_rows
 from cellmood.plans.features.layout import STANDARD
@@ -27,21 +27,24 @@ def encoded_matrices(inputs: FeatureInputs, seed: int = DEFAULT_SEED) -> Matrice
     return Matrices(rows, ColumnRoles(STANDARD.roles, category_sizes, seed))
 
 
-def uninformative_columns(snapshots: DataFrame) -> set[str]:
-    """The measures that are constant in either split, and their statistics.
+def useless_columns(snapshots: DataFrame) -> set[str]:
+    """The measures that are constant in either split, their statistics, and features with gaps.
 
-    The charges stay regardless, because ``costs`` is made of them.
+    The charges stay regardless, because ``costs`` is made of them. Only the contact day can have
+    gaps, in a split without any readable contact date.
     """
-    judged = [name for name in SNAPSHOT_MEASURES if name not in CHARGES]
-    constant = unkept_columns(judge_variety(snapshots, judged, SPLIT))
-    return constant | set(statistic_names(constant))
+    measures = [name for name in SNAPSHOT_MEASURES if name not in CHARGES]
+    verdicts = judge_variety(snapshots, [*measures, CONTACT_DAY], SPLIT).collect()
+    constant = {row.column_name for row in verdicts if not row.kept} - {CONTACT_DAY}
+    incomplete = {row.column_name for row in verdicts if row.has_null}
+    return constant | set(statistic_names(constant)) | incomplete
 
 
 def save_matrices(inputs: FeatureInputs, path: str, seed: int = DEFAULT_SEED) -> Matrices:
-    """Save both matrices without their uninformative columns, and return them with all columns."""
+    """Save both matrices without their useless columns, and return them with all columns."""
     matrices, omitted = side_by_side(
         inputs.snapshots.sparkSession,
-        (lambda: encoded_matrices(inputs, seed), lambda: uninformative_columns(inputs.snapshots)),
+        (lambda: encoded_matrices(inputs, seed), lambda: useless_columns(inputs.snapshots)),
     )
     matrices.without(omitted).save(path)
     return matrices

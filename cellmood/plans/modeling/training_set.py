@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmood.columns import LABEL, SPLITS, TEST, TRAIN
+from cellmood.columns import CONTACT_DAY, LABEL, SPLITS, TEST, TRAIN
 from cellmood.models.boosting import BoostingParams
 from cellmood.models.ensemble import Ensemble
 from cellmood.models.vectors import FeatureSpace, assemble_features
+from cellmood.operators.cleaning import fill_constant
 from cellmood.operators.frames import project
 from cellmood.operators.splits import assign_folds, ordered_holdout, separate_label, separate_splits
 from cellmood.plans.features.cell_rows import FeatureInputs
@@ -35,9 +36,12 @@ class TrainingSet:
 
     @classmethod
     def of(cls, matrices: Matrices) -> TrainingSet:
-        """Every column but the id and the label is a feature. Unlabelled train rows are dropped."""
+        """Every column but the id and the label is a feature. Unlabelled train rows are dropped.
+
+        MLlib takes no nulls, so a split without any readable contact date gets contact day 0.
+        """
         roles = matrices.roles
-        rows = separate_splits(matrices.rows, SPLITS)
+        rows = separate_splits(fill_constant(matrices.rows, {CONTACT_DAY: 0}), SPLITS)
         space = FeatureSpace.fit(matrices.rows, roles.features, roles.category_sizes)
         return cls(rows[TRAIN].where(f"{LABEL} IN (0, 1)"), rows[TEST], space)
 

@@ -18,15 +18,22 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that only take effect when a session starts.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # One feature build generates more classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("cellmood").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("cellmood").config(map={**STARTUP, **(settings or {})})
     if master:
         builder = builder.master(master)
-    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark = builder.getOrCreate()
     apply_defaults(spark)
     return spark
 

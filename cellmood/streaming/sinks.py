@@ -1,6 +1,7 @@
 """Exactly-once sinks: appends to a Parquet table, and upserts into a keyed table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -47,8 +48,11 @@ def start_upserts(
         if table.has(change):
             # The table has this replayed batch, but Spark commits its state only if it runs.
             changed.write.save(format="noop", mode="overwrite")
+        elif to_rows:
+            with _persisted(changed):
+                table.upsert(to_rows(changed), change)
         else:
-            table.upsert(to_rows(changed) if to_rows else changed, change)
+            table.upsert(changed, change)
 
     return _writer(totals, table.path, interval).outputMode("update").foreachBatch(store).start()
 
@@ -69,3 +73,13 @@ def _writer(rows: DataFrame, path: str, interval: str | None) -> DataStreamWrite
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = child(path, "_checkpoint")
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
+@contextmanager
+def _persisted(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch once, so that reading it twice does not update the state twice."""
+    batch.persist().count()
+    try:
+        yield
+    finally:
+        batch.unpersist()

@@ -14,6 +14,7 @@ from cellmood.plans.features.matrix import (
     build_train_features,
 )
 from cellmood.plans.features.train_test import build_train_test
+from cellmood.plans.modeling.training_set import TrainingSet
 from cellmood.sources.matrices import Matrices
 from cellmood.sources.tables import (
     CELL_REPORTS,
@@ -89,6 +90,7 @@ def test_training_keeps_complete_rows_and_sums_over_their_cells(spark, input_dir
     columns = ("sk_id", "snap_date_month", "revenue", "data_speed", "bad_internet", "_revenue_max")
     assert rows_in(stored, *columns) == [(1, 10, 20, 2.5, 1, 20)]
     assert "train after usage: 3 rows, 1 subscribers, 1 lost" in caplog.messages
+    assert spark.read.parquet(str(tmp_path / "train_features_coverage")).count() == 4
 
 
 def test_scoring_keeps_everyone_and_fills_with_medians(spark, input_dir):
@@ -129,6 +131,14 @@ def test_a_split_without_any_date_keeps_its_cell_rows_but_has_no_months(spark, t
     assert coverage == [("test", 1, 1, 0)] * 4 + [("train", 0, 0, 0)] * 4
 
 
+def test_a_split_without_contact_dates_loses_the_contact_day(spark, tmp_path):
+    tables = {TEST_SURVEY: [{"sk_id": 1}], SNAPSHOTS: [{"sk_id": 1, "snap_date": "1.3.24"}]}
+    folder = write_tables(tmp_path, tables)
+    build_train_test(spark, folder, folder)
+    assert "contact_date_day" not in Matrices.load(spark, f"{folder}/matrices").rows.columns
+    assert list(TrainingSet.build(spark, folder).unseen_vectors().head().features[:2]) == [3, 0]
+
+
 def test_billions_of_pairs_are_summed_without_being_built(spark, as_on_a_cluster, tmp_path):
     copies = 50_000
     tables = {
