@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmood.functions.expressions import array_of, literal
 from cellmood.models.vectors import FEATURES, FeatureSpace
 from cellmood.operators.splits import DEFAULT_SEED
-from cellmood.sources.storage import check_replaceable, child, read_json, write_json
-
-_DESCRIPTION_FILE = "_features.json"
+from cellmood.sources.storage import read_manifest, write_manifest
 
 
 @dataclass(frozen=True)
@@ -93,16 +91,14 @@ class BoostedModel:
         return sorted(importances, key=lambda name: (-importances[name], name))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model with its feature list and rounds, replacing an earlier one."""
-        check_replaceable(spark, path)
-        self.trees.write().overwrite().save(path)
-        description = {"space": asdict(self.space), "best_round": self.n_rounds}
-        write_json(spark, child(path, _DESCRIPTION_FILE), description)
+        """Store the model in a new folder, with its feature list and its last round."""
+        self.trees.save(path)
+        write_manifest(spark, path, {"space": asdict(self.space), "best_round": self.n_rounds})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
         """Load a model stored by :meth:`save`."""
-        space = FeatureSpace(**read_json(spark, child(path, _DESCRIPTION_FILE))["space"])
+        space = FeatureSpace(**read_manifest(spark, path)["space"])
         return cls(GBTClassificationModel.load(path), space)
 
     def _transform(self, vectors: DataFrame, **wanted: str) -> DataFrame:

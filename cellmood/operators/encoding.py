@@ -18,7 +18,13 @@ from cellmood.operators.frames import aggregate, project, report_frame, stack_co
 from cellmood.operators.joins import join_lookup
 from cellmood.operators.medians import median_of_counts, stacked_medians
 from cellmood.operators.ordering import order_rows
-from cellmood.sources.storage import child, materialize, read_json, write_json, write_table
+from cellmood.sources.storage import (
+    materialize,
+    read_manifest,
+    verbatim,
+    write_manifest,
+    write_table,
+)
 
 MAX_COLLECTED_VALUES = 2_000
 
@@ -26,7 +32,6 @@ MAX_COLLECTED_VALUES = 2_000
 MAX_INLINE_CATEGORIES = 512
 
 _DICTIONARY_SCHEMA = "column_name string, value double, code int"
-_SUMMARY_FILE = "_categories.json"
 
 
 @dataclass(frozen=True)
@@ -70,16 +75,17 @@ class CategoryCodes:
         return encoded
 
     def save(self, path: str) -> None:
-        """Store the codes in a folder, replacing earlier ones."""
+        """Store the codes in a new folder."""
         write_table(self.dictionary, path)
         summary = {"medians": self.medians, "sizes": self.sizes}
-        write_json(self.dictionary.sparkSession, child(path, _SUMMARY_FILE), summary)
+        write_manifest(self.dictionary.sparkSession, path, summary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CategoryCodes:
         """Load codes stored by :meth:`save`."""
-        summary = read_json(spark, child(path, _SUMMARY_FILE))
-        return cls(**summary, dictionary=spark.read.schema(_DICTIONARY_SCHEMA).parquet(path))
+        summary = read_manifest(spark, path)
+        dictionary = spark.read.schema(_DICTIONARY_SCHEMA).parquet(verbatim(path))
+        return cls(**summary, dictionary=dictionary)
 
     @classmethod
     def _from_few(cls, spark: SparkSession, counts: list[Row], columns: list[str]) -> CategoryCodes:

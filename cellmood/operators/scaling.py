@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellmood.functions.expressions import literal, quote
 from cellmood.operators.cleaning import present
 from cellmood.operators.frames import aggregate, name_positions, stack_columns, with_columns
-from cellmood.sources.storage import write_table
+from cellmood.sources.storage import verbatim, write_table
 
 _MOMENTS_SCHEMA = "column_name string, mean double, deviation double"
 
@@ -45,13 +45,13 @@ class Scaling:
         return with_columns(frame, scaled)
 
     def save(self, path: str) -> None:
-        """Store the scaling in a folder, replacing an earlier one."""
+        """Store the scaling in a new folder."""
         write_table(self.moments, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scaling:
         """Load a scaling stored by :meth:`save`."""
-        return cls(spark.read.schema(_MOMENTS_SCHEMA).parquet(path))
+        return cls(spark.read.schema(_MOMENTS_SCHEMA).parquet(verbatim(path)))
 
 
 def zscore(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,9 +9,18 @@ from cellmood.operators.encoding import CategoryCodes, label_encode
 from cellmood.operators.frames import project
 from cellmood.operators.scaling import Scaling, zscore
 from cellmood.plans.inputs import join_snapshots, read_numbers
-from cellmood.sources.storage import child, output_path
+from cellmood.sources.storage import (
+    MANIFEST,
+    child,
+    current_output,
+    new_folder,
+    output_path,
+    write_manifest,
+)
 from cellmood.sources.tables import SNAPSHOTS, read_table
 
+CLEANING_OUTPUT = "cleaning"
+
 
 def zscore_snapshot_measures(spark: SparkSession, input_dir: str) -> DataFrame:
     """Standardize the snapshot measures, 0 if missing, to mean 0 and standard deviation 1."""
@@ -26,19 +35,23 @@ def encode_categories(spark: SparkSession, input_dir: str) -> DataFrame:
     return encoded
 
 
-def save_cleaning(snapshots: DataFrame, path: str) -> None:
+def save_cleaning(snapshots: DataFrame, output_dir: str) -> None:
     """Fit category codes and scaling on raw snapshots, and store both."""
+    spark = snapshots.sparkSession
+    path = output_path(spark, output_dir, CLEANING_OUTPUT)
     typed = parse_numbers(snapshots, SNAPSHOT_MEASURES, fill=0)
     steps = (
         lambda: CategoryCodes.fit(typed, CODES).save(child(path, "codes")),
         lambda: Scaling.fit(typed, SNAPSHOT_MEASURES).save(child(path, "scaling")),
     )
-    side_by_side(snapshots.sparkSession, steps)
+    side_by_side(spark, steps)
+    write_manifest(spark, path, {"codes": CODES, "scaling": SNAPSHOT_MEASURES})
 
 
-def clean_as_saved(snapshots: DataFrame, path: str) -> DataFrame:
+def clean_as_saved(snapshots: DataFrame, output_dir: str) -> DataFrame:
     """Apply what :func:`save_cleaning` stored to other raw snapshots, each row on its own."""
     spark = snapshots.sparkSession
+    path = current_output(spark, output_dir, CLEANING_OUTPUT, MANIFEST)
     typed = parse_numbers(snapshots, SNAPSHOT_MEASURES, fill=0)
     encoded = CategoryCodes.load(spark, child(path, "codes")).apply(typed)
     return Scaling.load(spark, child(path, "scaling")).apply(encoded)
@@ -48,7 +61,7 @@ def apply_saved_cleaning(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit codes and scaling on training snapshots, save them, and apply them to test snapshots."""
-    path = output_path(spark, output_dir, "cleaning")
-    save_cleaning(join_snapshots(spark, input_dir, [TRAIN], "inner"), path)
-    cleaned = clean_as_saved(join_snapshots(spark, input_dir, [TEST], "inner"), path)
+    output_dir = output_dir or new_folder(spark, CLEANING_OUTPUT)
+    save_cleaning(join_snapshots(spark, input_dir, [TRAIN], "inner"), output_dir)
+    cleaned = clean_as_saved(join_snapshots(spark, input_dir, [TEST], "inner"), output_dir)
     return project(cleaned, SNAPSHOTS.schema.names)

@@ -22,13 +22,13 @@ from cellmood.operators.frames import Expressions, aggregate, project
 from cellmood.operators.imputation import fill_mode
 from cellmood.operators.rollups import entity_period_rollup
 from cellmood.sources.delimited import read_delimited, write_delimited
-from cellmood.sources.storage import child, is_finished, output_path
+from cellmood.sources.storage import current_output, output_path
 from cellmood.sources.tables import CELL_REPORTS, read_table
 
 CELL_MONTH_KEY = (CELL, REPORT_MONTH)
 MEAN_FAILURE_RATES = {name.removesuffix("_sum"): f"avg({name})" for name in FAILURE_RATES}
+LOOKUP_OUTPUT = "cell_kpis"
 
-_LOOKUP_FOLDER = "cell_kpis"
 _LOOKUP_SCHEMA = StructType(
     [
         StructField(CELL, LongType()),
@@ -86,15 +86,14 @@ def prepare_cell_kpis(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Reduce the daily reports to a stored monthly lookup, and return it as read back."""
-    path = output_path(spark, output_dir, _LOOKUP_FOLDER)
+    path = output_path(spark, output_dir, LOOKUP_OUTPUT)
     write_delimited(monthly_kpis(spark, input_dir), path)
     return read_delimited(spark, path, _LOOKUP_SCHEMA)
 
 
-def load_cell_kpis(spark: SparkSession, output_dir: str) -> DataFrame | None:
-    """The lookup that :func:`prepare_cell_kpis` stored; None unless it was written to the end."""
-    path = child(output_dir, _LOOKUP_FOLDER)
-    return read_delimited(spark, path, _LOOKUP_SCHEMA) if is_finished(spark, path) else None
+def load_cell_kpis(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lookup that :func:`prepare_cell_kpis` last stored."""
+    return read_delimited(spark, current_output(spark, output_dir, LOOKUP_OUTPUT), _LOOKUP_SCHEMA)
 
 
 def score_cell_availability(spark: SparkSession, input_dir: str) -> DataFrame:

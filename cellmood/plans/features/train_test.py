@@ -14,9 +14,9 @@ from cellmood.plans.features.cell_rows import FeatureInputs, cell_rows
 from cellmood.plans.features.layout import STANDARD
 from cellmood.plans.features.monthly import subscriber_months
 from cellmood.sources.matrices import ColumnRoles, Matrices
-from cellmood.sources.storage import materialize, output_path
+from cellmood.sources.storage import MANIFEST, current_output, materialize, output_path
 
-MATRICES_FOLDER = "matrices"
+MATRICES_OUTPUT = "matrices"
 
 
 def encoded_matrices(inputs: FeatureInputs, seed: int = DEFAULT_SEED) -> Matrices:
@@ -40,22 +40,27 @@ def useless_columns(snapshots: DataFrame) -> set[str]:
     return constant | set(statistic_names(constant)) | incomplete
 
 
-def save_matrices(inputs: FeatureInputs, path: str, seed: int = DEFAULT_SEED) -> Matrices:
+def save_matrices(inputs: FeatureInputs, output_dir: str | None, seed: int) -> Matrices:
     """Save both matrices without their useless columns, and return them with all columns."""
+    spark = inputs.snapshots.sparkSession
     matrices, omitted = side_by_side(
-        inputs.snapshots.sparkSession,
+        spark,
         (lambda: encoded_matrices(inputs, seed), lambda: useless_columns(inputs.snapshots)),
     )
-    matrices.without(omitted).save(path)
+    matrices.without(omitted).save(output_path(spark, output_dir, MATRICES_OUTPUT))
     return matrices
 
 
+def load_matrices(spark: SparkSession, output_dir: str) -> Matrices:
+    """The matrices that :func:`save_matrices` last stored."""
+    return Matrices.load(spark, current_output(spark, output_dir, MATRICES_OUTPUT, MANIFEST))
+
+
 def build_train_test(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Turn the raw tables into saved train and test matrices, and return all their rows packed."""
-    inputs = FeatureInputs.prepare(spark, input_dir)
-    matrices = save_matrices(inputs, output_path(spark, output_dir, MATRICES_FOLDER), seed)
+    matrices = save_matrices(FeatureInputs.prepare(spark, input_dir), output_dir, seed)
     return STANDARD.pack(matrices.rows, before=[SPLIT])
 
 

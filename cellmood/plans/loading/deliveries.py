@@ -18,7 +18,7 @@ from cellmood.plans.features.layout import STANDARD
 from cellmood.plans.features.monthly import subscriber_months
 from cellmood.plans.inputs import placed_rows
 from cellmood.sources.keyed_table import KeyedTable
-from cellmood.sources.storage import child, materialize, write_table
+from cellmood.sources.storage import child, materialize, output_path, write_table
 from cellmood.sources.tables import CELL_REPORTS, read_table
 
 logger = logging.getLogger(__name__)
@@ -46,7 +46,7 @@ def merge_reports(reports: DataFrame, output_dir: str, delivery: str) -> None:
         logger.info("Delivery %s of reports is merged already", delivery)
         return
     set_aside = reports.where(f"{CELL} IS NULL OR NOT {CELL_REPORTS.has_date}")
-    write_table(set_aside, child(output_dir, "quarantined_reports", f"delivery={delivery}"))
+    write_table(set_aside, output_path(table.spark, output_dir, f"quarantined_reports/{delivery}"))
 
     sums = kpi_monthly_rollup(placed_rows(reports, CELL_REPORTS), {"n_reports": "count(1)"})
     if not table.is_empty():

@@ -9,7 +9,7 @@ from cellmood.concurrency import side_by_side
 from cellmood.functions.numbers import count_true, sum_columns
 from cellmood.operators.cleaning import date_parts, parse_numbers
 from cellmood.operators.frames import aggregate, project, union_all, union_tagged, with_columns
-from cellmood.sources.storage import child, write_table
+from cellmood.sources.storage import output_path, write_table
 from cellmood.sources.tables import (
     DATA_SESSIONS,
     RAW_TABLES,
@@ -76,8 +76,8 @@ def ingest_raw_exports(spark: SparkSession, input_dir: str, output_dir: str) ->
 def _load(spark: SparkSession, input_dir: str, output_dir: str, table: RawTable) -> DataFrame:
     """Store one table, and return a narrow ledger row for each row as stored."""
     typed, rejected = sort_rows(read_export(spark, input_dir, table, MALFORMED_LINE), table)
-    typed = write_table(typed, child(output_dir, "tables", table.name))
-    rejected = write_table(rejected, child(output_dir, "quarantine", table.name))
+    typed = write_table(typed, output_path(spark, output_dir, f"tables/{table.name}"))
+    rejected = write_table(rejected, output_path(spark, output_dir, f"quarantine/{table.name}"))
     accepted = {
         "month_no": f"coalesce({table.date}_month, {NO_MONTH})",
         "is_accepted": "true",

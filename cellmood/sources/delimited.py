@@ -5,11 +5,12 @@ Inferring types would take the date ``01.10`` for the number 1.1, turning Octobe
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cellmood.functions.expressions import quote
-from cellmood.sources.storage import check_replaceable
+from cellmood.sources.storage import verbatim
 
 EXPORT_SEPARATOR = ";"
 
@@ -31,17 +32,16 @@ def column_name(heading: str) -> str:
 
 
 def write_delimited(frame: DataFrame, path: str, sep: str = ",", *partition_by: str) -> None:
-    """Write a folder of delimited files, replacing an earlier run's. Values are not trimmed."""
-    check_replaceable(frame.sparkSession, path)
+    """Write a new folder of delimited files. Values are not trimmed."""
     writer = frame.write.options(
         **_DIALECT, sep=sep, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    writer.save(path, format="csv", mode="overwrite", partitionBy=list(partition_by) or None)
+    writer.save(path, format="csv", partitionBy=list(partition_by) or None)
 
 
 def read_header(spark: SparkSession, path: str, sep: str = ",") -> list[str] | None:
     """The headings of one of the files at ``path``; None if they hold no line at all."""
-    line = spark.read.text(path).head()
+    line = spark.read.text(verbatim(path), recursiveFileLookup=True).head()
     return None if line is None else next(csv.reader([line.value], delimiter=sep))
 
 
@@ -63,22 +63,12 @@ def read_delimited(
     Files with line breaks inside values cannot be split among tasks. Unless ``multiline`` says
     whether there are any, a scan for unbalanced quotes finds out.
     """
-    headings = read_header(spark, path, sep) or schema.names
-    heading_of = {column_name(heading): heading for heading in headings}
-    lacking = [name for name in schema.names if column_name(name) not in heading_of]
-    if lacking:
-        raise HeaderError(f"The header of {path} lacks {', '.join(lacking)}")
-
-    types = {column_name(field.name): field.dataType for field in schema}
-    fields = [StructField(h, types.get(column_name(h), StringType())) for h in headings]
+    file_schema = _file_schema(spark, path, schema, sep)
     if multiline is None:
-        has_text = any(field.dataType == StringType() for field in fields)
+        has_text = any(field.dataType == StringType() for field in file_schema)
         multiline = has_text and _has_unbalanced_quotes(spark, path)
-
-    declared, options = _parsing(fields, malformed_column)
-    rows = spark.read.schema(declared).options(**options, sep=sep, multiLine=multiline).csv(path)
-    selection = [f"{quote(heading_of[column_name(n)])} AS {quote(n)}" for n in schema.names]
-    return rows.selectExpr(*selection, *map(quote, declared.names[len(fields) :]))
+    reader = spark.read.options(sep=sep, multiLine=multiline)
+    return _scan(reader, path, file_schema, schema.names, malformed_column)
 
 
 def stream_delimited(
@@ -89,24 +79,46 @@ def stream_delimited(
     *,
     malformed_column: str | None = None,
 ) -> DataFrame:
-    """Follow a folder in which delimited files arrive. Their headers must match the schema."""
-    declared, options = _parsing(schema.fields, malformed_column)
-    reader = spark.readStream.options(**options, **ARRIVAL_OPTIONS, sep=sep, multiLine=True)
-    return reader.schema(declared).csv(path)
+    """Follow a folder in which delimited files arrive, by the rules of :func:`read_delimited`.
+
+    All files must have the header of those that are there at the start, or else the declared one.
+    """
+    reader = spark.readStream.options(**ARRIVAL_OPTIONS, sep=sep, multiLine=True)
+    file_schema = _file_schema(spark, path, schema, sep)
+    return _scan(reader, path, file_schema, schema.names, malformed_column)
 
 
-def _parsing(fields: list[StructField], malformed_column: str | None) -> tuple[StructType, dict]:
-    """The schema and options under which Spark checks every file's header and every line.
+def _file_schema(spark: SparkSession, path: str, declared: StructType, sep: str) -> StructType:
+    """The files' own headings, with the declared types; any further column is text."""
+    headings = read_header(spark, path, sep) or declared.names
+    types = {column_name(field.name): field.dataType for field in declared}
+    lacking = sorted(set(types) - set(map(column_name, headings)))
+    if lacking:
+        raise HeaderError(f"The header of {path} lacks {', '.join(lacking)}")
+    return StructType([StructField(h, types.get(column_name(h), StringType())) for h in headings])
+
+
+def _scan(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    file_schema: StructType,
+    names: list[str],
+    malformed_column: str | None,
+) -> DataFrame:
+    """Have Spark check every file's header and every line, and select ``names``.
 
     With its default ``nullValue``, Spark would read empty text as null too.
     """
-    options = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
-    if malformed_column is None:
-        return StructType(fields), options
-    options.update(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed_column)
-    return StructType([*fields, StructField(malformed_column, StringType())]), options
+    reader = reader.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", nullValue="\0")
+    if malformed_column:
+        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed_column)
+        file_schema = StructType([*file_schema, StructField(malformed_column, StringType())])
+        names = [*names, malformed_column]
+    heading_of = {column_name(heading): quote(heading) for heading in file_schema.names}
+    rows = reader.schema(file_schema).csv(verbatim(path))
+    return rows.selectExpr(*(f"{heading_of[column_name(n)]} AS {quote(n)}" for n in names))
 
 
 def _has_unbalanced_quotes(spark: SparkSession, path: str) -> bool:
     quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+    return not spark.read.text(verbatim(path)).where(f"({quotes}) % 2 = 1").isEmpty()

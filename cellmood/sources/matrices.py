@@ -11,10 +11,14 @@ from pyspark.sql.types import StructType
 from cellmood.columns import SPLIT, SPLITS
 from cellmood.operators.frames import project
 from cellmood.sources.delimited import HeaderError, read_header, write_delimited
-from cellmood.sources.storage import child, exists, read_json, write_json, write_table
-
-# Written last and removed first by a rerun, so it also marks the matrices as finished.
-_MANIFEST_FILE = "_roles.json"
+from cellmood.sources.storage import (
+    child,
+    exists,
+    read_manifest,
+    verbatim,
+    write_manifest,
+    write_table,
+)
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,7 @@ class Matrices:
         return Matrices(project(self.rows, [SPLIT, *roles.role_of]), roles)
 
     def save(self, path: str, file_format: str = "parquet") -> None:
-        """Write one folder per split, as ``parquet`` or ``csv``, replacing an earlier run's."""
+        """Write one folder per split, as ``parquet`` or ``csv``, and then the roles."""
         if file_format == "parquet":
             write_table(self.rows, path, SPLIT)
         elif file_format == "csv":
@@ -63,24 +67,19 @@ class Matrices:
             "roles": asdict(self.roles),
             "schema": self.rows.schema.jsonValue(),
         }
-        write_json(self.rows.sparkSession, child(path, _MANIFEST_FILE), manifest)
-
-    @staticmethod
-    def are_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a save to ``path`` ran to its end."""
-        return exists(spark, child(path, _MANIFEST_FILE))
+        write_manifest(self.rows.sparkSession, path, manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Matrices:
         """Load saved matrices; raise :class:`HeaderError` if files and roles disagree."""
-        manifest = read_json(spark, child(path, _MANIFEST_FILE))
+        manifest = read_manifest(spark, path)
         roles = ColumnRoles(**manifest["roles"])
         for split in SPLITS:
             _check_columns(spark, child(path, f"{SPLIT}={split}"), manifest["format"], roles)
         reader = spark.read.schema(StructType.fromJson(manifest["schema"]))
         if manifest["format"] == "csv":
             reader = reader.options(header=True, enforceSchema=False, mode="FAILFAST")
-        return cls(reader.load(path, manifest["format"]), roles)
+        return cls(reader.load(verbatim(path), manifest["format"]), roles)
 
 
 def _check_columns(spark: SparkSession, folder: str, file_format: str, roles: ColumnRoles) -> None:
@@ -89,7 +88,7 @@ def _check_columns(spark: SparkSession, folder: str, file_format: str, roles: Co
     if file_format == "csv":
         found = read_header(spark, folder)
     else:
-        found = spark.read.parquet(folder).columns
+        found = spark.read.parquet(verbatim(folder)).columns
     if found != list(roles.role_of):
         differing = sorted(set(found or ()) ^ set(roles.role_of)) or "their order"
         raise HeaderError(f"The columns of {folder} differ from the saved roles in {differing}")

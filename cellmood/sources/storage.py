@@ -1,4 +1,7 @@
-"""Shared storage: folders for intermediate tables, and small files beside the tables.
+"""Shared storage: job outputs, intermediate tables, and small files beside the tables.
+
+Nothing is overwritten. Each run writes an output into a new numbered folder, and readers take the
+latest finished one. So a rerun replaces an output in one step, and a failed one changes nothing.
 
 Paths go through Hadoop's file system classes, so they work on whatever Spark can read.
 """
@@ -14,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# What Spark puts in an output folder: markers, part files, partitions and the parts of a model.
-_OUTPUT_ENTRY = re.compile(r"[_.].*|part-.*|\w+=.*|data|metadata|treesMetadata")
+# The file whose presence marks a folder as finished: Spark's own, or a description written last.
+SUCCESS = "_SUCCESS"
+MANIFEST = "_manifest.json"
+
+_DIGITS = 8
+_ANY_NUMBER = "[0-9]" * _DIGITS
 
 
 def child(folder: str, *names: str) -> str:
@@ -45,25 +52,42 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "cellmood", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def next_numbered(spark: SparkSession, parent: str, label: str = "run") -> str:
+    """The unused path ``<number>-<label>`` that comes after every earlier attempt in a folder."""
+    previous = _last_match(spark, parent, f"{_ANY_NUMBER}-*")
+    number = int(posixpath.basename(previous)[:_DIGITS]) + 1 if previous else 1
+    return child(parent, f"{number:0{_DIGITS}}-{label}")
+
+
+def latest_finished(
+    spark: SparkSession, parent: str, marker: str = SUCCESS, label: str = "*"
+) -> str | None:
+    """The last numbered folder that holds its marker file; None if there is none."""
+    found = _last_match(spark, parent, f"{_ANY_NUMBER}-{label}/{marker}")
+    return found and posixpath.dirname(found)
+
+
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Where a job puts its output ``name``: in ``output_dir``, or else in a new shared folder."""
-    return child(output_dir, name) if output_dir else new_folder(spark, name)
+    """Where this run writes the output ``name``: below ``output_dir``, or else shared storage."""
+    return next_numbered(spark, child(output_dir, name)) if output_dir else new_folder(spark, name)
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier run's output, whole or half-written."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return
-    names = (posixpath.basename(entry) for entry in glob(spark, path, "*"))
-    if file_system.isFile(location) or not all(map(_OUTPUT_ENTRY.fullmatch, names)):
-        raise FileExistsError(f"{path} holds files that no job wrote, and is left as it is")
+def has_output(spark: SparkSession, output_dir: str, name: str, marker: str = SUCCESS) -> bool:
+    """Whether any run has finished the output ``name``."""
+    return latest_finished(spark, child(output_dir, name), marker) is not None
+
+
+def current_output(spark: SparkSession, output_dir: str, name: str, marker: str = SUCCESS) -> str:
+    """Where to read the output ``name``: the folder of the latest run that finished it."""
+    path = latest_finished(spark, child(output_dir, name), marker)
+    if path is None:
+        raise FileNotFoundError(f"No run has finished {name} in {output_dir}")
+    return path
 
 
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Store a frame as Parquet, replacing an earlier run's, and return it as read back."""
-    check_replaceable(frame.sparkSession, path)
-    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    """Store a frame as a new Parquet folder, and return it as read back."""
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(verbatim(path))
 
 
@@ -94,22 +118,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether the Spark job that wrote a folder committed it."""
-    return exists(spark, child(path, "_SUCCESS"))
-
-
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a pattern, sorted."""
-    file_system, location = _locate(spark, child(verbatim(folder), pattern))
-    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
-
-
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last path that :func:`glob` would list, without fetching all the others."""
-    file_system, location = _locate(spark, child(verbatim(folder), pattern))
-    entries = file_system.globStatus(location)
-    return entries[-1].getPath().toString() if entries else None
+    return [entry.getPath().toString() for entry in _matches(spark, folder, pattern)]
 
 
 def size_of(spark: SparkSession, path: str) -> int:
@@ -118,9 +129,9 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new small JSON file, which appears whole or not at all."""
-    file_system, location = _locate(spark, path)
+def write_manifest(spark: SparkSession, folder: str, content: Any) -> None:
+    """Describe a folder in a small JSON file, which appears whole or not at all."""
+    file_system, location = _locate(spark, child(folder, MANIFEST))
     draft = location.suffix(".draft")
     stream = file_system.create(draft)
     try:
@@ -128,14 +139,14 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     finally:
         stream.close()
     if not file_system.rename(draft, location):
-        raise OSError(f"Could not create {path}")
+        raise OSError(f"Could not create {location}")
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a file written by :func:`write_json`."""
-    file_system, location = _locate(spark, path)
+def read_manifest(spark: SparkSession, folder: str) -> Any:
+    """Read what :func:`write_manifest` wrote."""
+    file_system, location = _locate(spark, child(folder, MANIFEST))
     if not file_system.exists(location):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"{folder} is missing or was not written to the end")
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -143,6 +154,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def _last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    entries = _matches(spark, folder, pattern)
+    return entries[-1].getPath().toString() if entries else None
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Any:
+    file_system, location = _locate(spark, child(verbatim(folder), pattern))
+    return file_system.globStatus(location) or ()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

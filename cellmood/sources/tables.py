@@ -27,7 +27,7 @@ from cellmood.sources.delimited import (
     stream_delimited,
     write_delimited,
 )
-from cellmood.sources.storage import child, exists, glob
+from cellmood.sources.storage import child, exists, glob, verbatim
 
 
 @dataclass(frozen=True)
@@ -104,7 +104,7 @@ def read_table(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
     apply_defaults(spark)
     path = child(folder, f"{table.name}.parquet")
     if exists(spark, path):
-        return spark.read.schema(table.schema).parquet(path)
+        return spark.read.schema(table.schema).parquet(verbatim(path))
     return read_export(spark, folder, table)
 
 

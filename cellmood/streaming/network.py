@@ -12,7 +12,7 @@ from cellmood.plans.inputs import placed_rows, typed_usage
 from cellmood.sources.keyed_table import KeyedTable
 from cellmood.sources.storage import child
 from cellmood.sources.tables import CELL_REPORTS, USAGE, stream_export
-from cellmood.streaming.sinks import BATCH_COLUMN, start_batch_appends, start_upserts
+from cellmood.streaming.sinks import read_batch_appends, start_batch_appends, start_upserts
 
 _ENRICHED_FOLDER = "usage_with_kpis"
 
@@ -47,8 +47,6 @@ def start_usage_with_kpis(
     that each batch's hot cells can be found and salted.
     """
     lookup = load_cell_kpis(spark, output_dir)
-    if lookup is None:
-        raise FileNotFoundError(f"{output_dir} holds no finished KPI lookup")
     kpis = with_columns(lookup, {"has_kpis": "true"}).withColumnRenamed(REPORT_MONTH, USAGE.date)
     additions = {"data_speed": DATA_SPEED, "has_kpis": "has_kpis IS NOT NULL"}
 
@@ -62,7 +60,7 @@ def start_usage_with_kpis(
 
 def read_usage_with_kpis(spark: SparkSession, output_dir: str) -> DataFrame:
     """All usage enriched so far."""
-    return spark.read.parquet(child(output_dir, _ENRICHED_FOLDER)).drop(BATCH_COLUMN)
+    return read_batch_appends(spark, child(output_dir, _ENRICHED_FOLDER))
 
 
 def _live_kpis(spark: SparkSession, output_dir: str) -> KeyedTable:

@@ -2,15 +2,14 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from posixpath import dirname
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellmood.session import apply_defaults
 from cellmood.sources.keyed_table import KeyedTable
-from cellmood.sources.storage import child, write_table
-
-BATCH_COLUMN = "batch_no"
+from cellmood.sources.storage import SUCCESS, child, glob, latest_finished, next_numbered, verbatim
 
 
 def start_appends(
@@ -24,14 +23,22 @@ def start_appends(
 def start_batch_appends(
     rows: DataFrame, path: str, interval: str | None, to_rows: Callable[[DataFrame], DataFrame]
 ) -> StreamingQuery:
-    """Append what a batch operator makes of each batch. A replay replaces the batch's folder."""
+    """Append what a batch operator makes of each batch, as a folder that is finished once."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_table(to_rows(batch), child(path, f"{BATCH_COLUMN}={batch_id}"))
+        label = f"batch-{batch_id}"
+        if latest_finished(batch.sparkSession, path, label=label) is None:
+            to_rows(batch).write.parquet(next_numbered(batch.sparkSession, path, label))
 
     return _writer(rows, path, interval).foreachBatch(store).start()
 
 
+def read_batch_appends(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the batches that :func:`start_batch_appends` has finished."""
+    markers = glob(spark, path, f"*/{SUCCESS}")
+    return spark.read.parquet(*(verbatim(dirname(marker)) for marker in markers))
+
+
 def start_upserts(
     totals: DataFrame,
     table: KeyedTable,
@@ -47,7 +54,7 @@ def start_upserts(
         change = f"batch-{batch_id}"
         if table.has(change):
             # The table has this replayed batch, but Spark commits its state only if it runs.
-            changed.write.save(format="noop", mode="overwrite")
+            changed.write.save(format="noop", mode="append")
         elif to_rows:
             with _persisted(changed):
                 table.upsert(to_rows(changed), change)

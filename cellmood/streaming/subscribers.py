@@ -8,12 +8,11 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from cellmood.columns import MONEY_MEASURES, SUBSCRIBER
 from cellmood.functions.expressions import rows_of
-from cellmood.models.boosting import BoostedModel
 from cellmood.models.vectors import FeatureSpace
 from cellmood.operators.cleaning import parse_numbers
 from cellmood.operators.entity_stats import gather_figures, spread_figures
 from cellmood.operators.frames import aggregate, project, stack_columns, union_all
-from cellmood.plans.modeling.scoring import SCORING_MODEL_FOLDER, score_subscribers
+from cellmood.plans.modeling.scoring import load_scoring_model, score_subscribers
 from cellmood.sources.delimited import ARRIVAL_OPTIONS
 from cellmood.sources.keyed_table import KeyedTable
 from cellmood.sources.storage import child
@@ -61,7 +60,7 @@ def start_subscriber_scores(
 
     The model is the one that ``save_scoring_model`` left in ``output_dir``; it is never refitted.
     """
-    model = BoostedModel.load(spark, child(output_dir, SCORING_MODEL_FOLDER))
+    model = load_scoring_model(spark, output_dir)
     reader = spark.readStream.schema(feature_row_schema(model.space)).options(**ARRIVAL_OPTIONS)
     rows = reader.parquet(child(landing_dir, FEATURE_ROWS_FOLDER))
     scores = score_subscribers(model, rows)

@@ -81,7 +81,6 @@ def test_staged_figures_equal_those_of_each_cut_model(model, vectors):
 
 
 def test_a_reloaded_model_predicts_the_same(spark, model, vectors, tmp_path):
-    model.save(spark, str(tmp_path / "model"))
     cut = model.first_rounds(3)
     cut.save(spark, str(tmp_path / "model"))
     loaded = BoostedModel.load(spark, str(tmp_path / "model"))

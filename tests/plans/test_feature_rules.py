@@ -13,9 +13,8 @@ from cellmood.plans.features.matrix import (
     build_test_features,
     build_train_features,
 )
-from cellmood.plans.features.train_test import build_train_test
+from cellmood.plans.features.train_test import build_train_test, load_matrices
 from cellmood.plans.modeling.training_set import TrainingSet
-from cellmood.sources.matrices import Matrices
 from cellmood.sources.tables import (
     CELL_REPORTS,
     DATA_SESSIONS,
@@ -25,7 +24,7 @@ from cellmood.sources.tables import (
     USAGE,
     VOICE_SESSIONS,
 )
-from tests.tables import rows_in, write_tables
+from tests.tables import rows_in, stored_parts, stored_table, write_tables
 
 
 def usage(sk_id, cell, megabytes, minutes_online, mon="01.10"):
@@ -78,19 +77,19 @@ def test_the_lookup_sums_the_days_and_a_rerun_replaces_it(spark, input_dir, tmp_
     for _ in range(2):
         lookup = prepare_cell_kpis(spark, input_dir, str(tmp_path))
     assert rows_in(lookup, "cell_lac_id", *SERVICE_SCORES) == [(10, 1, 1, 0.75), (11, 1, 1, 1)]
-    part = next((tmp_path / "cell_kpis").glob("part-*.csv"))
+    part = stored_parts(spark, tmp_path, "cell_kpis")[0]
     assert part.read_text().startswith("cell_lac_id,t_date_month,")
 
 
 def test_training_keeps_complete_rows_and_sums_over_their_cells(spark, input_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "cellmood"):
         build_train_features(spark, input_dir, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / "train_features"))
+    stored = stored_table(spark, tmp_path, "train_features")
     assert len(stored.columns) == 280
     columns = ("sk_id", "snap_date_month", "revenue", "data_speed", "bad_internet", "_revenue_max")
     assert rows_in(stored, *columns) == [(1, 10, 20, 2.5, 1, 20)]
     assert "train after usage: 3 rows, 1 subscribers, 1 lost" in caplog.messages
-    assert spark.read.parquet(str(tmp_path / "train_features_coverage")).count() == 4
+    assert stored_table(spark, tmp_path, "train_coverage").count() == 4
 
 
 def test_scoring_keeps_everyone_and_fills_with_medians(spark, input_dir):
@@ -104,14 +103,15 @@ def test_scoring_keeps_everyone_and_fills_with_medians(spark, input_dir):
 
 def test_sessions_repeat_a_cell_row_for_each_call_day(spark, input_dir, tmp_path):
     build_features_with_sessions(spark, input_dir, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / "train_features_with_sessions"))
+    stored = stored_table(spark, tmp_path, "train_features_with_sessions")
     assert len(stored.columns) == 294
     assert rows_in(stored, "revenue", "voice_dur_min", "data_vol_mb") == [(30, 5 + 1 + 3, 8 * 3)]
 
 
 def test_saved_matrices_omit_measures_constant_in_either_split(spark, input_dir, tmp_path):
-    build_train_test(spark, input_dir, str(tmp_path), seed=9)
-    saved = Matrices.load(spark, str(tmp_path / "matrices"))
+    for seed in (8, 9):
+        build_train_test(spark, input_dir, str(tmp_path), seed)
+    saved = load_matrices(spark, str(tmp_path))
     assert set(SNAPSHOT_MEASURES) & set(saved.rows.columns) == {"revenue", *CHARGES}
     assert "_cost_mean" not in saved.rows.columns
     assert saved.roles.seed == 9
@@ -135,7 +135,7 @@ def test_a_split_without_contact_dates_loses_the_contact_day(spark, tmp_path):
     tables = {TEST_SURVEY: [{"sk_id": 1}], SNAPSHOTS: [{"sk_id": 1, "snap_date": "1.3.24"}]}
     folder = write_tables(tmp_path, tables)
     build_train_test(spark, folder, folder)
-    assert "contact_date_day" not in Matrices.load(spark, f"{folder}/matrices").rows.columns
+    assert "contact_date_day" not in load_matrices(spark, folder).rows.columns
     assert list(TrainingSet.build(spark, folder).unseen_vectors().head().features[:2]) == [3, 0]
 
 

@@ -3,11 +3,11 @@ import pytest
 from cellmood.plans.features.matrix import build_train_features
 from cellmood.plans.loading.deliveries import refresh_train_features, upsert_cell_kpis
 from cellmood.plans.loading.ingest import ingest_raw_exports
-from cellmood.sources import keyed_table
+from cellmood.sources import storage
 from cellmood.sources.delimited import HeaderError
 from cellmood.sources.tables import CELL_REPORTS, RAW_TABLES, SNAPSHOTS, USAGE
 from tests.comparison import assert_same_rows
-from tests.tables import odd_rows, rows_in, write_export_file, write_tables
+from tests.tables import odd_rows, rows_in, stored_table, write_export_file, write_tables
 
 
 @pytest.fixture
@@ -40,10 +40,10 @@ def test_every_row_is_either_typed_or_quarantined_once(spark, exports, tmp_path)
         (USAGE.name, 10, 3, 1, 2, 2, 0.5),
         (SNAPSHOTS.name, 0, 1, 1, 0, 21, 2),
     ]
-    typed = spark.read.parquet(str(tmp_path / "tables" / USAGE.name))
+    typed = stored_table(spark, tmp_path, f"tables/{USAGE.name}")
     assert rows_in(typed, "mon_month", "mon_day") == [(10, 1)]
     assert rows_in(typed, "sum_minutes", "sum_data_mb") == [(None, 0.5)]
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine" / USAGE.name))
+    quarantine = stored_table(spark, tmp_path, f"quarantine/{USAGE.name}")
     assert rows_in(quarantine, "reason", "sk_id", "mon") == [
         ("bad_time", 3, "30.02"),
         ("malformed", None, "01.10"),
@@ -71,7 +71,7 @@ def test_reports_are_added_once_however_often_a_merge_is_tried(spark, tmp_path,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed_table, "write_json", stop_before_the_commit)
+        patch.setattr(storage, "write_manifest", stop_before_the_commit)
         upsert_cell_kpis(spark, folders["second"], str(output), "second")
     for _ in range(2):
         lookup = upsert_cell_kpis(spark, folders["second"], str(output), "second")
@@ -82,8 +82,9 @@ def test_reports_are_added_once_however_often_a_merge_is_tried(spark, tmp_path,
         (2, 10, 1, "inserted", 16),
     ]
     assert august == {p: p.stat().st_mtime_ns for p in output.rglob("t_date_month=8/*")} != {}
-    quarantine = spark.read.parquet(str(output / "quarantined_reports"))
-    assert rows_in(quarantine, "delivery", "sho_factor") == [("first", "64"), ("second", "32")]
+    for delivery, load in (("first", "64"), ("second", "32")):
+        quarantine = stored_table(spark, output, f"quarantined_reports/{delivery}")
+        assert rows_in(quarantine, "sho_factor") == [(load,)]
 
 
 def test_a_refreshed_matrix_equals_one_built_at_once(spark, odd_dir, tmp_path):

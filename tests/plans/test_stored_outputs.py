@@ -1,11 +1,12 @@
 """What the cleaning and scoring jobs leave in their output folder."""
 
+from cellmood.operators.splits import separate_splits
 from cellmood.plans.cleaning.pruning import drop_constant_columns, drop_incomplete_columns
 from cellmood.plans.cleaning.transforms import apply_saved_cleaning, clean_as_saved
 from cellmood.plans.inputs import join_snapshots
 from cellmood.plans.modeling.scoring import write_subscriber_scores
 from cellmood.sources.tables import SNAPSHOTS, read_table
-from tests.tables import rows_in
+from tests.tables import rows_in, stored_parts, stored_table
 
 
 def kept_columns(report):
@@ -14,7 +15,7 @@ def kept_columns(report):
 
 def test_all_rows_are_written_without_the_constant_columns(spark, odd_dir, tmp_path):
     report = drop_constant_columns(spark, odd_dir, str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / "informative_snapshots"))
+    stored = stored_table(spark, tmp_path, "informative_snapshots")
     assert set(stored.columns) == {"sk_id", "snap_date", *kept_columns(report)}
     assert set(SNAPSHOTS.schema.names) - set(stored.columns) == {"com_cat_3", "com_cat_24"}
     assert stored.count() == read_table(spark, odd_dir, SNAPSHOTS).count()
@@ -22,8 +23,8 @@ def test_all_rows_are_written_without_the_constant_columns(spark, odd_dir, tmp_p
 
 def test_each_split_gets_its_own_rows_back(spark, tiny_dir, tmp_path):
     report = drop_incomplete_columns(spark, tiny_dir, str(tmp_path))
-    for split in ("train", "test"):
-        stored = spark.read.parquet(str(tmp_path / "complete_snapshots" / f"split={split}"))
+    both = stored_table(spark, tmp_path, "complete_snapshots")
+    for split, stored in separate_splits(both, ["train", "test"]).items():
         assert set(stored.columns) == {"sk_id", "snap_date", *kept_columns(report)}
         own = join_snapshots(spark, tiny_dir, [split], "inner")
         assert rows_in(stored, "sk_id", "snap_date") == rows_in(own, "sk_id", "snap_date")
@@ -32,13 +33,13 @@ def test_each_split_gets_its_own_rows_back(spark, tiny_dir, tmp_path):
 def test_a_saved_cleaning_treats_each_row_on_its_own(spark, odd_dir, tmp_path):
     together = apply_saved_cleaning(spark, odd_dir, str(tmp_path)).where("sk_id = 21")
     alone = read_table(spark, odd_dir, SNAPSHOTS).where("sk_id = 21")
-    assert rows_in(clean_as_saved(alone, str(tmp_path / "cleaning"))) == rows_in(together) != []
+    assert rows_in(clean_as_saved(alone, str(tmp_path))) == rows_in(together) != []
 
 
 def test_the_bare_score_column_lines_up_with_the_ids(spark, odd_dir, tmp_path):
     for _ in range(2):
         scores = write_subscriber_scores(spark, odd_dir, str(tmp_path))
-    parts = sorted((tmp_path / "baseline_score_column").glob("part-*"))
+    parts = stored_parts(spark, tmp_path, "baseline_score_column")
     lines = "".join(part.read_text() for part in parts).splitlines()
     bare = [(n, float(line) if line else None) for n, line in enumerate(lines, start=1)]
     assert bare == rows_in(scores, "line_no", "predicted_csi")

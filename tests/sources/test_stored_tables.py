@@ -8,8 +8,14 @@ from pyspark.errors import PySparkException
 from cellmood.sources.delimited import HeaderError
 from cellmood.sources.keyed_table import KeyedTable
 from cellmood.sources.matrices import ColumnRoles, Matrices
-from cellmood.sources.storage import materialize, shared_folder, write_table
-from tests.tables import frame_of, rows_in
+from cellmood.sources.storage import (
+    has_output,
+    materialize,
+    output_path,
+    shared_folder,
+    write_table,
+)
+from tests.tables import frame_of, rows_in, stored_table
 
 
 @pytest.fixture
@@ -80,9 +86,9 @@ def test_a_new_table_is_empty_and_refuses_paths_as_names(table):
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_matrices_come_back_as_saved(spark, tmp_path, matrices, file_format):
     path = str(tmp_path / "matrices")
-    assert not Matrices.are_saved(spark, path)
-    for _ in range(2):
-        matrices.save(path, file_format)
+    with pytest.raises(FileNotFoundError):
+        Matrices.load(spark, path)
+    matrices.save(path, file_format)
     loaded = Matrices.load(spark, path)
     assert loaded.roles == matrices.roles
     assert loaded.roles.features == ["x"]
@@ -96,10 +102,23 @@ def test_matrices_must_match_their_roles(spark, tmp_path, matrices, file_format)
         Matrices.load(spark, str(tmp_path / "m"))
 
 
-def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+def test_a_rerun_replaces_an_output_only_once_it_is_finished(spark, tmp_path):
+    def run(rows):
+        write_table(rows, output_path(spark, str(tmp_path), "numbers"))
+
+    assert not has_output(spark, str(tmp_path), "numbers")
+    run(spark.range(3))
+    with pytest.raises((PySparkException, Py4JJavaError), match="lost"):
+        run(spark.range(8).selectExpr("if(id = 7, raise_error('lost'), id) AS id"))
+    assert stored_table(spark, tmp_path, "numbers").count() == 3
+    run(spark.range(5))
+    assert stored_table(spark, tmp_path, "numbers").count() == 5
+
+
+def test_existing_files_are_never_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):
-        with pytest.raises(FileExistsError):
+        with pytest.raises(PySparkException, match="already exists"):
             write_table(spark.range(3), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 

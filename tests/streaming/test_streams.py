@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from cellmood.columns import MONEY_MEASURES
 from cellmood.models.boosting import BoostingParams, fit_boosted_trees
@@ -12,9 +13,10 @@ from cellmood.models.vectors import FeatureSpace, assemble_features
 from cellmood.operators.entity_stats import entity_stats
 from cellmood.plans.features.cell_kpis import kpi_monthly_rollup, prepare_cell_kpis
 from cellmood.plans.inputs import placed_rows, read_numbers, typed_usage
-from cellmood.plans.modeling.scoring import SCORING_MODEL_FOLDER, score_subscribers
+from cellmood.plans.modeling.scoring import SCORING_MODEL_OUTPUT, score_subscribers
 from cellmood.plans.sessions.daily import data_daily_rollup, session_days
 from cellmood.sources.keyed_table import KeyedTable
+from cellmood.sources.storage import output_path
 from cellmood.sources.tables import (
     CELL_REPORTS,
     DATA_SESSIONS,
@@ -37,8 +39,9 @@ class Site:
 
     def land(self, table, rows) -> Path:
         path = self.landing / table.name / f"{len(list(self.landing.glob('*/*')))}.csv"
-        write_export_file(path, table, rows)
-        return path
+        hidden = path.with_name(f".{path.name}")
+        write_export_file(hidden, table, rows)
+        return hidden.rename(path)
 
     def run(self, start):
         await_all(start(self.spark, str(self.landing), self.output))
@@ -97,6 +100,18 @@ def test_a_very_late_correction_removes_a_day(spark, site):
     assert sessions.read_data_days(spark, site.output).isEmpty()
 
 
+def test_a_running_job_picks_up_files_in_a_folder_that_began_empty(spark, site):
+    (site.landing / DATA_SESSIONS.name).mkdir(parents=True)
+    (query,) = sessions.start_data_days(spark, str(site.landing), site.output, "1 second")
+    try:
+        for amount in ("1", "2"):
+            site.land(DATA_SESSIONS, [session(amount)])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_in(sessions.read_data_days(spark, site.output)) == [(1, 1, 3, 1, 2, 3)]
+
+
 def test_voice_and_data_days(spark, site, odd_dir):
     site.replay(sessions.start_voice_data_days, VOICE_SESSIONS, DATA_SESSIONS)
     at_once = session_days(spark, odd_dir, VOICE_SESSIONS, DATA_SESSIONS)
@@ -111,7 +126,7 @@ def test_monthly_cell_kpis(spark, site, odd_dir):
 
 
 def test_usage_is_enriched_from_the_stored_lookup(spark, site, odd_dir):
-    with pytest.raises(FileNotFoundError, match="lookup"):
+    with pytest.raises(FileNotFoundError, match="cell_kpis"):
         site.run(network.start_usage_with_kpis)
     lookup = prepare_cell_kpis(spark, odd_dir, site.output).withColumnRenamed("t_date_month", "mon")
     site.replay(network.start_usage_with_kpis, USAGE)
@@ -124,6 +139,23 @@ def test_usage_is_enriched_from_the_stored_lookup(spark, site, odd_dir):
     assert_same(network.read_usage_with_kpis(spark, site.output), at_once)
 
 
+def test_a_replayed_batch_of_usage_is_appended_once(spark, site, odd_dir, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_and_crash(*arguments):
+        write(*arguments)
+        raise InterruptedError
+
+    prepare_cell_kpis(spark, odd_dir, site.output)
+    site.land(USAGE, [{"sk_id": 1}])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DataFrameWriter, "parquet", write_and_crash)
+        site.run(network.start_usage_with_kpis)
+    site.land(USAGE, [{"sk_id": 2}])
+    site.run(network.start_usage_with_kpis)
+    assert rows_in(network.read_usage_with_kpis(spark, site.output), "sk_id") == [(1,), (2,)]
+
+
 def test_subscriber_statistics(spark, site, odd_dir):
     site.replay(subscribers.start_subscriber_stats, SNAPSHOTS)
     at_once = entity_stats(read_numbers(spark, odd_dir, SNAPSHOTS, fill=0), "sk_id", MONEY_MEASURES)
@@ -156,7 +188,7 @@ def test_streamed_scores_equal_batch_scores(spark, site):
     space = FeatureSpace(["x"])
     rows = spark.range(60).selectExpr("id % 7 AS sk_id", "double(id) AS x", "int(id > 25) AS label")
     model = fit_boosted_trees(assemble_features(rows, space, ["label"]), space, BoostingParams(2))
-    model.save(spark, f"{site.output}/{SCORING_MODEL_FOLDER}")
+    model.save(spark, output_path(spark, site.output, SCORING_MODEL_OUTPUT))
     for delivery in range(2):
         path = site.landing / subscribers.FEATURE_ROWS_FOLDER / str(delivery)
         rows.where(f"x % 2 = {delivery}").write.parquet(str(path))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellmood.operators.frames import report_frame
+from cellmood.sources.storage import current_output
 from cellmood.sources.tables import (
     CELL_REPORTS,
     DATA_SESSIONS,
@@ -42,6 +43,17 @@ def rows_in(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def stored_table(spark: SparkSession, output_dir: Path | str, name: str) -> DataFrame:
+    """The current version of a job's Parquet output."""
+    return spark.read.parquet(current_output(spark, str(output_dir), name))
+
+
+def stored_parts(spark: SparkSession, output_dir: Path, name: str) -> list[Path]:
+    """The part files of the current version of a job's output, in order."""
+    folder = current_output(spark, str(output_dir), name).removeprefix("file:")
+    return sorted(Path(folder).glob("part-*"))
+
+
 def write_tables(folder: Path, rows: Mapping[RawTable, Rows]) -> str:
     """Write all raw tables as Parquet. Tables left out are empty, and columns left out null."""
     folder.mkdir(exist_ok=True)
@@ -60,7 +72,8 @@ def write_export_file(path: Path, table: RawTable, rows: Rows) -> None:
         return "" if value is None else str(value)
 
     names = table.schema.names
-    lines = [";".join(names), *(";".join(field(row.get(n)) for n in names) for row in rows)]
+    header = ";".join(names).upper().replace("COM_CAT_", "COM_CAT#")
+    lines = [header, *(";".join(field(row.get(n)) for n in names) for row in rows)]
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join(lines) + "\n", encoding="utf-8")
 
