@@ -26,9 +26,9 @@ def drop_incomplete_columns(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each split's snapshots without the columns that have a gap in either, but the label."""
-    judged = [LABEL, *SNAPSHOT_COLUMNS]
+    checked = [LABEL, *SNAPSHOT_COLUMNS]
     typed = parse_numbers(join_snapshots(spark, input_dir, how="inner"), SNAPSHOT_MEASURES)
-    stacked = project(typed, [SPLIT, *SNAPSHOTS.row_key, *judged])
-    pruned, report = pruning.drop_incomplete_columns(stacked, judged, SPLITS, spare=[LABEL])
+    stacked = project(typed, [SPLIT, *SNAPSHOTS.row_key, *checked])
+    pruned, report = pruning.drop_incomplete_columns(stacked, checked, SPLITS, spare=[LABEL])
     write_table(pruned, output_path(spark, output_dir, "complete_snapshots"), SPLIT)
     return report

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmood.columns import (
     CELL,
+    CODES,
     LABEL,
     MONTH,
     SNAPSHOT_MEASURES,
@@ -32,7 +33,7 @@ _JOINED_COUNTS = {"n_rows": "n_snapshots * n_usage", "n_cells": "n_cells"}
 def subscriber_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe every snapshot measure per subscriber, in one array for each statistic."""
     snapshots = read_numbers(spark, input_dir, SNAPSHOTS, fill=0)
-    described = entity_stats(snapshots, SUBSCRIBER, SNAPSHOT_MEASURES)
+    described = entity_stats(snapshots.drop(*CODES), SUBSCRIBER)
     return project(described, [SUBSCRIBER], packed_statistics(SNAPSHOT_MEASURES))
 
 

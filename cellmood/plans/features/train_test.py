@@ -8,7 +8,7 @@ from cellmood.functions.expressions import constant_at
 from cellmood.operators.encoding import label_encode
 from cellmood.operators.entity_stats import attach_entity_stats, statistic_names
 from cellmood.operators.frames import aggregate, project, stack_columns
-from cellmood.operators.pruning import judge_variety
+from cellmood.operators.pruning import check_variety
 from cellmood.operators.splits import DEFAULT_SEED
 from cellmood.plans.features.cell_rows import FeatureInputs, cell_rows
 from cellmood.plans.features.layout import STANDARD
@@ -34,9 +34,9 @@ def useless_columns(snapshots: DataFrame) -> set[str]:
     gaps, in a split without any readable contact date.
     """
     measures = [name for name in SNAPSHOT_MEASURES if name not in CHARGES]
-    verdicts = judge_variety(snapshots, [*measures, CONTACT_DAY], SPLIT).collect()
-    constant = {row.column_name for row in verdicts if not row.kept} - {CONTACT_DAY}
-    incomplete = {row.column_name for row in verdicts if row.has_null}
+    findings = check_variety(snapshots, [*measures, CONTACT_DAY], SPLIT).collect()
+    constant = {row.column_name for row in findings if not row.kept} - {CONTACT_DAY}
+    incomplete = {row.column_name for row in findings if row.has_null}
     return constant | set(statistic_names(constant)) | incomplete
 
 

@@ -44,15 +44,15 @@ def sort_rows(raw: DataFrame, table: RawTable) -> tuple[DataFrame, DataFrame]:
 
     In a typed row, missing values are null and the date is replaced by all its fields.
     """
-    judged = with_columns(raw, {"reason": rejection_reason(table)})
-    accepted = project(judged.where("reason IS NULL"), table.schema.names)
+    marked = with_columns(raw, {"reason": rejection_reason(table)})
+    accepted = project(marked.where("reason IS NULL"), table.schema.names)
     typed = date_parts(
         parse_numbers(accepted, table.numbers),
         {table.date: table.date_format},
         list(table.date_format.fields),
         checked=table in _NEED_A_DATE,
     )
-    return typed, judged.where("reason IS NOT NULL")
+    return typed, marked.where("reason IS NOT NULL")
 
 
 def ingest_raw_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

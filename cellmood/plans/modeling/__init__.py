@@ -1 +1 @@
-"""Splitting the labelled rows, training and judging models, and scoring subscribers."""
+"""Splitting the labelled rows, training and measuring models, and scoring subscribers."""

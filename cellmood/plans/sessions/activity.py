@@ -61,19 +61,20 @@ def session_network_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     volumes = read_numbers(spark, input_dir, DATA_SESSIONS)
     sessions = dated_rows(volumes, DATA_SESSIONS.date, DATA_SESSIONS.date_format)
     joined = join_lookup(
-        sessions.where(f"{DATA_VOLUME} > 0"),
+        # A filter on the volume would be pushed below the parse, and repeat it.
+        with_columns(sessions, {DATA_VOLUME: f"if({DATA_VOLUME} > 0, {DATA_VOLUME}, NULL)"}),
         with_columns(cell_days, {"is_matched": "true"}),
         [CELL, SESSION_MONTH, SESSION_DAY],
         "left",
     )
     matched_volume = f"sum({DATA_VOLUME}) FILTER (WHERE is_matched)"
     figures = {
-        "n_sessions": "count(1)",
-        "n_matched": "count(is_matched)",
+        "n_sessions": f"count({DATA_VOLUME})",
+        "n_matched": f"count({DATA_VOLUME}) FILTER (WHERE is_matched)",
         "matched_mb": f"coalesce({matched_volume}, 0)",
         **{rate: f"sum({rate} * {DATA_VOLUME}) / {matched_volume}" for rate in MEAN_FAILURE_RATES},
     }
-    return aggregate(joined, _SUBSCRIBER_MONTH, figures)
+    return aggregate(joined, _SUBSCRIBER_MONTH, figures).where("n_sessions > 0")
 
 
 def reconcile_usage_and_sessions(spark: SparkSession, input_dir: str) -> DataFrame:

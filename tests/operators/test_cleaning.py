@@ -56,7 +56,7 @@ def test_a_saved_scaling_applies_to_other_rows(spark, tmp_path):
     assert scaled.head().x == pytest.approx(4)
 
 
-def test_null_counts_as_a_value_when_judging_constants(spark):
+def test_null_counts_as_a_value_when_looking_for_constants(spark):
     frame = frame_of(
         spark,
         "same int, gap int, empty int, big long, text string",

@@ -1,4 +1,4 @@
-"""Empty tables give empty results, and reports that still have a row for everything judged."""
+"""Empty tables give empty results, and reports that still have a row for everything checked."""
 
 import pytest
 

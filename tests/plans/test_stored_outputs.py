@@ -39,7 +39,7 @@ def test_a_saved_cleaning_treats_each_row_on_its_own(spark, odd_dir, tmp_path):
 def test_the_bare_score_column_lines_up_with_the_ids(spark, odd_dir, tmp_path):
     for _ in range(2):
         scores = write_subscriber_scores(spark, odd_dir, str(tmp_path))
-    parts = stored_parts(spark, tmp_path, "baseline_score_column")
+    parts = stored_parts(spark, tmp_path, "bare_baseline_scores")
     lines = "".join(part.read_text() for part in parts).splitlines()
     bare = [(n, float(line) if line else None) for n, line in enumerate(lines, start=1)]
     assert bare == rows_in(scores, "line_no", "predicted_csi")
