@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from cellmood.functions.expressions import array_of, constant_at, literal, quote
+from cellmood.functions.expressions import array_of, constant_at, literal, quote, struct_of
 
 Expressions = Mapping[str, str]
 
@@ -33,6 +33,14 @@ def aggregate(frame: DataFrame, keys: Iterable[str], aggregates: Expressions) ->
     return frame.groupBy(*map(quote, keys)).agg(*map(F.expr, _aliased(aggregates)))
 
 
+def summary_rows(
+    frame: DataFrame, records: Iterable[Expressions], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, one row for each record of aggregates. All are computed in a single pass."""
+    summary = aggregate(frame, keys, {"records": array_of(map(struct_of, records))})
+    return summary.selectExpr(*map(quote, keys), "inline(records)")
+
+
 def with_branch(frame: DataFrame) -> DataFrame:
     """Deal the partitions into a fixed number of branches, named in :data:`BRANCH`.
 

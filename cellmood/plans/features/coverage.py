@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmood.columns import CELL, MONTH, SPLIT, SPLITS, SUBSCRIBER, TEST
 from cellmood.concurrency import side_by_side
-from cellmood.functions.expressions import literal, rows_of
-from cellmood.operators.frames import aggregate, project
+from cellmood.functions.expressions import literal
+from cellmood.operators.frames import aggregate, project, summary_rows
 from cellmood.plans.features.cell_kpis import CELL_MONTH_KEY, monthly_kpis
 from cellmood.plans.features.cell_rows import MONTH_KEY, FeatureInputs, join_cell_kpis
 from cellmood.plans.features.snapshots import prepare_snapshots
@@ -17,48 +17,35 @@ from cellmood.sources.tables import USAGE, read_table
 
 logger = logging.getLogger(__name__)
 
-# The rows that one subscriber-month has after each join; left joins for test, else inner ones.
+# A subscriber's rows at each stage. The last two joins are left joins for test, else inner ones.
 _LEFT_JOINED = "n_snapshots * coalesce(n_usage, 1)"
 _STAGE_ROWS = {
-    "snapshots": "n_snapshots",
-    "usage": f"if({SPLIT} = '{TEST}', {_LEFT_JOINED}, n_snapshots * n_usage)",
-    "kpis": f"if({SPLIT} = '{TEST}', {_LEFT_JOINED}, n_snapshots * n_with_kpis)",
+    "survey": "1L",
+    "snapshots": "sum(n_snapshots)",
+    "usage": f"sum(if({SPLIT} = '{TEST}', {_LEFT_JOINED}, n_snapshots * n_usage))",
+    "kpis": f"sum(if({SPLIT} = '{TEST}', {_LEFT_JOINED}, n_snapshots * n_with_kpis))",
 }
 
 
 def join_coverage(inputs: FeatureInputs) -> DataFrame:
     """Rows and subscribers per split and stage, from key counts alone: no joined row is built."""
-    reported = project(inputs.kpis, CELL_MONTH_KEY, {"has_kpis": "true"})
-    usage = aggregate(
-        join_cell_kpis(project(inputs.usage, [SUBSCRIBER, CELL, MONTH]), reported, "left"),
-        [SUBSCRIBER, MONTH],
-        {"n_usage": "count(1)", "n_with_kpis": "count(has_kpis)"},
-    )
-    months = aggregate(inputs.snapshots, MONTH_KEY, {"n_snapshots": "count(1)"})
-    stages = {"survey": "1L", **{stage: f"sum({rows})" for stage, rows in _STAGE_ROWS.items()}}
-    subscribers = aggregate(
-        months.join(usage, [SUBSCRIBER, MONTH], "left"), [SPLIT, SUBSCRIBER], stages
-    )
-
-    totals, report = {}, []
+    report = []
     for split in inputs.splits:
         in_split = f"{SPLIT} = {literal(split)}"
-        before = None
-        for stage in stages:
-            rows, left = f"{split}_{stage}_rows", f"{split}_{stage}_subscribers"
-            totals[rows] = f"coalesce(sum({stage}) FILTER (WHERE {in_split}), 0)"
-            totals[left] = f"count_if({in_split} AND {stage} > 0)"
+        n_before = f"count_if({in_split})"
+        for stage in _STAGE_ROWS:
+            n_subscribers = f"count_if({in_split} AND {stage} > 0)"
             report.append(
                 {
                     SPLIT: literal(split),
                     "stage": literal(stage),
-                    "n_rows": rows,
-                    "n_subscribers": left,
-                    "n_lost": f"{before or left} - {left}",
+                    "n_rows": f"coalesce(sum({stage}) FILTER (WHERE {in_split}), 0)",
+                    "n_subscribers": n_subscribers,
+                    "n_lost": f"{n_before} - {n_subscribers}",
                 }
             )
-            before = left
-    return aggregate(subscribers, (), totals).selectExpr(rows_of(report))
+            n_before = n_subscribers
+    return summary_rows(_rows_per_subscriber(inputs), report)
 
 
 def report_coverage(inputs: FeatureInputs, path: str) -> None:
@@ -75,3 +62,15 @@ def key_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
         lambda: monthly_kpis(spark, input_dir),
     )
     return join_coverage(FeatureInputs(SPLITS, *side_by_side(spark, steps)))
+
+
+def _rows_per_subscriber(inputs: FeatureInputs) -> DataFrame:
+    reported = project(inputs.kpis, CELL_MONTH_KEY, {"has_kpis": "true"})
+    usage = aggregate(
+        join_cell_kpis(project(inputs.usage, [SUBSCRIBER, CELL, MONTH]), reported, "left"),
+        [SUBSCRIBER, MONTH],
+        {"n_usage": "count(1)", "n_with_kpis": "count(has_kpis)"},
+    )
+    months = aggregate(inputs.snapshots, MONTH_KEY, {"n_snapshots": "count(1)"})
+    counts = months.join(usage, [SUBSCRIBER, MONTH], "left")
+    return aggregate(counts, [SPLIT, SUBSCRIBER], _STAGE_ROWS)

@@ -20,7 +20,8 @@ from cellmood.operators.rollups import entity_period_rollup
 from cellmood.plans.features.cell_rows import DATA_SPEED
 from cellmood.plans.features.snapshots import prepare_snapshots
 from cellmood.plans.inputs import read_numbers, typed_usage
-from cellmood.sources.tables import SNAPSHOTS, TRAIN_SURVEY, USAGE, read_table
+from cellmood.sources.storage import output_path, write_manifest, write_table
+from cellmood.sources.tables import RAW_TABLES, SNAPSHOTS, TRAIN_SURVEY, USAGE, RawTable, read_table
 
 TRIAL_ROWS = 1000
 
@@ -75,13 +76,23 @@ def subscriber_month_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def trial_run_first_rows(
-    spark: SparkSession, input_dir: str, n_rows: int | None = TRIAL_ROWS
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, n_rows: int = TRIAL_ROWS
 ) -> DataFrame:
-    """Try the survey, snapshot and usage joins on the first rows of each input, in key order."""
-    survey, snapshots, usage = (
-        limit_rows(read_table(spark, input_dir, table), table.row_key, n_rows)
-        for table in (TRAIN_SURVEY, SNAPSHOTS, USAGE)
-    )
+    """Try the survey, snapshot and usage joins on the first rows of each input, in key order.
+
+    With ``output_dir``, all seven tables are also stored as cut, to be the input of any other job.
+    """
+
+    def cut(table: RawTable) -> DataFrame:
+        return limit_rows(read_table(spark, input_dir, table), table.row_key, n_rows)
+
+    if output_dir:
+        folder = output_path(spark, output_dir, "trial_tables")
+        for table in RAW_TABLES:
+            write_table(cut(table), table.parquet_path(folder))
+        write_manifest(spark, folder, {"n_rows": n_rows})
+
+    survey, snapshots, usage = map(cut, (TRAIN_SURVEY, SNAPSHOTS, USAGE))
     dated = project(snapshots, [SUBSCRIBER], {MONTH: SNAPSHOTS.month})
     snapshot_months = entity_period_rollup(dated, _KEY, others=_SNAPSHOT_COUNT)
     usage_months = entity_period_rollup(typed_usage(usage, MONTH), _KEY, others=_USAGE_COUNTS)

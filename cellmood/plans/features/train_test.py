@@ -34,7 +34,7 @@ def useless_columns(snapshots: DataFrame) -> set[str]:
     gaps, in a split without any readable contact date.
     """
     measures = [name for name in SNAPSHOT_MEASURES if name not in CHARGES]
-    findings = check_variety(snapshots, [*measures, CONTACT_DAY], SPLIT).collect()
+    findings = check_variety(snapshots, [*measures, CONTACT_DAY], [SPLIT]).collect()
     constant = {row.column_name for row in findings if not row.kept} - {CONTACT_DAY}
     incomplete = {row.column_name for row in findings if row.has_null}
     return constant | set(statistic_names(constant)) | incomplete

@@ -69,6 +69,10 @@ class RawTable:
         """Expression: the month of a row's date; null if that is missing."""
         return self.date_format.read("month", self.date)
 
+    def parquet_path(self, folder: str) -> str:
+        """Where a folder keeps this table as Parquet."""
+        return child(folder, f"{self.name}.parquet")
+
 
 TRAIN_SURVEY = RawTable("subs_csi_train", (SUBSCRIBER,), "contact_date", DAY_MONTH, labels=(LABEL,))
 TEST_SURVEY = RawTable("subs_csi_test", (SUBSCRIBER,), "contact_date", DAY_MONTH)
@@ -102,7 +106,7 @@ def read_table(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
     Every job starts here, so this is also where a caller's own session gets the default settings.
     """
     apply_defaults(spark)
-    path = child(folder, f"{table.name}.parquet")
+    path = table.parquet_path(folder)
     if exists(spark, path):
         return spark.read.schema(table.schema).parquet(verbatim(path))
     return read_export(spark, folder, table)

@@ -1,11 +1,13 @@
-"""What the cleaning and scoring jobs leave in their output folder."""
+"""What the cleaning, trial and scoring jobs leave in their output folder."""
 
 from cellmood.operators.splits import separate_splits
 from cellmood.plans.cleaning.pruning import drop_constant_columns, drop_incomplete_columns
 from cellmood.plans.cleaning.transforms import apply_saved_cleaning, clean_as_saved
+from cellmood.plans.features.summaries import trial_run_first_rows
 from cellmood.plans.inputs import join_snapshots
 from cellmood.plans.modeling.scoring import write_subscriber_scores
-from cellmood.sources.tables import SNAPSHOTS, read_table
+from cellmood.sources.storage import MANIFEST, current_output
+from cellmood.sources.tables import RAW_TABLES, SNAPSHOTS, read_table
 from tests.tables import rows_in, stored_parts, stored_table
 
 
@@ -36,6 +38,13 @@ def test_a_saved_cleaning_treats_each_row_on_its_own(spark, odd_dir, tmp_path):
     assert rows_in(clean_as_saved(alone, str(tmp_path))) == rows_in(together) != []
 
 
+def test_a_trial_leaves_cut_tables_that_other_jobs_can_read(spark, odd_dir, tmp_path):
+    trial = trial_run_first_rows(spark, odd_dir, str(tmp_path), n_rows=10)
+    cuts = current_output(spark, str(tmp_path), "trial_tables", MANIFEST)
+    assert {read_table(spark, cuts, table).count() for table in RAW_TABLES} == {10}
+    assert rows_in(trial_run_first_rows(spark, cuts)) == rows_in(trial) != []
+
+
 def test_the_bare_score_column_lines_up_with_the_ids(spark, odd_dir, tmp_path):
     for _ in range(2):
         scores = write_subscriber_scores(spark, odd_dir, str(tmp_path))
