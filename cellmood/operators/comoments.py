@@ -53,12 +53,29 @@ def _of_columns(columns: np.ndarray) -> Moments:
         moments["n"][:, partners] = n
         moments["mean"][:, partners] = mean
         moments["squares"][:, partners] = np.square(centred).sum(**along_rows)
-        moments["products"][:, partners] = centred @ centred[partners].T
+        moments["products"][:, partners] = _products(values, has_value, centred, partners)
         moments["low"][:, partners] = np.fmin.reduce(values, initial=np.inf, **along_rows)
         moments["high"][:, partners] = np.fmax.reduce(values, initial=-np.inf, **along_rows)
     return moments
 
 
+def _products(
+    values: np.ndarray, has_value: np.ndarray, centred: np.ndarray, partners: list[int]
+) -> np.ndarray:
+    """Sum the products of every centred column with each partner, centred on the pair's rows.
+
+    Against a column with gaps a partner is centred anew: an outlier in one of the gaps may have
+    moved its overall mean so far that subtracting it would wipe out the other values' digits.
+    """
+    products = centred @ centred[partners].T
+    gappy = ~has_value.all(axis=1)
+    shared, deviations = has_value[gappy].astype(float), centred[gappy]
+    means = shared @ values[partners].T / np.maximum(shared.sum(axis=1, keepdims=True), 1)
+    for at, partner in enumerate(partners):
+        products[gappy, at] = np.vecdot(deviations, values[partner] - means[:, [at]])
+    return products
+
+
 def _merge(first: Moments, second: Moments) -> Moments:
     """The pairwise update of Chan, Golub and LeVeque (1979), which avoids cancellation."""
     n = first["n"] + second["n"]

@@ -17,8 +17,8 @@ EXPORT_SEPARATOR = ";"
 # A quote inside a value is doubled. Null is an empty field, and empty text is "".
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
-# How a stream follows a landing folder. Left to itself, Spark would skip a file that is a week
-# older than the newest one it has seen.
+# How a stream follows a landing folder: 64 GiB per batch at most, and files of any age. Left to
+# itself, Spark would skip a file that is a week older than the newest one it has seen.
 ARRIVAL_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 2**36, "maxFileAge": "36500d"}
 
 

@@ -83,7 +83,7 @@ def test_correlations_match_pandas_across_batches(spark, scores):
 
 
 def test_a_pair_is_checked_on_its_own_rows_alone(spark):
-    rows = [(1e15, None, 1.0), (0.1, 1.0, 0.3), (0.2, 2.0, 0.3), (0.3, 3.0, 0.3)]
+    rows = [(1e39, None, 1.0), (0.1, 1.0, 0.3), (0.2, 2.0, 0.3), (0.3, 3.0, 0.3)]
     frame = frame_of(spark, "a double, b double, c double", *rows).coalesce(1)
     ab, _, bc = rows_in(correlation_matrix(frame, frame.columns))
     assert (ab, bc) == (("a", "b", 3, pytest.approx(1)), ("b", "c", 3, None))
