@@ -24,6 +24,7 @@ from cellmood.sources.storage import checkpoint
 # upper bound is about 300 MB of binned rows in MLlib's cache.
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 250_000
+MIN_TASKS = 2
 
 
 @dataclass(frozen=True)
@@ -84,5 +85,5 @@ def settle(vectors: DataFrame, n_rows: int) -> DataFrame:
     """
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     busy = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    n_tasks = max(1, busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    n_tasks = max(MIN_TASKS, busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
     return checkpoint(vectors.repartition(n_tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY))
