@@ -129,31 +129,47 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_manifest(spark: SparkSession, folder: str, content: Any) -> None:
-    """Describe a folder in a small JSON file, which appears whole or not at all."""
-    file_system, location = _locate(spark, child(folder, MANIFEST))
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, which appears whole or not at all."""
+    file_system, location = _locate(spark, path)
     draft = location.suffix(".draft")
     stream = file_system.create(draft)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"Could not create {location}")
 
 
-def read_manifest(spark: SparkSession, folder: str) -> Any:
-    """Read what :func:`write_manifest` wrote."""
-    file_system, location = _locate(spark, child(folder, MANIFEST))
-    if not file_system.exists(location):
-        raise FileNotFoundError(f"{folder} is missing or was not written to the end")
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_manifest(spark: SparkSession, folder: str, content: Any) -> None:
+    """Describe a folder in a small JSON file, which marks it as finished."""
+    write_file(spark, child(folder, MANIFEST), json.dumps(content, indent=2).encode())
+
+
+def read_manifest(spark: SparkSession, folder: str) -> Any:
+    """Read what :func:`write_manifest` wrote."""
+    if not exists(spark, child(folder, MANIFEST)):
+        raise FileNotFoundError(f"{folder} is missing or was not written to the end")
+    return json.loads(read_file(spark, child(folder, MANIFEST)))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the file system that Spark takes it to be on."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
     entries = _matches(spark, folder, pattern)
     return entries[-1].getPath().toString() if entries else None
