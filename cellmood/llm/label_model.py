@@ -10,7 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ITERATIONS = 40
+_MAX_ITERATIONS = 300
+_TOLERANCE = 1e-5
 
 # What is believed of a voter before any data: how often it fires in either class, and how many
 # rows that belief is worth.
@@ -37,10 +38,12 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> "LabelModel":
         """Fit to distinct rows of votes, how often each occurs, and its class or else NaN."""
         belief = 1 - 0.3 ** votes.sum(axis=1)
-        for _ in range(_ITERATIONS):
-            belief = np.where(np.isnan(known), belief, known)
-            model = cls._most_likely(votes, counts * np.stack([1 - belief, belief]))
-            belief = model.posterior(votes)
+        for _ in range(_MAX_ITERATIONS):
+            classes = np.where(np.isnan(known), belief, known)
+            model = cls._most_likely(votes, counts * np.stack([1 - classes, classes]))
+            earlier, belief = belief, model.posterior(votes)
+            if np.abs(belief - earlier).max(initial=0) < _TOLERANCE:
+                break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:

@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 
 from cellmood.llm.batches import ship_library, text_slices
 from cellmood.llm.hashing import GOLDEN, HASH, HashIndex, mix, run_starts
-from cellmood.llm.words import NOT_PUNCTUATION, Words, blank_symbols
+from cellmood.llm.words import NOT_PUNCTUATION, Words, blank_symbols, hash_words
 
 # A stem is the first so many bytes of a word, which its inflections and compounds share.
 STEM_BYTES = (4, 5, 6, 7)
 
+# A term recurs in a text that has it so many times, and in this share of its words. That is rarely
+# chance, so it counts as the evidence of as many texts.
+RECURRING_WORDS = 3
+RECURRING_SHARE = 0.005
+
+# A term's hash, and whether it counts only in texts where it recurs.
+ENTRY = np.dtype([("term", HASH), ("recurring", bool)])
+
 
 @dataclass(frozen=True)
 class Terms:
@@ -41,23 +49,44 @@ class Terms:
             hashes.append(mix((heads[holders[-1]] << HASH(64 - 8 * n_bytes)) + GOLDEN))
         return np.concatenate(holders), np.concatenate(hashes)
 
-    def present(self, vocabulary: HashIndex) -> tuple[np.ndarray, np.ndarray]:
-        """Each distinct pair of a text and the position of one of its terms in a vocabulary."""
-        holders, hashes = self.occurrences
-        found, positions = vocabulary.join(hashes)
-        return np.divmod(np.unique(self.words.text_of[holders[found]] << 32 | positions), 1 << 32)
 
-    def listed(self, vocabulary: HashIndex) -> pa.ListArray:
-        """Per text, the positions in a vocabulary of the terms that it has."""
-        texts, positions = self.present(vocabulary)
-        offsets = np.searchsorted(texts, np.arange(len(self.texts) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, positions.astype(np.int32))
+class Vocabulary:
+    """An array of :data:`ENTRY`, to be looked for in texts."""
+
+    def __init__(self, entries: np.ndarray) -> None:
+        self._index, self._must_recur = HashIndex(entries["term"]), entries["recurring"]
+
+    def find(self, terms: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word with an entry's term, that entry's position, and whether it holds in the text."""
+        (holders, hashes), words = terms.occurrences, terms.words
+        found, entries = self._index.join(hashes)
+        texts = words.text_of[holders[found]]
+        _, pair_of, counts = np.unique(texts << 32 | entries, return_inverse=True, return_counts=True)
+        holds = ~self._must_recur[entries] | _recurs(counts[pair_of], words.counts[texts])
+        return holders[found], entries, holds
+
+    def present(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct pair of a text and the position of an entry that it has, in order."""
+        holders, entries, holds = self.find(terms)
+        pairs = terms.words.text_of[holders] << 32 | entries
+        return np.divmod(np.unique(pairs[holds]), 1 << 32)
+
+    def listed(self, terms: Terms) -> pa.ListArray:
+        """Per text, the positions of the entries that it has."""
+        texts, entries = self.present(terms)
+        offsets = np.searchsorted(texts, np.arange(len(terms.texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, entries.astype(np.int32))
+
+
+def word_entries(words: Iterable[str]) -> np.ndarray:
+    """The entries that stand for any occurrence of some words."""
+    return np.array([(term, False) for term in hash_words(map(str.lower, words))], ENTRY)
 
 
 def telling_terms(
-    examples: DataFrame, max_terms: int, min_precision: float = 0.5, min_evidence: float = 6.0
+    examples: DataFrame, max_terms: int, min_precision: float = 0.5, min_evidence: float = 8.0
 ) -> np.ndarray:
-    """The terms that best tell a high ``target``, from 0 to 1, in rows that also have ``text``.
+    """The entries that best tell a high ``target``, from 0 to 1, in rows that also have ``text``.
 
     A term's precision is the mean target of the texts that have it. Its evidence is the log
     likelihood ratio of that mean against the mean of all texts. The strongest come first.
@@ -65,18 +94,22 @@ def telling_terms(
     ship_library(examples.sparkSession)
     base_rate = examples.agg(F.avg("target")).first()[0]
     if base_rate is None or not 0 < base_rate < 1:
-        return np.zeros(0, HASH)
+        return np.zeros(0, ENTRY)
     tallies = examples.select(F.col("target").cast("double"), "text").mapInArrow(
-        _tally, "term long, n_texts long, positive double"
+        _tally, "term long, recurring boolean, n_texts long, positive double"
     )
-    totals = tallies.groupBy("term").agg(
+    totals = tallies.groupBy("term", "recurring").agg(
         F.sum("n_texts").alias("n"), F.expr("round(sum(positive) / sum(n_texts), 9) AS p")
     )
     halves = (f"p * ln(p / {base_rate}D)", f"(1 - p) * ln((1 - p) / {1 - base_rate}D)")
     evidence = F.expr(f"round(n * ({halves[0]} + coalesce({halves[1]}, 0)), 6)")
     telling = totals.where((F.col("p") >= max(min_precision, base_rate)) & (evidence >= min_evidence))
-    strongest = telling.orderBy(evidence.desc(), "term").limit(max_terms)
-    return np.array([row.term for row in strongest.collect()], np.int64).view(HASH)
+    strongest = telling.orderBy(evidence.desc(), "term", "recurring").limit(max_terms)
+    return np.array([(row.term % 2**64, row.recurring) for row in strongest.collect()], ENTRY)
+
+
+def _recurs(n_occurrences: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return n_occurrences >= np.maximum(RECURRING_WORDS, RECURRING_SHARE * n_words)
 
 
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,13 +117,24 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms(texts)
         holders, hashes = terms.occurrences
         owners = terms.words.text_of[holders]
-        _, distinct = np.unique(hashes + mix(owners.astype(HASH)), return_index=True)
-        order = distinct[np.argsort(hashes[distinct])]
-        starts = run_starts(hashes[order])
-        yield pa.record_batch(
-            {
-                "term": hashes[order[starts]].view(np.int64),
-                "n_texts": np.diff(starts, append=len(order)),
-                "positive": np.add.reduceat(rows["target"].to_numpy()[owners[order]], starts),
-            }
-        )
+        pairs = hashes + mix(owners.astype(HASH))
+        order = np.argsort(pairs)
+        starts = run_starts(pairs[order])
+        hashes, owners = hashes[order[starts]], owners[order[starts]]
+        recurs = _recurs(np.diff(starts, append=len(order)), terms.words.counts[owners])
+        targets = rows["target"].to_numpy()[owners]
+        yield _sums_by_term(hashes, targets, recurring=False)
+        yield _sums_by_term(hashes[recurs], targets[recurs], recurring=True)
+
+
+def _sums_by_term(hashes: np.ndarray, targets: np.ndarray, recurring: bool) -> pa.RecordBatch:
+    order, weight = np.argsort(hashes), RECURRING_WORDS if recurring else 1
+    starts = run_starts(hashes[order])
+    return pa.record_batch(
+        {
+            "term": hashes[order[starts]].view(np.int64),
+            "recurring": np.full(len(starts), recurring),
+            "n_texts": weight * np.diff(starts, append=len(order)),
+            "positive": weight * np.add.reduceat(targets[order], starts),
+        }
+    )

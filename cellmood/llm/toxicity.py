@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from cellmood.llm.batches import Columns, map_texts
 from cellmood.llm.corpus import sample_texts
-from cellmood.llm.hashing import HashIndex
 from cellmood.llm.label_model import LabelModel
 from cellmood.llm.optimizer import Adam
 from cellmood.llm.sketches import shingle_sets
-from cellmood.llm.terms import Terms, telling_terms
+from cellmood.llm.terms import Terms, Vocabulary, telling_terms
 from cellmood.llm.voters import Voters, cover_positives
 from cellmood.sources.storage import materialize
 
+# Against the labelled rows with the same votes, the label model counts as so many rows.
+_MODEL_WORTH_ROWS = 5
+
 
 @dataclass(frozen=True)
 class Training:
@@ -52,14 +54,14 @@ class ToxicityModel:
 
     voters: Voters
     label_model: LabelModel
-    vocabulary: HashIndex
+    vocabulary: Vocabulary
     term_weights: np.ndarray
     summary_weights: np.ndarray
 
     def score(self, texts: pa.StringArray) -> Columns:
         """The probability that each text is toxic."""
         terms = Terms(texts)
-        rows, positions = terms.present(self.vocabulary)
+        rows, positions = self.vocabulary.present(terms)
         margins = _summarize(self.voters, terms) @ self.summary_weights
         margins += np.bincount(rows, self.term_weights[positions], len(texts))
         return {"score": np.where(terms.words.counts > 0, _logistic(margins), 0.0)}
@@ -92,13 +94,11 @@ def fit_toxicity(
     votes = (codes[:, None] >> np.arange(len(voters.names)) & 1).astype(bool)
     label_model = LabelModel.fit(votes, counts, targets)
 
-    _, distinct = np.unique(codes, return_index=True)
-    posteriors = pa.table({"ballot": codes, "posterior": label_model.posterior(votes)})
-    weak = ballots.join(
-        F.broadcast(docs.sparkSession.createDataFrame(posteriors.take(distinct))), "ballot"
-    ).selectExpr("doc_id", "coalesce(target, posterior) AS target")
+    posteriors = _corrected(codes, counts, targets, label_model.posterior(votes))
+    weak = ballots.join(F.broadcast(docs.sparkSession.createDataFrame(posteriors)), "ballot")
+    weak = weak.selectExpr("doc_id", "coalesce(target, posterior) AS target")
     examples = _examples(docs, weak, training.max_training_rows, training.seed)
-    vocabulary = HashIndex(telling_terms(examples, training.max_terms))
+    vocabulary = Vocabulary(telling_terms(examples, training.max_terms))
     features = _features(examples, voters, vocabulary)
     return ToxicityModel(voters, label_model, vocabulary, *_fit_weights(features, voters, training))
 
@@ -117,12 +117,22 @@ def score_toxicity(
 def _mine_lexicons(docs: DataFrame, known: DataFrame, training: Training) -> list[np.ndarray]:
     examples = _examples(docs, known, training.max_labelled_rows, training.seed)
     candidates = telling_terms(examples, training.max_terms)
-    features = _features(examples, Voters(), HashIndex(candidates))
+    features = _features(examples, Voters(), Vocabulary(candidates))
     is_toxic = features["target"].to_numpy() == 1
     covers = cover_positives(*_incidence(features), is_toxic, training.n_mined_lexicons)
     return [candidates[cover] for cover in covers]
 
 
+def _corrected(
+    codes: np.ndarray, counts: np.ndarray, targets: np.ndarray, posteriors: np.ndarray
+) -> pa.Table:
+    """Each distinct ``ballot`` with its ``posterior``, drawn towards the labels of its own rows."""
+    ballots, firsts, ballot_of = np.unique(codes, return_index=True, return_inverse=True)
+    n_toxic, n_known = (np.bincount(ballot_of, counts * (targets >= low)) for low in (1, 0))
+    belief = (n_toxic + _MODEL_WORTH_ROWS * posteriors[firsts]) / (n_known + _MODEL_WORTH_ROWS)
+    return pa.table({"ballot": ballots, "posterior": belief})
+
+
 def _examples(docs: DataFrame, targets: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """A stored sample of ``doc_id``, ``target`` and ``text``, thinned of near copies.
 
@@ -146,18 +156,19 @@ def _vote(voters: Voters, texts: pa.StringArray) -> Columns:
 
 
 def _summarize(voters: Voters, terms: Terms) -> np.ndarray:
-    """Per text: a constant, its length, and the number and density of each voter's hits."""
-    hits, n_words = voters.hits(terms), np.maximum(terms.words.counts, 1)[:, None]
-    density = np.log1p(100 * hits / n_words)
-    return np.hstack([np.ones_like(n_words), np.log(n_words / 100), np.log1p(hits), density])
+    """Per text: a constant, its shortness, and each voter's vote, hits and density of hits."""
+    hits, n_words = voters.hits(terms), np.maximum(terms.words.counts, 1)
+    votes, density = voters.votes(hits, n_words), np.log1p(100 * hits / n_words[:, None])
+    general = np.ones(len(hits)), np.log(100 / n_words)
+    return np.column_stack([*general, votes, np.log1p(hits), density])
 
 
-def _features(examples: DataFrame, voters: Voters, vocabulary: HashIndex) -> pa.Table:
+def _features(examples: DataFrame, voters: Voters, vocabulary: Vocabulary) -> pa.Table:
     """Collect the ``target``, ``terms`` and ``summary`` of a bounded sample, in a fixed order."""
 
     def describe(texts: pa.StringArray) -> Columns:
         terms = Terms(texts)
-        return {"terms": terms.listed(vocabulary), "summary": list(_summarize(voters, terms))}
+        return {"terms": vocabulary.listed(terms), "summary": list(_summarize(voters, terms))}
 
     schema = "terms array<int>, summary array<double>"
     return map_texts(examples, describe, schema, ["doc_id", "target"]).toArrow().sort_by("doc_id")
@@ -171,9 +182,9 @@ def _incidence(features: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _fit_weights(
     features: pa.Table, voters: Voters, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Minimize the penalized cross-entropy. Every term and hit may only raise a score."""
+    """Minimize the penalized cross-entropy. Terms and hits may only raise a score, length only lower it."""
     targets, (rows, terms) = features["target"].to_numpy(), _incidence(features)
-    width = 2 + 2 * len(voters.names)
+    width = 2 + 3 * len(voters.names)
     summaries = features["summary"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     weights = {"terms": np.zeros(training.max_terms), "summary": np.zeros(width)}
     weights["summary"][0] = np.log((targets.sum() + 0.1) / (len(targets) - targets.sum() + 1))
@@ -187,7 +198,7 @@ def _fit_weights(
         gradients["terms"] += np.bincount(terms, errors[rows], training.max_terms)
         gradients["terms"] += training.l1_penalty
         optimizer.step(gradients)
-        for bounded in (weights["terms"], weights["summary"][2:]):
+        for bounded in (weights["terms"], weights["summary"][1:]):
             np.maximum(bounded, 0, out=bounded)
     return weights["terms"], weights["summary"]
 

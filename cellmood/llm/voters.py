@@ -6,9 +6,7 @@ from types import MappingProxyType
 import numpy as np
 import pyarrow.compute as pc
 
-from cellmood.llm.hashing import HashIndex
-from cellmood.llm.terms import Terms
-from cellmood.llm.words import hash_words
+from cellmood.llm.terms import Terms, Vocabulary, word_entries
 
 # Common English terms of abuse, by theme.
 LEXICONS = MappingProxyType(
@@ -33,7 +31,7 @@ PATTERNS = MappingProxyType(
 
 # Abuse is sustained if at least so many words, and this share of all, are on some list.
 _SUSTAINED_WORDS = 2
-_SUSTAINED_SHARE = 0.004
+_SUSTAINED_SHARE = 0.01
 
 
 class Voters:
@@ -42,18 +40,17 @@ class Voters:
     def __init__(
         self, mined: Sequence[np.ndarray] = (), lexicons: Mapping[str, str] = LEXICONS
     ) -> None:
-        lists = [hash_words(words.lower().split()) for words in lexicons.values()] + list(mined)
+        lists = [word_entries(words.split()) for words in lexicons.values()] + list(mined)
         self._n_lists = len(lists)
-        self._index = HashIndex(np.concatenate([hash_words([]), *lists]))
+        self._vocabulary = Vocabulary(np.concatenate([word_entries([]), *lists]))
         self._list_of = np.repeat(np.arange(len(lists)), [len(terms) for terms in lists])
         mined_names = (f"mined_{number}" for number in range(1, len(mined) + 1))
         self.names = (*lexicons, *mined_names, "sustained", *PATTERNS)
 
     def hits(self, terms: Terms) -> np.ndarray:
         """Per text: its words on each list, its words on any list, and 1 for each pattern found."""
-        holders, hashes = terms.occurrences
-        found, entries = self._index.join(hashes)
-        listed, lists = holders[found], self._list_of[entries]
+        listed, entries, holds = self._vocabulary.find(terms)
+        lists = np.where(holds, self._list_of[entries], -1)
         groups = [*(listed[lists == number] for number in range(self._n_lists)), listed]
         counts = [terms.words.total(terms.words.text_of[np.unique(group)]) for group in groups]
         matches = [pc.match_substring_regex(terms.texts, pattern) for pattern in PATTERNS.values()]
