@@ -6,6 +6,7 @@ what was equal stays equal, and what differed still differs.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +27,9 @@ from cellmood.sources.storage import materialize
 # The index of a block takes about fifteen times the bytes of its items.
 BLOCK_BYTES = 8 << 20
 
-_LEAK = "struct<contaminated: boolean, coverage: double, n_same: long, slot_consistency: double, {}>"
+_LEAK_TYPE = """struct<
+    contaminated: boolean, coverage: double, n_same: long, slot_consistency: double,
+    n_changed: long, negated_item_id: long>"""
 
 
 @dataclass(frozen=True)
@@ -35,8 +38,8 @@ class Criteria:
 
     Tokens match inside a shared window of ``window`` tokens, at least ``min_literals`` of them
     words. A shorter item is one window. A document is contaminated if it has ``min_quoted`` of an
-    item's tokens unchanged, or if it covers ``min_coverage`` of the item and fills the slots there
-    with ``min_consistency``.
+    item's tokens in a row unchanged, or if it covers ``min_coverage`` of the item and fills the
+    slots there with ``min_consistency``.
     """
 
     window: int = 8
@@ -85,9 +88,8 @@ def find_contamination(
         "n_changed": "coalesce(leak.n_changed, 0)",
         "slot_consistency": "leak.slot_consistency",
     }
-    leak_type = _LEAK.format("n_changed: long, negated_item_id: long")
     kept = F.struct(*(quote(name) for name in keep if name not in results)).alias("kept")
-    rows = docs.select(kept, "text", F.lit(None).cast(leak_type).alias("leak"))
+    rows = docs.select(kept, "text", F.lit(None).cast(_LEAK_TYPE).alias("leak"))
 
     ship_library(docs.sparkSession)
     blocks = _blocks(benchmark, block_bytes)
@@ -98,7 +100,7 @@ def find_contamination(
         indexes = [ItemIndex(tokens, items["item_id"].to_pylist(), criteria) for tokens in readings]
         search = partial(_strongest_leaks, docs.sparkSession.sparkContext.broadcast(indexes))
         carried = ["kept", "leak"] if is_last else ["kept", "leak", "text"]
-        rows = map_texts(rows, search, f"found {leak_type}", carried)
+        rows = map_texts(rows, search, f"found {_LEAK_TYPE}", carried)
         rows = rows.withColumn("leak", F.greatest("leak", "found"))
         rows = rows if is_last else materialize(rows)
     return rows.selectExpr("kept.*", *(f"{value} AS {name}" for name, value in results.items()))
@@ -151,21 +153,28 @@ class ItemIndex:
         n_changed = len(ours) - n_same
         coverage = len(ours) / int(self._items.bounds[item + 1] - self._items.bounds[item])
         wanted = self._criteria
-        is_quoted = n_changed == 0 and n_same >= wanted.min_quoted
+        is_quoted = _longest_run(ours[original == filled]) >= wanted.min_quoted
         is_refilled = coverage >= wanted.min_coverage and consistency >= wanted.min_consistency
         return Leak(
             is_quoted or is_refilled, coverage, n_same, consistency, n_changed, ~self._item_ids[item]
         )
 
 
+def _longest_run(places: np.ndarray) -> int:
+    """The length of the longest run of consecutive numbers among ascending ones."""
+    starts = run_starts(places - np.arange(len(places)))
+    return int(np.diff(starts, append=len(places)).max(initial=0))
+
+
 def _slot_consistency(original: list[int], filled: list[int]) -> float:
-    """The share of slots whose value pairs with just one value on the other side; 1 without any."""
-    forward, backward = {}, {}
-    for old, new in zip(original, filled):
-        forward.setdefault(old, set()).add(new)
-        backward.setdefault(new, set()).add(old)
-    agreeing = [len(forward[old]) == len(backward[new]) == 1 for old, new in zip(original, filled)]
-    return sum(agreeing) / len(agreeing) if agreeing else 1.0
+    """The share of slots that follow one renaming of values, the commonest first; 1 without any."""
+    renamed, taken, n_following = set(), set(), 0
+    for (old, new), n_slots in Counter(zip(original, filled)).most_common():
+        if old not in renamed and new not in taken:
+            renamed.add(old)
+            taken.add(new)
+            n_following += n_slots
+    return n_following / len(original) if original else 1.0
 
 
 def _strongest_leaks(indexes: Broadcast, texts: pa.StringArray) -> Columns:

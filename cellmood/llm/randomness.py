@@ -43,9 +43,9 @@ ENCODINGS = (
 NOT_ENCODED = "^([0-9+/_-]+|[a-z+/_-]+|[A-Z+/_-]+)$"
 
 # The model of an ordinary identifier. Two of its characters are equal as often as two letters of
-# prose, or twice as often as two uniform draws if that is more. It changes between digits,
-# capitals and small letters half as often as uniform draws do.
-PROSE_COINCIDENCE = 0.066
+# prose (0.066) of which one in five is a capital, or twice as often as two uniform draws if that is
+# more. It changes between digits, capitals and small letters half as often as uniform draws do.
+ORDINARY_COINCIDENCE = 0.045
 ORDINARY_EXCESS = 2.0
 
 _RUN = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
@@ -101,7 +101,7 @@ def battery(token: str) -> str:
     product = " * ".join([upper_tail(chi_z), *two_sided])
 
     # Square roots steady the variance of the counts of equal pairs and of changes.
-    coincidence = f"greatest({literal(PROSE_COINCIDENCE)}, {literal(ORDINARY_EXCESS)} / k)"
+    coincidence = f"greatest({literal(ORDINARY_COINCIDENCE)}, {literal(ORDINARY_EXCESS)} / k)"
     fewer_pairs = f"2 * (sqrt({coincidence} * n * (n - 1) / 2) - sqrt((squares - n) / 2))"
     usual_changes = f"(n - 1) * code.change / {literal(ORDINARY_EXCESS)}"
     more_changes = f"2 * (sqrt(runs - 1) - sqrt({usual_changes}))"
