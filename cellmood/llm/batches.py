@@ -1,6 +1,7 @@
 """Running numpy kernels over texts, in slices of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -25,6 +26,7 @@ Kernel = Callable[[pa.StringArray], Columns]
 SLICE_BYTES = 1 << 20
 
 _ARCHIVE = "cellmood-library.zip"
+_SHIPPING = threading.Lock()
 
 
 def map_texts(
@@ -76,19 +78,18 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
 
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that they need not have it installed."""
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    package = Path(cellmood.__file__).parent
-    if not package.is_dir():
-        return  # It was imported from an archive, which spark-submit has already distributed.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = child(new_folder(spark, "library"), _ARCHIVE)
-    write_file(spark, path, content.getvalue())
-    context.addPyFile(path)
+    context, package = spark.sparkContext, Path(cellmood.__file__).parent
+    with _SHIPPING:
+        # A package that is no folder was imported from an archive, which spark-submit distributes.
+        if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in sorted(package.rglob("*.py")):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = child(new_folder(spark, "library"), _ARCHIVE)
+        write_file(spark, path, content.getvalue())
+        context.addPyFile(path)
 
 
 def _as_array(values: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:

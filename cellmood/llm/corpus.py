@@ -16,18 +16,16 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def sample_texts(docs: DataFrame, rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """Draw at most ``max_rows`` of ``rows`` by a hash of ``doc_id``, and add each one's ``text``.
 
-    Only ids are ranked, and only the drawn ones are broadcast, so no text is shuffled. Of rows
-    that share an id, the greatest is taken. An id that ``docs`` repeats is never drawn, which
-    keeps the bound whatever the input.
+    Only the ids whose hash is low enough to stand a chance are ranked, and only the drawn ones are
+    broadcast, so no text is shuffled. Of rows that share an id, the greatest is taken. An id that
+    ``docs`` repeats is never drawn, which keeps the bound whatever the input.
     """
+    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit(seed)), F.lit(2**53)) / 2**53
+    has_chance = draw < (2 * max_rows + 100) / max(rows.count(), 1)
     others = [name for name in rows.columns if name != "doc_id"]
-    single = docs.groupBy("doc_id").count().where("count = 1").select("doc_id")
-    unique = rows.groupBy("doc_id").agg(F.max(F.struct("doc_id", *others)).alias("row"))
-    drawn = (
-        unique.join(single, "doc_id")
-        .select("row.*")
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-        .limit(max_rows)
-    )
+    greatest = F.max(F.struct("doc_id", *others)).alias("row")
+    unique = rows.where(has_chance).groupBy("doc_id").agg(greatest)
+    single = docs.where(has_chance).groupBy("doc_id").count().where("count = 1")
+    drawn = unique.join(single, "doc_id").select("row.*").orderBy(draw, "doc_id").limit(max_rows)
     texts = docs.select("doc_id", F.col("text").cast("string"))
     return texts.join(F.broadcast(drawn), "doc_id").select("doc_id", *others, "text")
