@@ -3,72 +3,123 @@
 Adaptive execution cannot split a skewed partition on the right of a left join, beside an
 aggregated input, or where the next step reuses the join's partitioning. So these joins find the
 hot keys and salt them: one side's rows of such a key are spread over many salts, and the other
-side's rows of that key are repeated for each salt. Nothing is ever broadcast by hint.
+side's rows of that key are repeated for each salt. Only a side of checked size is broadcast.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from cellmood.operators.frames import project, union_all
-from cellmood.operators.skew import hot_key_condition, shuffle_partitions
+from cellmood.functions.expressions import quote
+from cellmood.operators.frames import aggregate, project, union_all, with_columns
+from cellmood.operators.skew import HotKeys, has_null, shuffle_partitions
 
 # Where a key may be hot on both sides, each side is repeated at most this many times.
 MAX_SALTS_PER_SIDE = 32
 
+# A broadcast join may multiply a row by this much before it is worth a shuffle to spread the rows.
+MAX_FAN_OUT = 64
+
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Inner- or left-join facts to a lookup that has few rows per key.
 
     A lookup under Spark's broadcast threshold needs no shuffle, and so no search for hot keys.
+    ``hot`` may give those of the table that the facts come from, to save computing them twice.
     """
     _check_join_type(how)
     if _is_broadcastable(lookup):
         return facts.join(lookup, list(keys), how)
-    facts, lookup, salts = _salt(facts, lookup, keys, shuffle_partitions(facts), "_salt")
-    return facts.join(lookup, [*keys, *salts], how).drop(*salts)
+    n_salts = (hot or HotKeys(facts, keys)).n_salts(keys)
+    if n_salts is None and how == "inner":
+        return facts.join(lookup, list(keys))
+    if n_salts is None and len(keys) > 1 and isinstance(facts.schema[keys[-1]].dataType, NumericType):
+        return _left_join_scattering_nulls(facts, lookup, keys)
+    facts, lookup = _salt(facts, lookup, keys, n_salts or "1", "_salt")
+    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_one_to_many(
-    parents: DataFrame, children: DataFrame, keys: Sequence[str], how: str = "left"
+    parents: DataFrame,
+    children: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Inner- or left-join parents, few per key, to any number of children."""
+    """Inner- or left-join parents, few per key, to any number of children, in two passes at most.
+
+    ``hot`` may give the children's hot keys.
+    """
     _check_join_type(how)
-    joined = join_lookup(children, parents, keys)
-    if how == "left":
+    columns = [*parents.columns, *(name for name in children.columns if name not in keys)]
+    if how == "inner":
+        return project(join_lookup(children, parents, keys, hot=hot), columns)
+    if _is_broadcastable(parents):
         childless = parents.join(project(children, keys).distinct(), list(keys), "left_anti")
-        joined = union_all([joined, childless])
-    return project(joined, [*parents.columns, *(n for n in children.columns if n not in keys)])
+        return project(union_all([children.join(parents, list(keys)), childless]), columns)
+    n_salts = (hot or HotKeys(children, keys)).n_salts(keys)
+    if n_salts is None:
+        return project(parents.join(children, list(keys), "left"), columns)
+    marked = with_columns(children, {"_is_child": "true"})
+    marked, parents = _salt(marked, parents, keys, n_salts, "_salt")
+    # A hot key has children, so a copy of its parent that meets none is surplus.
+    joined = parents.join(marked, [*keys, "_salt"], "left")
+    return project(joined.where(f"_is_child OR {n_salts} = 1"), columns)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join two frames, either or both of which may have hot keys."""
-    if _is_broadcastable(left) or _is_broadcastable(right):
-        return left.join(right, list(keys))
-    n_salts = min(shuffle_partitions(left), MAX_SALTS_PER_SIDE)
-    left, right, left_salts = _salt(left, right, keys, n_salts, "_left_salt")
-    right, left, right_salts = _salt(right, left, keys, n_salts, "_right_salt")
-    salts = [*left_salts, *right_salts]
-    return left.join(right, [*keys, *salts]).drop(*salts)
+    columns = list(dict.fromkeys([*keys, *left.columns, *right.columns]))
+    for small, streamed in ((left, right), (right, left)):
+        if _is_broadcastable(small):
+            if not aggregate(small, keys, {"_n": "count(1)"}).where(f"_n > {MAX_FAN_OUT}").isEmpty():
+                streamed = streamed.repartition(shuffle_partitions(streamed))
+            return project(streamed.join(F.broadcast(small), list(keys)), columns)
+    of_left, of_right = (
+        f"least({HotKeys(side, keys).n_salts(keys) or 1}, {MAX_SALTS_PER_SIDE})"
+        for side in (left, right)
+    )
+    left, right = _salt(left, right, keys, of_left, "_left_salt")
+    right, left = _salt(right, left, keys, of_right, "_right_salt")
+    return project(left.join(right, [*keys, "_left_salt", "_right_salt"]), columns)
+
+
+def _left_join_scattering_nulls(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread the rows with a null key without a salt, so that the lookup keeps its partitioning.
+
+    Such a row matches nothing as long as its first key is null, whatever its last key holds.
+    """
+    first, last = keys[0], keys[-1]
+    scattered = {
+        "_first": quote(first),
+        "_last": quote(last),
+        first: f"if({has_null(keys)}, NULL, {quote(first)})",
+        last: f"if({has_null(keys)}, spark_partition_id(), {quote(last)})",
+    }
+    joined = with_columns(facts, scattered).join(lookup, list(keys), "left")
+    return with_columns(joined, {first: "_first", last: "_last"}).drop("_first", "_last")
 
 
 def _salt(
-    spread: DataFrame, repeated: DataFrame, keys: Sequence[str], n_salts: int, name: str
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Add a salt column to both sides if ``spread`` has hot keys; also list what was added.
+    spread: DataFrame, repeated: DataFrame, keys: Sequence[str], n_salts: str, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a salt column to both sides. Rows with a null key match nothing, so any salt suits them.
 
     A row's salt is its partition's number. Unlike a hash, that separates identical rows, and unlike
     a random draw, it is the same when a task is retried.
     """
-    is_hot = hot_key_condition(spread, keys)
-    if is_hot is None:
-        return spread, repeated, []
+    salt = f"spark_partition_id() % if({has_null(keys)}, {2**31 - 1}, {n_salts})"
     return (
-        spread.selectExpr("*", f"if({is_hot}, spark_partition_id() % {n_salts}, 0) AS {name}"),
-        repeated.selectExpr("*", f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS {name}"),
-        [name],
+        spread.selectExpr("*", f"{salt} AS {name}"),
+        repeated.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {name}"),
     )
 
 

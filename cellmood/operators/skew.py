@@ -1,18 +1,22 @@
 """Finding the keys that hold too many rows for one task."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from cellmood.functions.expressions import constant_at, literal, quote
 from cellmood.operators.frames import BRANCH, aggregate, project, stack_columns, with_branch
 
-# A key is hot if it alone would fill two shuffle partitions, within these bounds on its share.
-MIN_HOT_SHARE = 0.001
+# A key is hot if it alone would fill two shuffle partitions, or has this share of the rows.
 MAX_HOT_SHARE = 0.02
 MIN_HOT_ROWS = 1_000
 
+# The largest sketch that Spark offers resolves this share, which suits 80,000 partitions.
+_FINEST_SHARE = 2.5e-5
+
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """Estimate which values of some integer columns lie in at least ``min_share`` of the rows.
@@ -54,16 +58,57 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_condition(frame: DataFrame, keys: Sequence[str]) -> str | None:
-    """A condition that holds on the rows of the frame's hot keys; None if it has none.
+class HotKeys:
+    """A frame's hot keys, for one or more sets of key columns. A key with a null is never hot.
 
-    It lists hashes of the keys, about ``1 / MIN_HOT_SHARE`` at most. Callers only use it to choose
-    between two exact plans, so an error in the estimate cannot change a result.
+    One pass finds them for all sets, when they are first asked for. They are listed by hash, and
+    number at most 50 or half the shuffle partitions. Callers only use them to choose between exact
+    plans, so an error in the estimate cannot change a result.
     """
-    share = min(max(2 / shuffle_partitions(frame), MIN_HOT_SHARE), MAX_HOT_SHARE)
-    types = dict(frame.dtypes)
-    typed_keys = ", ".join(f"try_cast({quote(key)} AS {types[key]})" for key in keys)
-    key_hash = f"xxhash64({typed_keys})"
-    frequent = frequent_values(project(frame, (), {"key": key_hash}), ["key"], share)
-    hot = [row.key_value for row in frequent.collect() if row.approx_rows >= MIN_HOT_ROWS]
-    return f"({key_hash} IN ({', '.join(map(literal, sorted(hot)))}))" if hot else None
+
+    def __init__(self, frame: DataFrame, *key_sets: Sequence[str]) -> None:
+        self._frame = frame
+        types = dict(frame.dtypes)
+        self._hashes = {}
+        for keys in key_sets:
+            typed = ", ".join(f"try_cast({quote(key)} AS {types[key]})" for key in keys)
+            self._hashes[tuple(keys)] = f"if({has_null(keys)}, NULL, xxhash64({typed}))"
+
+    def n_salts(self, keys: Sequence[str]) -> str | None:
+        """Expression: over how many tasks to spread a row's key; None if no key needs several."""
+        tiers = self._tiers[tuple(keys)]
+        cases = (
+            f"WHEN {self._hashes[tuple(keys)]} IN ({', '.join(map(literal, hashes))}) THEN {n}"
+            for n, hashes in tiers.items()
+        )
+        return f"CASE {' '.join(cases)} ELSE 1 END" if tiers else None
+
+    @cached_property
+    def _tiers(self) -> dict[tuple[str, ...], dict[int, list[int]]]:
+        """Per set, the hashes by number of salts: a power of 4, at least 4 per partition filled."""
+        n_partitions = shuffle_partitions(self._frame)
+        key_sets = {f"key_{number}": keys for number, keys in enumerate(self._hashes)}
+        hashed = project(self._frame, (), {name: self._hashes[k] for name, k in key_sets.items()})
+        frequent = frequent_values(hashed, list(key_sets), hot_share(n_partitions))
+        tiers = {keys: defaultdict(list) for keys in self._hashes}
+        for name, key_hash, n_values, n_rows in sorted(frequent.collect()):
+            if n_rows >= MIN_HOT_ROWS:
+                power = max(math.ceil(math.log(4 * n_partitions * n_rows / n_values, 4)), 1)
+                tiers[key_sets[name]][4**power].append(key_hash)
+        return tiers
+
+
+def hot_share(n_partitions: int) -> float:
+    """From which share of the rows a key is hot."""
+    return min(max(2 / n_partitions, _FINEST_SHARE), MAX_HOT_SHARE)
+
+
+def hot_key_condition(frame: DataFrame, keys: Sequence[str]) -> str | None:
+    """A condition that holds on the rows of the frame's hot keys; None if it has none."""
+    n_salts = HotKeys(frame, keys).n_salts(keys)
+    return n_salts and f"({n_salts} > 1)"
+
+
+def has_null(keys: Sequence[str]) -> str:
+    """Expression: whether any of the key columns is null."""
+    return f"({' OR '.join(f'{quote(key)} IS NULL' for key in keys)})"

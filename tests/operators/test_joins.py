@@ -1,7 +1,9 @@
+from collections import Counter
+
 import pytest
 
 from cellmood.operators.joins import join_lookup, join_many_to_many, join_one_to_many
-from cellmood.operators.skew import frequent_values, hot_key_condition
+from cellmood.operators.skew import HotKeys, frequent_values, hot_key_condition
 from tests.tables import frame_of, rows_in
 
 N_FACTS = 30_000
@@ -56,6 +58,35 @@ def test_a_key_that_is_hot_on_both_sides_is_spread(spark, as_on_a_cluster):
     assert largest_task(joined) < 1500**2 / 4
 
 
+def test_a_large_fan_out_is_spread_even_from_a_broadcast(spark):
+    copies = spark.range(0, 1_000, 1, 1).selectExpr("id DIV 1000 AS key")
+    joined = join_many_to_many(copies, copies.withColumn("other", copies.key), ["key"])
+    assert joined.count() == 1_000**2
+    assert largest_task(joined) < 1_000**2 / 6
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("keys", [["key"], ["key", "month"], ["month", "key"]])
+def test_null_keys_meet_in_no_one_task_however_few_they_are(spark, lookup, keys):
+    facts = spark.range(0, N_FACTS, 1, 8).selectExpr("nullif(id % 100, 0) AS key", "5 AS month")
+    lookup = lookup.selectExpr("*", "5 AS month").select(*keys, "looked_up")
+    joined = join_lookup(facts, lookup, keys, "left")
+    assert rows_in(joined) == rows_in(facts.join(lookup, keys, "left"))
+    placed = joined.selectExpr("key", "spark_partition_id()").collect()
+    tasks = Counter(task for key, task in placed if key is None)
+    assert sum(tasks.values()) == N_FACTS / 100
+    assert max(tasks.values()) < N_FACTS / 200
+
+
+def test_with_many_partitions_a_tiny_share_is_hot_and_gets_few_salts(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", "8000")
+    own.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "8")
+    rows = own.range(0, 3_000_000, 1, 4).selectExpr("if(id % 2500 = 0, -1, id % 9973) AS key")
+    n_salts = HotKeys(rows, ["key"]).n_salts(["key"])
+    assert rows_in(frame_of(own, "key long", -1, 5).selectExpr("key", n_salts)) == [(-1, 16), (5, 1)]
+
+
 def test_null_keys_never_match(spark):
     parents = frame_of(spark, "key int, a int", (None, 1))
     children = frame_of(spark, "key int, b int", (None, 2))
