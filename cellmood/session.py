@@ -1,6 +1,7 @@
-"""Spark settings for these jobs. No result depends on them."""
+"""Spark settings for these jobs. No result depends on them, and no job changes a session's."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,8 +39,20 @@ def build_session(
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set those of :data:`DEFAULTS` that the session leaves unset."""
-    for key, value in DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def apply_defaults(spark: SparkSession) -> list[str]:
+    """Set those of :data:`DEFAULTS` that the session leaves unset, and name them."""
+    unset = [key for key in DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, DEFAULTS[key])
+    return unset
+
+
+@contextmanager
+def with_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults for a while. A stream keeps the settings under which it was started."""
+    applied = apply_defaults(spark)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

@@ -4,18 +4,24 @@ Inferring types would take the date ``01.10`` for the number 1.1, turning Octobe
 """
 
 import csv
+import re
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cellmood.functions.expressions import quote
+from cellmood.functions.expressions import literal, quote
 from cellmood.sources.storage import verbatim
 
 EXPORT_SEPARATOR = ";"
 
 # A quote inside a value is doubled. Null is an empty field, and empty text is "".
-_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
+_QUOTING = {"quote": '"', "escape": '"'}
+_DIALECT = {"header": True, "encoding": "UTF-8", **_QUOTING}
+
+# With its default nullValue, Spark would read empty text as null too.
+_KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 
 # How a stream follows a landing folder: 64 GiB per batch at most, and files of any age. Left to
 # itself, Spark would skip a file that is a week older than the newest one it has seen.
@@ -51,24 +57,23 @@ def read_delimited(
     schema: StructType,
     sep: str = ",",
     *,
-    multiline: bool | None = None,
+    multiline: bool = False,
     malformed_column: str | None = None,
 ) -> DataFrame:
     """Read the declared columns of a file or folder, in whatever order the header has them.
 
-    A header that lacks a declared column raises :class:`HeaderError`; a file whose header differs
-    from the others fails when it is scanned. So does a line that does not fit the schema, unless
-    ``malformed_column`` names a column to receive its text.
+    A header that lacks a declared column raises :class:`HeaderError`; a file whose header names
+    other columns than the rest fails when it is scanned. So does a line that does not fit the
+    schema or leaves a quote open, unless ``malformed_column`` names a column to receive its text.
 
-    Files with line breaks inside values cannot be split among tasks. Unless ``multiline`` says
-    whether there are any, a scan for unbalanced quotes finds out.
+    Each line is one row, so a fault never reaches beyond its line and many tasks can share a file.
+    With ``multiline``, quoted values may span lines instead. One task then reads each file, and
+    its quotes must be sound.
     """
     file_schema = _file_schema(spark, path, schema, sep)
-    if multiline is None:
-        has_text = any(field.dataType == StringType() for field in file_schema)
-        multiline = has_text and _has_unbalanced_quotes(spark, path)
-    reader = spark.read.options(sep=sep, multiLine=multiline)
-    return _scan(reader, path, file_schema, schema.names, malformed_column)
+    scan = _scan_whole_files if multiline else _scan_lines
+    rows = scan(spark.read, path, file_schema, sep, malformed_column)
+    return _declared(rows, schema, malformed_column)
 
 
 def stream_delimited(
@@ -77,15 +82,17 @@ def stream_delimited(
     schema: StructType,
     sep: str = ",",
     *,
+    multiline: bool = False,
     malformed_column: str | None = None,
 ) -> DataFrame:
     """Follow a folder in which delimited files arrive, by the rules of :func:`read_delimited`.
 
-    All files must have the header of those that are there at the start, or else the declared one.
+    All files must have the columns of those that are there at the start, or else the declared ones.
     """
-    reader = spark.readStream.options(**ARRIVAL_OPTIONS, sep=sep, multiLine=True)
     file_schema = _file_schema(spark, path, schema, sep)
-    return _scan(reader, path, file_schema, schema.names, malformed_column)
+    scan = _scan_whole_files if multiline else _scan_lines
+    rows = scan(spark.readStream.options(**ARRIVAL_OPTIONS), path, file_schema, sep, malformed_column)
+    return _declared(rows, schema, malformed_column)
 
 
 def _file_schema(spark: SparkSession, path: str, declared: StructType, sep: str) -> StructType:
@@ -98,27 +105,67 @@ def _file_schema(spark: SparkSession, path: str, declared: StructType, sep: str)
     return StructType([StructField(h, types.get(column_name(h), StringType())) for h in headings])
 
 
-def _scan(
+def _scan_lines(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    file_schema: StructType,
+    sep: str,
+    malformed_column: str | None,
+) -> DataFrame:
+    """Parse each line on its own. Header lines are told by their content, however they spell it."""
+    any_header, this_header = map(literal, _header_patterns(file_schema.names, sep))
+    is_open = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    refuse = "raise_error({} || value)".format
+    is_row = f"""CASE
+        WHEN value RLIKE {this_header} THEN false
+        WHEN value RLIKE {any_header} THEN {refuse(literal(f"Another header in {path}: "))}
+        WHEN {"false" if malformed_column else is_open}
+            THEN {refuse(literal(f"A quote stays open in {path}: "))}
+        ELSE trim(value) != '' END"""
+
+    schema, options = _parsing(file_schema, malformed_column)
+    parsed = F.from_csv("value", schema.toDDL(), {**_QUOTING, **options, "sep": sep})
+    # A generator keeps later filters from being pushed below the parse, and repeating it.
+    lines = reader.text(verbatim(path)).where(is_row)
+    unclosed = F.expr(f"if({is_open}, value, NULL)").alias("_unclosed")
+    rows = lines.select(F.inline(F.array(parsed)), unclosed)
+    if malformed_column:
+        return rows.withColumn(malformed_column, F.coalesce(quote(malformed_column), "_unclosed"))
+    return rows
+
+
+def _scan_whole_files(
     reader: DataFrameReader | DataStreamReader,
     path: str,
     file_schema: StructType,
-    names: list[str],
+    sep: str,
     malformed_column: str | None,
 ) -> DataFrame:
-    """Have Spark check every file's header and every line, and select ``names``.
+    schema, options = _parsing(file_schema, malformed_column)
+    reader = reader.options(**_DIALECT, **options, sep=sep, multiLine=True, enforceSchema=False)
+    return reader.schema(schema).csv(verbatim(path))
+
+
+def _parsing(file_schema: StructType, malformed_column: str | None) -> tuple[StructType, dict]:
+    """The schema and options that fail on a malformed line, or that keep its text."""
+    if not malformed_column:
+        return file_schema, {**_KEEP_EMPTY_TEXT, "mode": "FAILFAST"}
+    schema = StructType([*file_schema, StructField(malformed_column, StringType())])
+    return schema, {**_KEEP_EMPTY_TEXT, "columnNameOfCorruptRecord": malformed_column}
+
 
-    With its default ``nullValue``, Spark would read empty text as null too.
+def _header_patterns(headings: list[str], sep: str) -> tuple[str, str]:
+    """Patterns for a line that opens like a header with these headings, and for exactly that one.
+
+    The first wants a name in the first field, and one of the headings there or in the second.
     """
-    reader = reader.options(**_DIALECT, enforceSchema=False, mode="FAILFAST", nullValue="\0")
-    if malformed_column:
-        reader = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=malformed_column)
-        file_schema = StructType([*file_schema, StructField(malformed_column, StringType())])
-        names = [*names, malformed_column]
-    heading_of = {column_name(heading): quote(heading) for heading in file_schema.names}
-    rows = reader.schema(file_schema).csv(verbatim(path))
-    return rows.selectExpr(*(f"{heading_of[column_name(n)]} AS {quote(n)}" for n in names))
+    names = [re.escape(column_name(heading)).replace("_", "[_#]") for heading in headings]
+    start, gap, pad = "(?iu)^\ufeff?", re.escape(sep), '[ "]*+'
+    opening = rf"{start}(?={pad}[a-z_])([^{gap}]*+{gap})?{pad}({'|'.join(names)}){pad}({gap}|$)"
+    return opening, start + gap.join(pad + name + pad for name in names) + "$"
 
 
-def _has_unbalanced_quotes(spark: SparkSession, path: str) -> bool:
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not spark.read.text(verbatim(path)).where(f"({quotes}) % 2 = 1").isEmpty()
+def _declared(rows: DataFrame, schema: StructType, malformed_column: str | None) -> DataFrame:
+    names = [*schema.names, *filter(None, [malformed_column])]
+    heading_of = {column_name(heading): quote(heading) for heading in rows.columns}
+    return rows.selectExpr(*(f"{heading_of[column_name(n)]} AS {quote(n)}" for n in names))

@@ -20,14 +20,16 @@ from cellmood.columns import (
     VOICE_MINUTES,
 )
 from cellmood.functions.dates import DAY_MONTH, DAY_MONTH_TIME, DAY_MONTH_YEAR, DateFormat
-from cellmood.session import apply_defaults
 from cellmood.sources.delimited import (
     EXPORT_SEPARATOR,
     read_delimited,
     stream_delimited,
     write_delimited,
 )
-from cellmood.sources.storage import child, exists, glob, verbatim
+from cellmood.sources.storage import child, exists, glob, verbatim, write_file
+
+# An empty file with an export's name and this ending declares that its values may span lines.
+MULTILINE_MARK = ".multiline"
 
 
 @dataclass(frozen=True)
@@ -101,11 +103,7 @@ RAW_TABLES = (
 
 
 def read_table(spark: SparkSession, folder: str, table: RawTable) -> DataFrame:
-    """Read a raw table from ``<name>.parquet``, or else from its delimited export.
-
-    Every job starts here, so this is also where a caller's own session gets the default settings.
-    """
-    apply_defaults(spark)
+    """Read a raw table from ``<name>.parquet``, or else from its delimited export."""
     path = table.parquet_path(folder)
     if exists(spark, path):
         return spark.read.schema(table.schema).parquet(verbatim(path))
@@ -125,9 +123,7 @@ def read_export(
     if not paths:
         raise FileNotFoundError(f"{folder} holds no table {table.name}")
     parts = [
-        read_delimited(
-            spark, path, table.schema, EXPORT_SEPARATOR, malformed_column=malformed_column
-        )
+        read_delimited(spark, path, table.schema, **_reading(spark, path, malformed_column))
         for path in paths
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -135,7 +131,16 @@ def read_export(
 
 def write_export(rows: DataFrame, folder: str, table: RawTable) -> None:
     """Write a raw table, unchanged, in the form that :func:`read_export` reads."""
-    write_delimited(rows, child(folder, f"{table.name}.csv"), EXPORT_SEPARATOR)
+    path = child(folder, f"{table.name}.csv")
+    mark_line_breaks(rows, path)
+    write_delimited(rows, path, EXPORT_SEPARATOR)
+
+
+def mark_line_breaks(rows: DataFrame, path: str) -> None:
+    """Declare the export or landing folder at ``path`` multiline, if any of these rows needs it."""
+    texts = ", ".join(name for name, kind in rows.dtypes if kind == "string")
+    if not rows.where(rf"concat_ws('', {texts}) RLIKE r'[\r\n]'").isEmpty():
+        write_file(rows.sparkSession, path + MULTILINE_MARK, b"")
 
 
 def stream_export(
@@ -143,6 +148,9 @@ def stream_export(
 ) -> DataFrame:
     """Follow the semicolon-separated files of a raw table that arrive in ``<name>/``."""
     path = child(landing_dir, table.name)
-    return stream_delimited(
-        spark, path, table.schema, EXPORT_SEPARATOR, malformed_column=malformed_column
-    )
+    return stream_delimited(spark, path, table.schema, **_reading(spark, path, malformed_column))
+
+
+def _reading(spark: SparkSession, path: str, malformed_column: str | None) -> dict:
+    multiline = exists(spark, path + MULTILINE_MARK)
+    return {"sep": EXPORT_SEPARATOR, "multiline": multiline, "malformed_column": malformed_column}

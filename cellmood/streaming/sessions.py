@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cellmood.columns import DATA_VOLUME, SESSION_MEASURES, SESSION_MONTH
+from cellmood.columns import CELL, DATA_VOLUME, SESSION_MEASURES, SESSION_MONTH, SUBSCRIBER
+from cellmood.functions.numbers import parse_decimal_comma
 from cellmood.operators.cleaning import parse_numbers
-from cellmood.operators.frames import aggregate, project, union_all, union_tagged
+from cellmood.operators.frames import aggregate, project, union_all, union_tagged, with_columns
 from cellmood.operators.rollups import entity_period_rollup, positive_totals
 from cellmood.plans.inputs import SESSION_DAY_KEY, placed_numbers
-from cellmood.plans.loading.ingest import MALFORMED_LINE, NO_MONTH, sort_rows
+from cellmood.plans.loading.ingest import MALFORMED_LINE, NO_MONTH, rejection_reason
 from cellmood.sources.keyed_table import KeyedTable
 from cellmood.sources.storage import child
 from cellmood.sources.tables import DATA_SESSIONS, VOICE_SESSIONS, stream_export
@@ -16,33 +17,58 @@ from cellmood.streaming.sinks import start_appends, start_upserts
 
 SESSION_KINDS = {"voice": VOICE_SESSIONS, "data": DATA_SESSIONS}
 
+_INGEST_FOLDER = "ingested_sessions"
+_START = DATA_SESSIONS.date
+_START_FIELDS = {f"{_START}_{field}": field for field in DATA_SESSIONS.date_format.fields}
+_INGEST_SCHEMA = f"""
+    part string, kind string, status string, {SUBSCRIBER} long, {CELL} long, amount double,
+    {" int, ".join(_START_FIELDS)} int, {_START} string, amount_text string, {MALFORMED_LINE} string"""
+
 
 def start_session_ingest(
     spark: SparkSession, landing_dir: str, output_dir: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append usable sessions to a typed table by kind and month, and the rest to a quarantine."""
-    accepted, rejected = {}, {}
-    for kind, table in SESSION_KINDS.items():
-        raw = stream_export(spark, landing_dir, table, MALFORMED_LINE)
-        accepted[kind], rejected[kind] = (
-            rows.withColumnRenamed(table.numbers[0], "amount") for rows in sort_rows(raw, table)
-        )
-    sessions = union_tagged(accepted, "kind")
-    quarantine = union_tagged(rejected, "kind").withColumnRenamed("reason", "status")
-    return [
-        start_appends(sessions, child(output_dir, "sessions"), interval, ["kind", SESSION_MONTH]),
-        start_appends(quarantine, child(output_dir, "quarantined_sessions"), interval),
-    ]
+    """Append usable sessions to a typed table by kind and month, and the rest to a quarantine.
+
+    The two are parts of one output, so each file is parsed once and a batch commits both together.
+    """
+    streams = {
+        kind: with_columns(
+            stream_export(spark, landing_dir, table, MALFORMED_LINE),
+            {"status": rejection_reason(table)},
+        ).withColumnRenamed(table.numbers[0], "amount_text")
+        for kind, table in SESSION_KINDS.items()
+    }
+    typed = {name: DATA_SESSIONS.date_format.cut(f, _START) for name, f in _START_FIELDS.items()}
+    typed["amount"] = parse_decimal_comma("amount_text")
+    rows = with_columns(
+        union_tagged(streams, "kind"),
+        {
+            "part": "if(status IS NULL, 'sessions', 'quarantine')",
+            **{name: f"if(status IS NULL, {value}, NULL)" for name, value in typed.items()},
+            **{name: f"if(status IS NULL, NULL, {name})" for name in (_START, "amount_text")},
+        },
+    )
+    layout = ["part", "kind", SESSION_MONTH]
+    return [start_appends(rows, child(output_dir, _INGEST_FOLDER), interval, layout)]
+
+
+def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The typed sessions loaded so far."""
+    rows = _ingested(spark, output_dir, "sessions")
+    return project(rows, ["kind", SUBSCRIBER, CELL, "amount", *_START_FIELDS])
+
+
+def read_quarantined_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rows set aside so far, as they came, each with its ``status``."""
+    kept = ["kind", "status", SUBSCRIBER, CELL, _START, MALFORMED_LINE]
+    return project(_ingested(spark, output_dir, "quarantine"), kept, {"amount": "amount_text"})
 
 
 def read_ingest_ledger(spark: SparkSession, output_dir: str) -> DataFrame:
     """Reconcile the loaded and quarantined sessions per kind, status and month."""
-    sessions = spark.read.schema(f"amount double, kind string, {SESSION_MONTH} int").parquet(
-        child(output_dir, "sessions")
-    )
-    quarantine = spark.read.schema(
-        "kind string, status string, start_time string, amount string"
-    ).parquet(child(output_dir, "quarantined_sessions"))
+    sessions = read_sessions(spark, output_dir)
+    quarantine = read_quarantined_sessions(spark, output_dir)
     rows = union_all(
         [
             project(sessions, ["kind", "amount", SESSION_MONTH], {"status": "'accepted'"}),
@@ -98,5 +124,10 @@ def read_voice_data_days(spark: SparkSession, output_dir: str) -> DataFrame:
     return positive_totals(totals, SESSION_MEASURES)
 
 
+def _ingested(spark: SparkSession, output_dir: str, part: str) -> DataFrame:
+    rows = spark.read.schema(_INGEST_SCHEMA).parquet(child(output_dir, _INGEST_FOLDER))
+    return rows.where(rows["part"] == part)
+
+
 def _days_table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
     return KeyedTable(spark, child(output_dir, name), SESSION_DAY_KEY)

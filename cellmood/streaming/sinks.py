@@ -7,7 +7,7 @@ from posixpath import dirname
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cellmood.session import apply_defaults
+from cellmood.session import with_defaults
 from cellmood.sources.keyed_table import KeyedTable
 from cellmood.sources.storage import SUCCESS, child, glob, latest_finished, next_numbered, verbatim
 
@@ -16,8 +16,8 @@ def start_appends(
     rows: DataFrame, path: str, interval: str | None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append a stream to a Parquet table, whose log hides the files of unfinished batches."""
-    writer = _writer(rows, path, interval)
-    return writer.start(path, "parquet", partitionBy=list(partition_by) or None)
+    writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    return _start(rows.sparkSession, writer, path, interval)
 
 
 def start_batch_appends(
@@ -30,7 +30,7 @@ def start_batch_appends(
         if latest_finished(batch.sparkSession, path, label=label) is None:
             to_rows(batch).write.parquet(next_numbered(batch.sparkSession, path, label))
 
-    return _writer(rows, path, interval).foreachBatch(store).start()
+    return _start(rows.sparkSession, rows.writeStream.foreachBatch(store), path, interval)
 
 
 def read_batch_appends(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +61,8 @@ def start_upserts(
         else:
             table.upsert(changed, change)
 
-    return _writer(totals, table.path, interval).outputMode("update").foreachBatch(store).start()
+    writer = totals.writeStream.outputMode("update").foreachBatch(store)
+    return _start(totals.sparkSession, writer, table.path, interval)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -75,11 +76,12 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _writer(rows: DataFrame, path: str, interval: str | None) -> DataStreamWriter:
-    apply_defaults(rows.sparkSession)
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = child(path, "_checkpoint")
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    with with_defaults(spark):
+        return writer.trigger(**trigger).start(checkpointLocation=child(path, "_checkpoint"))
 
 
 @contextmanager

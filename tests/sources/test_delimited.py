@@ -1,5 +1,6 @@
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from cellmood.sources.delimited import HeaderError, read_delimited, write_delimited
@@ -20,7 +21,20 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, line_breaks):
     texts += line_breaks
     frame = frame_of(spark, "text string, nth int", *((text, n) for n, text in enumerate(texts)))
     write_delimited(frame.coalesce(1), str(tmp_path / "t"), ";")
-    assert rows_in(read_delimited(spark, str(tmp_path / "t"), frame.schema, ";")) == rows_in(frame)
+    path, multiline = str(tmp_path / "t"), bool(line_breaks)
+    assert rows_in(read_delimited(spark, path, frame.schema, ";", multiline=multiline)) == rows_in(frame)
+
+
+def test_an_open_quote_spoils_only_its_own_line_of_a_file_that_tasks_share(spark, tmp_path, schema):
+    lines = [f'{n},"{n}' if n == 10 else f'{n},"a""b"' for n in range(1_000)]
+    (tmp_path / "t.csv").write_text("\n".join(["sk_id,com_cat_8", *lines, "", ""]))
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    kept = read_delimited(own, str(tmp_path), schema, malformed_column="line")
+    assert rows_in(kept, "sk_id", "line") == [(n, lines[n] if n == 10 else None) for n in range(1_000)]
+    assert kept.selectExpr("spark_partition_id()").distinct().count() > 4
+    with pytest.raises(SparkRuntimeException, match="quote stays open"):
+        read_delimited(own, str(tmp_path), schema).count()
 
 
 def test_headings_may_be_upper_case_reordered_and_more(spark, tmp_path, schema):
@@ -34,11 +48,13 @@ def test_a_header_must_have_every_declared_column(spark, tmp_path, schema):
         read_delimited(spark, str(tmp_path / "t.csv"), schema)
 
 
-def test_the_header_of_every_file_is_checked(spark, tmp_path, schema):
+@pytest.mark.parametrize("header", ["sk_id,other", "other,COM_CAT#8", "com_cat_8,sk_id"])
+@pytest.mark.parametrize("malformed_column", [None, "line"])
+def test_the_header_of_every_file_is_checked(spark, tmp_path, schema, header, malformed_column):
     (tmp_path / "a.csv").write_text("sk_id,com_cat_8\n1,the longer file\n")
-    (tmp_path / "b.csv").write_text("sk_id,other\n1,2\n")
-    with pytest.raises((HeaderError, Py4JJavaError), match="header"):
-        read_delimited(spark, str(tmp_path), schema).collect()
+    (tmp_path / "b.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises((HeaderError, SparkRuntimeException), match="header"):
+        read_delimited(spark, str(tmp_path), schema, malformed_column=malformed_column).collect()
 
 
 def test_a_malformed_line_fails_or_is_set_aside(spark, tmp_path, schema):

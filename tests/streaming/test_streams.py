@@ -40,7 +40,7 @@ class Site:
     def land(self, table, rows) -> Path:
         path = self.landing / table.name / f"{len(list(self.landing.glob('*/*')))}.csv"
         hidden = path.with_name(f".{path.name}")
-        write_export_file(hidden, table, rows)
+        write_export_file(hidden, table, rows, export=path.parent)
         return hidden.rename(path)
 
     def run(self, start):
@@ -81,7 +81,30 @@ def test_sessions_are_loaded_or_quarantined_exactly_once(spark, site):
         ("data", "no_cell", 3, 1, 0, 2),
         ("voice", "accepted", 3, 2, 0, 3),
     ]
-    assert Path(site.output, "sessions", "kind=voice", "start_time_month=3").is_dir()
+    assert Path(site.output, "ingested_sessions/part=sessions/kind=voice/start_time_month=3").is_dir()
+    assert rows_in(sessions.read_sessions(spark, site.output))[-1] == ("voice", 1, 1, 1.5, 3, 1, 8, 0, 0)
+
+
+def test_an_open_quote_sends_one_line_to_the_quarantine(spark, site):
+    site.land(VOICE_SESSIONS, [])
+    path = site.land(DATA_SESSIONS, [session("7,5" if n == 10 else "1") for n in range(1_000)])
+    path.write_text(path.read_text().replace('"7,5"', '"7,5'))
+    site.run(sessions.start_session_ingest)
+    ledger = sessions.read_ingest_ledger(spark, site.output)
+    assert rows_in(ledger, "status", "n_rows") == [("accepted", 999), ("malformed", 1)]
+    with pytest.raises(StreamingQueryException, match="quote stays open"):
+        site.run(sessions.start_data_days)
+
+
+def test_a_stream_that_began_empty_takes_any_spelling_of_the_headings(spark, site):
+    (site.landing / SNAPSHOTS.name).mkdir(parents=True)
+    (query,) = subscribers.start_subscriber_stats(spark, str(site.landing), site.output, "1 second")
+    try:
+        assert "COM_CAT#8" in site.land(SNAPSHOTS, [{"sk_id": 1, "revenue": "2"}]).read_text()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert subscribers.read_subscriber_stats(spark, site.output).head()[:3] == (1, 1, 2)
 
 
 def test_daily_data_volume(spark, site, odd_dir):

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellmood.operators.frames import report_frame
-from cellmood.sources.storage import current_output
+from cellmood.sources.storage import MANIFEST, current_output
 from cellmood.sources.tables import (
     CELL_REPORTS,
     DATA_SESSIONS,
+    MULTILINE_MARK,
     RAW_TABLES,
     SNAPSHOTS,
     TEST_SURVEY,
@@ -63,8 +64,17 @@ def write_tables(folder: Path, rows: Mapping[RawTable, Rows]) -> str:
     return str(folder)
 
 
-def write_export_file(path: Path, table: RawTable, rows: Rows) -> None:
-    """Write one semicolon-separated file without Spark, as another system would."""
+def score_parts(spark: SparkSession, output_dir: Path, name: str, form: str) -> list[Path]:
+    """The part files of one form of the current score files, in order."""
+    folder = current_output(spark, str(output_dir), name, MANIFEST).removeprefix("file:")
+    return sorted(Path(folder, form).glob("part-*"))
+
+
+def write_export_file(path: Path, table: RawTable, rows: Rows, export: Path | None = None) -> None:
+    """Write one semicolon-separated file without Spark, as another system would.
+
+    If a value spans lines, the file is marked as multiline, or else the ``export`` it is part of.
+    """
 
     def field(value: object) -> str:
         if isinstance(value, str):
@@ -76,6 +86,8 @@ def write_export_file(path: Path, table: RawTable, rows: Rows) -> None:
     lines = [header, *(";".join(field(row.get(n)) for n in names) for row in rows)]
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    if any("\n" in line for line in lines):
+        Path(f"{export or path}{MULTILINE_MARK}").touch()
 
 
 def odd_rows() -> dict[RawTable, list[dict]]:

@@ -1,4 +1,5 @@
-from cellmood.session import DEFAULTS, apply_defaults
+from cellmood.session import DEFAULTS, apply_defaults, with_defaults
+from cellmood.sources.tables import USAGE, read_table
 
 
 def test_defaults_never_override_a_callers_settings(spark):
@@ -7,3 +8,11 @@ def test_defaults_never_override_a_callers_settings(spark):
     apply_defaults(own)
     expected = {**DEFAULTS, "spark.sql.codegen.maxFields": "77"}
     assert {key: own.conf.get(key) for key in DEFAULTS} == expected
+
+
+def test_jobs_leave_a_callers_session_as_it_was(spark, tiny_dir):
+    own = spark.newSession()
+    read_table(own, tiny_dir, USAGE).count()
+    with with_defaults(own):
+        assert {key: own.conf.get(key) for key in DEFAULTS} == DEFAULTS
+    assert [own.conf.get(key, None) for key in DEFAULTS] == [None] * len(DEFAULTS)
