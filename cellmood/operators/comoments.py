@@ -1,6 +1,5 @@
 """The map side of pairwise correlation: one task's rows reduced to one row per column pair."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,8 +11,12 @@ SCHEMA = (
 )
 
 # Square matrices. Entry [i, j] describes column i on the rows where i and j both have a value.
+# Its low and high enclose the values, and are equal only if those are all the same.
 Moments = dict[str, np.ndarray]
 
+# A sum of squares that centring shrinks to this share has lost too many digits to be trusted.
+_CANCELLED = 1e-4
+
 
 def summarize_pairs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Reduce batches of ``width`` double columns to rows of :data:`SCHEMA`, for all a < b."""
@@ -36,44 +39,45 @@ def _no_rows(width: int) -> Moments:
 
 
 def _of_columns(columns: np.ndarray) -> Moments:
-    """Columns with their gaps in the same rows share one centring and one matrix product."""
+    """Masked matrix products give all pairs at once, with each column centred near its median."""
     filled = np.isfinite(columns)
-    same_gaps = defaultdict(list)
-    for index, rows in enumerate(filled):
-        same_gaps[rows.tobytes()].append(index)
-
-    moments = _no_rows(len(columns))
-    for partners in same_gaps.values():
-        rows = filled[partners[0]]
-        values, has_value = columns.compress(rows, axis=1), filled.compress(rows, axis=1)
-        along_rows = {"axis": 1, "keepdims": True}
-        n = has_value.sum(**along_rows)
-        mean = np.where(has_value, values, 0).sum(**along_rows) / np.maximum(n, 1)
-        centred = np.where(has_value, values - mean, 0)
-        moments["n"][:, partners] = n
-        moments["mean"][:, partners] = mean
-        moments["squares"][:, partners] = np.square(centred).sum(**along_rows)
-        moments["products"][:, partners] = _products(values, has_value, centred, partners)
-        moments["low"][:, partners] = np.fmin.reduce(values, initial=np.inf, **along_rows)
-        moments["high"][:, partners] = np.fmax.reduce(values, initial=-np.inf, **along_rows)
+    pattern_numbers = {}
+    pattern_of = [pattern_numbers.setdefault(rows.tobytes(), len(pattern_numbers)) for rows in filled]
+    masks = np.array([np.frombuffer(rows, bool) for rows in pattern_numbers], float)
+    leading = (np.sort(values[rows][:99]) for values, rows in zip(columns, filled))
+    centre = np.array([[values[len(values) // 2] if len(values) else 0.0] for values in leading])
+    centred = np.where(filled, columns - centre, 0)
+
+    n = (masks @ masks.T)[np.ix_(pattern_of, pattern_of)]
+    sums, squares = ((terms @ masks.T)[:, pattern_of] for terms in (centred, np.square(centred)))
+    shift = sums / np.maximum(n, 1)
+    reach = np.where(n == 0, -np.inf, np.where(squares == 0, 0, np.inf))
+    moments = {
+        "n": n,
+        "mean": np.where(n == 0, 0, centre + shift),
+        "squares": squares - sums * shift,
+        "products": centred @ centred.T - sums * shift.T,
+        "low": centre - reach,
+        "high": centre + reach,
+    }
+    is_unsure = moments["squares"] < _CANCELLED * squares
+    for a, b in np.argwhere(np.triu(is_unsure | is_unsure.T, 1)):
+        for name, pair in _of_pair(columns[[a, b]][:, filled[a] & filled[b]]).items():
+            moments[name][[a, b], [b, a]] = pair
     return moments
 
 
-def _products(
-    values: np.ndarray, has_value: np.ndarray, centred: np.ndarray, partners: list[int]
-) -> np.ndarray:
-    """Sum the products of every centred column with each partner, centred on the pair's rows.
-
-    Against a column with gaps a partner is centred anew: an outlier in one of the gaps may have
-    moved its overall mean so far that subtracting it would wipe out the other values' digits.
-    """
-    products = centred @ centred[partners].T
-    gappy = ~has_value.all(axis=1)
-    shared, deviations = has_value[gappy].astype(float), centred[gappy]
-    means = shared @ values[partners].T / np.maximum(shared.sum(axis=1, keepdims=True), 1)
-    for at, partner in enumerate(partners):
-        products[gappy, at] = np.vecdot(deviations, values[partner] - means[:, [at]])
-    return products
+def _of_pair(values: np.ndarray) -> Moments:
+    """Centre two columns anew, for a pair whose rows lie far from a column's overall median."""
+    mean = values.mean(axis=1)
+    centred = values - mean[:, None]
+    return {
+        "mean": mean,
+        "squares": np.square(centred).sum(axis=1),
+        "products": centred[0] @ centred[1],
+        "low": values.min(axis=1),
+        "high": values.max(axis=1),
+    }
 
 
 def _merge(first: Moments, second: Moments) -> Moments:

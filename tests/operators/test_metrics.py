@@ -89,6 +89,12 @@ def test_a_pair_is_checked_on_its_own_rows_alone(spark):
     assert (ab, bc) == (("a", "b", 3, pytest.approx(1)), ("b", "c", 3, None))
 
 
+def test_a_pair_keeps_its_digits_when_most_of_a_column_lies_far_away(spark):
+    rows = [*[(1e39, None)] * 9, (0.1, 1.0), (0.2, 2.0), (0.4, 4.0)]
+    frame = frame_of(spark, "a double, b double", *rows).coalesce(1)
+    assert rows_in(correlation_matrix(frame, frame.columns)) == [("a", "b", 3, pytest.approx(1))]
+
+
 def test_every_pair_appears_without_rows(spark):
     frame = frame_of(spark, "a int, b int", (1, 2)).limit(0)
     assert rows_in(correlation_matrix(frame, ["b", "a"])) == [("a", "b", 0, None)]
