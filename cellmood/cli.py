@@ -17,6 +17,9 @@ _OPTIONS = {
     "input_dir": ("--input", {"help": "folder of the raw tables, as Parquet or as exports"}),
     "landing_dir": ("--input", {"help": "folder in which the files arrive"}),
     "output_dir": ("--output", {"help": "folder for what the job stores"}),
+    "kpis_dir": ("--kpis", {"help": "folder with a stored KPI lookup, to use for the reports"}),
+    "stored_dir": ("--input", {"help": "folder of the ingested tables and the merged KPI lookup"}),
+    "model_dir": ("--model", {"help": "folder in which the scorer was saved"}),
     "delivery": ("--delivery", {"help": "name under which this input is merged, once"}),
     "seed": ("--seed", {"type": int}),
     "n_rows": ("--rows", {"type": int, "help": "rows to take of each input"}),

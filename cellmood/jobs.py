@@ -10,8 +10,16 @@ from cellmood.plans.features import (
     summaries,
     train_test,
 )
-from cellmood.plans.loading import deliveries, ingest
-from cellmood.plans.modeling import baselines, experiments, scoring, splitting, validation
+from cellmood.plans.loading import deliveries, ingest, stored
+from cellmood.plans.modeling import (
+    baselines,
+    experiments,
+    explaining,
+    scorer,
+    scoring,
+    splitting,
+    validation,
+)
 from cellmood.plans.quality import audits, correlations, estimates, label_reports
 from cellmood.plans.sessions import activity, daily
 from cellmood.streaming import network, sessions, subscribers
@@ -19,11 +27,17 @@ from cellmood.streaming import network, sessions, subscribers
 BATCH_JOBS = (
     scoring.score_from_raw_exports,
     scoring.train_and_score,
+    scoring.score_with_sessions,
+    scorer.train_scorer,
+    scorer.score_new_subscribers,
+    explaining.explain_subscriber_scores,
+    explaining.category_label_rates,
     scoring.fit_scoring_model,
     scoring.write_subscriber_scores,
     ingest.ingest_raw_exports,
     deliveries.upsert_cell_kpis,
     deliveries.refresh_train_features,
+    stored.build_from_stored_tables,
     values.parse_usage_numbers,
     values.cast_measures_to_integers,
     values.fill_and_split_dates,

@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
-import re
-from dataclasses import asdict, dataclass
+import math
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cellmood.columns import MONTH
 from cellmood.functions.expressions import array_of, literal
-from cellmood.models.vectors import FEATURES, FeatureSpace
+from cellmood.models.category_rates import CategoryRates, owner_column
+from cellmood.models.tree_paths import TreePaths, read_paths
+from cellmood.models.vectors import FeatureSpace
+from cellmood.operators.cleaning import present
+from cellmood.operators.frames import with_columns
 from cellmood.operators.splits import DEFAULT_SEED
-from cellmood.sources.storage import read_manifest, write_manifest
+from cellmood.sources.storage import child, read_manifest, write_manifest
+
+# Every task sends a histogram for each node of each tree, so tasks are neither tiny nor more
+# than needed. The upper bound is about 300 MB of binned rows in MLlib's cache.
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 250_000
+MIN_TASKS = 2
+AMPLE_TASKS = 512
+
+# The features as the trees see them, with label rates for the categories.
+_INPUTS = "_inputs"
 
 
 @dataclass(frozen=True)
@@ -34,10 +52,20 @@ DEFAULT_PARAMS = BoostingParams()
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees, one per round, and the features that they expect."""
+    """Fitted trees, one per round, and the label rates that stand for their categories."""
 
     trees: GBTClassificationModel
-    space: FeatureSpace
+    rates: CategoryRates
+
+    @property
+    def space(self) -> FeatureSpace:
+        """The features that the model expects."""
+        return self.rates.space
+
+    @cached_property
+    def paths(self) -> list[TreePaths]:
+        """The splits and values of each tree."""
+        return read_paths(self.trees)
 
     @property
     def n_rounds(self) -> int:
@@ -58,25 +86,29 @@ class BoostedModel:
             whole.numFeatures(),
             whole.numClasses(),
         )
-        return BoostedModel(GBTClassificationModel._from_java(prefix), self.space)
+        return replace(self, trees=GBTClassificationModel._from_java(prefix))
 
     def predict_probability(self, vectors: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of class 1 as column ``name``."""
         scored = self._transform(vectors, probabilityCol=name)
         return scored.withColumn(name, vector_to_array(scored[name])[1])
 
+    def route(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Per row: ``keep``, the ``leaves`` that it reaches, and their log-odds ``values``."""
+        values = array_of(array_of(map(literal, tree.leaf_values)) for tree in self.paths)
+        routed = self._transform(vectors, leafCol="leaves")
+        leaves = routed.select(*keep, vector_to_array(routed["leaves"]).alias("leaves"))
+        picked = f"transform(leaves, (leaf, tree) -> {values}[tree][int(leaf)])"
+        return with_columns(leaves, {"values": picked})
+
     def staged_margins(self, vectors: DataFrame) -> DataFrame:
         """Per row and ``round_no``: the ``label`` and the log-odds ``margin`` after that round.
 
         One pass finds the row's leaf in every tree, and the leaves' values are then accumulated.
         """
-        values = array_of(array_of(map(literal, tree)) for tree in self._leaf_log_odds())
-        routed = self._transform(vectors, leafCol="leaves")
-        leaves = routed.select("label", vector_to_array(routed["leaves"]).alias("leaves"))
-        margins = f"""aggregate(
-            transform(leaves, (leaf, tree) -> {values}[tree][int(leaf)]),
-            array(0D),
-            (so_far, step) -> array_append(so_far, element_at(so_far, -1) + step))"""
+        margins = """aggregate(
+            values, array(0D), (so_far, step) -> array_append(so_far, element_at(so_far, -1) + step))"""
+        leaves = self.route(vectors, ["label"])
         staged = leaves.selectExpr("label", f"posexplode({margins}) AS (round_no, margin)")
         return staged.where("round_no > 0")
 
@@ -92,48 +124,56 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a new folder, with its feature list and its last round."""
-        self.trees.save(path)
+        self.trees.save(child(path, "trees"))
+        self.rates.save(child(path, "rates"))
         write_manifest(spark, path, {"space": asdict(self.space), "best_round": self.n_rounds})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
         """Load a model stored by :meth:`save`."""
         space = FeatureSpace(**read_manifest(spark, path)["space"])
-        return cls(GBTClassificationModel.load(path), space)
+        trees = GBTClassificationModel.load(child(path, "trees"))
+        return cls(trees, CategoryRates.load(spark, child(path, "rates"), space))
 
     def _transform(self, vectors: DataFrame, **wanted: str) -> DataFrame:
-        outputs = dict.fromkeys(("predictionCol", "rawPredictionCol", "probabilityCol"), "")
-        params = {self.trees.getParam(key): name for key, name in (outputs | wanted).items()}
-        return self.trees.transform(vectors, params)
-
-    def _leaf_log_odds(self) -> list[list[float]]:
-        """What each leaf of each tree adds to the log-odds, in the order of MLlib's leaf numbers.
-
-        MLlib's margins are half log-odds, hence the doubling.
-        """
-        texts = re.split(r"Tree \d+ \(weight", self.trees.toDebugString)[1:]
-        return [
-            [2 * weight * float(value) for value in re.findall(r"Predict: (\S+)", text)]
-            for text, weight in zip(texts, self.trees.treeWeights, strict=True)
-        ]
+        columns = dict.fromkeys(("predictionCol", "rawPredictionCol", "probabilityCol"), "")
+        columns |= {"featuresCol": _INPUTS, **wanted}
+        params = {self.trees.getParam(key): name for key, name in columns.items()}
+        encoded = self.rates.for_scoring(vectors, _INPUTS)
+        inputs = encoded.withColumn(_INPUTS, array_to_vector(encoded[_INPUTS]))
+        return self.trees.transform(inputs, params).drop(_INPUTS)
 
 
 def fit_boosted_trees(
     vectors: DataFrame, space: FeatureSpace, params: BoostingParams
 ) -> BoostedModel:
-    """Fit all rounds on the given rows."""
+    """Fit all rounds on the given rows.
+
+    The model follows from the rows and ``params`` alone. MLlib samples rows by position to choose
+    its bins, so they are first put in a layout that depends on neither the input's nor the cluster's.
+    """
     n_rows = vectors.count()
     if n_rows == 0:
         raise ValueError("There are no labelled rows to fit a model on")
     classifier = GBTClassifier(
+        featuresCol=_INPUTS,
         maxIter=params.rounds,
         stepSize=params.learning_rate,
         seed=params.seed,
         maxDepth=params.max_depth,
-        maxBins=max(params.bins, *(space.levels.get(name, 0) for name in space.names)),
+        maxBins=params.bins,
         featureSubsetStrategy=params.features_per_split,
         minWeightFractionPerNode=params.min_leaf_share,
     )
-    # MLlib refuses a category with more levels than there are rows; it then counts as a number.
-    described = vectors.withMetadata(FEATURES, space.metadata(max_levels=n_rows))
-    return BoostedModel(classifier.fit(described), space)
+    n_small_tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), AMPLE_TASKS)
+    n_tasks = max(MIN_TASKS, n_small_tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    key = [owner_column(vectors), *present(vectors, [MONTH])]
+    rates = CategoryRates.fit(vectors, space, params.seed)
+    rows = (
+        rates.for_fitting(vectors, params.seed, _INPUTS)
+        .select(F.xxhash64(*key).alias("place"), "label", _INPUTS)
+        .repartition(n_tasks, "place")
+        .sortWithinPartitions("place", "label", _INPUTS)
+        .select("label", array_to_vector(F.col(_INPUTS)).alias(_INPUTS))
+    )
+    return BoostedModel(classifier.fit(rows), rates)

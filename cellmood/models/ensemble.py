@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmood.concurrency import side_by_side
+from cellmood.functions.expressions import literal
 from cellmood.functions.numbers import sum_columns
 from cellmood.models.boosting import BoostedModel, BoostingParams
 from cellmood.models.early_stopping import fit_with_early_stopping
@@ -19,6 +20,7 @@ from cellmood.operators.frames import aggregate, report_frame, with_columns
 from cellmood.operators.ordering import top_rows
 from cellmood.operators.roc import column_aucs
 from cellmood.operators.splits import N_FOLDS
+from cellmood.sources.storage import child, read_manifest, write_manifest
 
 ALL_FOLDS = range(1, N_FOLDS + 1)
 N_TOP_FEATURES = 100
@@ -67,6 +69,27 @@ class Ensemble:
         fits = (partial(FoldModel.fit, vectors, space, params, fold) for fold in ALL_FOLDS)
         return cls(side_by_side(vectors.sparkSession, fits))
 
+    def save(self, path: str) -> None:
+        """Store the models and their AUCs in a new folder."""
+        spark = SparkSession.active()
+        saves = (partial(m.model.save, spark, child(path, f"fold-{m.fold}")) for m in self.members)
+        side_by_side(spark, saves)
+        write_manifest(spark, path, [(m.fold, m.validation_auc, m.holdout_auc) for m in self.members])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Ensemble:
+        """Load models stored by :meth:`save`."""
+
+        def member(fold: int, *aucs: float | None) -> FoldModel:
+            return FoldModel(fold, BoostedModel.load(spark, child(path, f"fold-{fold}")), *aucs)
+
+        return cls(side_by_side(spark, (partial(member, *m) for m in read_manifest(spark, path))))
+
+    @property
+    def space(self) -> FeatureSpace:
+        """The features that all members expect."""
+        return self.members[0].model.space
+
     @property
     def mean_holdout_auc(self) -> float | None:
         """The members' mean AUC on the holdout; None if it lacks a class."""
@@ -81,6 +104,13 @@ class Ensemble:
         mean = f"{sum_columns(columns)} / {len(columns)}"
         return with_columns(vectors.drop(FEATURES), {name: mean})
 
+    def fold_aucs(self, spark: SparkSession) -> DataFrame:
+        """One row per fold, with its best round, its AUCs and the mean of those on the holdout."""
+        rows = [(m.fold, m.model.n_rounds, m.validation_auc, m.holdout_auc) for m in self.members]
+        schema = "fold int, best_round int, validation_auc double, holdout_auc double"
+        mean = {"mean_holdout_auc": f"double({literal(self.mean_holdout_auc)})"}
+        return with_columns(report_frame(spark, rows, schema), mean)
+
     def fold_importances(self, spark: SparkSession) -> DataFrame:
         """One row per fold and feature, with the feature's percentage of that model's gain."""
         rows = [

@@ -1,75 +1,38 @@
-"""Turning matrix columns into the feature vectors that MLlib's trees read."""
+"""Gathering matrix columns into one array of features."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cellmood.functions.expressions import array_of, literal, quote
+from cellmood.functions.expressions import array_of, quote
+from cellmood.operators.frames import project, with_columns
 
 FEATURES = "features"
 
-# Every feature's histogram gets as many bins as the largest category column has levels.
-MAX_LEVELS = 256
-
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The ordered features of a model, and how many levels each category among them has.
-
-    ``common_codes`` lists, for a column with too many categories, those that keep a level of
-    their own. All its other categories share level 0.
-    """
+    """The ordered features of a model, and how many dense codes each category among them has."""
 
     names: list[str]
     levels: dict[str, int] = field(default_factory=dict)
-    common_codes: dict[str, list[int]] = field(default_factory=dict)
-
-    @classmethod
-    def fit(
-        cls, frame: DataFrame, names: Sequence[str], category_sizes: Mapping[str, int]
-    ) -> FeatureSpace:
-        """Describe a frame's features. Its categories are dense codes of the given sizes."""
-        sizes = {name: size for name, size in category_sizes.items() if name in names}
-        common = {n: _common_codes(frame, n) for n, size in sizes.items() if size > MAX_LEVELS}
-        return cls(list(names), {n: min(size, MAX_LEVELS) for n, size in sizes.items()}, common)
 
-    def metadata(self, max_levels: int) -> dict:
-        """Vector metadata that marks the categories of 2 to ``max_levels`` levels as unordered."""
-        nominal = [
-            {"idx": index, "name": name, "num_vals": self.levels[name]}
-            for index, name in enumerate(self.names)
-            if 2 <= self.levels.get(name, 0) <= max_levels
-        ]
-        attributes = {"attrs": {"nominal": nominal}} if nominal else {}
-        return {"ml_attr": {"num_attrs": len(self.names), **attributes}}
+    def only(self, names: Sequence[str]) -> FeatureSpace:
+        """The space of some of the features, in the given order."""
+        return FeatureSpace(list(names), {n: self.levels[n] for n in names if n in self.levels})
 
 
 def assemble_features(frame: DataFrame, space: FeatureSpace, keep: Iterable[str]) -> DataFrame:
-    """Select ``keep`` and a ``features`` vector. The feature columns must not hold nulls."""
-    values = {name: quote(name) for name in space.names}
-    for name, codes in space.common_codes.items():
-        if name in values:
-            values[name] = f"array_position({array_of(map(literal, codes))}, {quote(name)})"
-    vector = array_to_vector(F.expr(array_of(f"double({value})" for value in values.values())))
-    return frame.select(*map(quote, keep), vector.alias(FEATURES))
+    """Select ``keep`` and an array of ``features``. Only categories may be null."""
+    return project(frame, keep, {FEATURES: array_of(f"double({quote(n)})" for n in space.names)})
 
 
 def narrow_features(
     vectors: DataFrame, space: FeatureSpace, names: Sequence[str]
 ) -> tuple[DataFrame, FeatureSpace]:
     """Keep only some features of assembled vectors."""
-    indices = [space.names.index(name) for name in names]
-    sliced = VectorSlicer(inputCol=FEATURES, outputCol="_kept", indices=indices).transform(vectors)
-    narrowed = sliced.drop(FEATURES).withColumnRenamed("_kept", FEATURES)
-    return narrowed, replace(space, names=list(names))
-
-
-def _common_codes(frame: DataFrame, name: str) -> list[int]:
-    counts = frame.groupBy(F.col(quote(name)).alias("code")).count()
-    return [row.code for row in counts.orderBy(F.desc("count"), "code").take(MAX_LEVELS - 1)]
+    kept = array_of(f"{FEATURES}[{space.names.index(name)}]" for name in names)
+    return with_columns(vectors, {FEATURES: kept}), space.only(names)

@@ -74,6 +74,15 @@ class CategoryCodes:
                 encoded = self._join_codes(encoded, name)
         return encoded
 
+    def encode_fitted(self, frame: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """Apply the codes to the frame they were fitted on; also return each column's number.
+
+        No code is null: a column without any value becomes the single category 0.
+        """
+        empty = {name: 0 for name, size in self.sizes.items() if size == 0}
+        sizes = {name: max(size, 1) for name, size in self.sizes.items()}
+        return fill_constant(self.apply(frame), empty), sizes
+
     def save(self, path: str) -> None:
         """Store the codes in a new folder."""
         write_table(self.dictionary, path)
@@ -129,11 +138,5 @@ class CategoryCodes:
 
 
 def label_encode(frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
-    """Fit codes on a frame and apply them to it; also return each column's number of codes.
-
-    No code is null: a column without any value becomes the single category 0.
-    """
-    codes = CategoryCodes.fit(frame, columns)
-    empty = {name: 0 for name, size in codes.sizes.items() if size == 0}
-    sizes = {name: max(size, 1) for name, size in codes.sizes.items()}
-    return fill_constant(codes.apply(frame), empty), sizes
+    """Fit codes on a frame and encode it, as :meth:`CategoryCodes.encode_fitted` does."""
+    return CategoryCodes.fit(frame, columns).encode_fitted(frame)

@@ -10,6 +10,9 @@ from cellmood.operators.cleaning import fill_constant, present
 from cellmood.operators.frames import aggregate, with_columns
 from cellmood.operators.medians import exact_medians
 
+# A date text by column, and then by split.
+UsualDates = Mapping[str, Mapping[str, str]]
+
 
 def fill_median(
     frame: DataFrame,
@@ -21,9 +24,18 @@ def fill_median(
 
     The frame is read several times, so materialize it first if it is costly.
     """
+    return fill_constant(frame, median_fills(frame, columns, weight, default))
+
+
+def median_fills(
+    frame: DataFrame,
+    columns: Sequence[str],
+    weight: str | None = None,
+    default: float | None = None,
+) -> dict[str, float | None]:
+    """The values that :func:`fill_median` fills in, for use on other rows."""
     medians = exact_medians(frame, columns, weight)
-    fills = {name: default if median is None else median for name, median in medians.items()}
-    return fill_constant(frame, fills)
+    return {name: default if median is None else median for name, median in medians.items()}
 
 
 def fill_mode(
@@ -34,22 +46,40 @@ def fill_mode(
     ``split`` names a column of a few non-null tags, such as train and test, each of which learns
     from its own rows alone.
     """
-    tag = quote(split) if split else "0"
-    readable = {
+    return fill_dates(frame, formats, usual_dates(frame, formats, split), split)
+
+
+def usual_dates(
+    frame: DataFrame, formats: Mapping[str, DateFormat], split: str | None = None
+) -> UsualDates:
+    """The texts that :func:`fill_mode` fills in, for use on other rows."""
+    readable = _readable_dates(frame, formats)
+    if not readable:
+        return {}
+    records = ({"tag": _tag(split), "name": literal(n), "text": t} for n, t in readable.items())
+    texts = frame.selectExpr(rows_of(records)).where("text IS NOT NULL")
+    counts = aggregate(texts, ["tag", "name", "text"], {"n": "count(1)"})
+    modes = aggregate(counts, ["tag", "name"], {"text": "min_by(text, (-n, text))"}).collect()
+    return {name: {row.tag: row.text for row in modes if row.name == name} for name in readable}
+
+
+def fill_dates(
+    frame: DataFrame, formats: Mapping[str, DateFormat], usual: UsualDates, split: str | None = None
+) -> DataFrame:
+    """Replace missing dates by the given ones, or else by null."""
+    filled = {
+        name: f"coalesce({text}, {constant_for(usual[name], _tag(split))})"
+        for name, text in _readable_dates(frame, formats).items()
+    }
+    return with_columns(frame, filled)
+
+
+def _readable_dates(frame: DataFrame, formats: Mapping[str, DateFormat]) -> dict[str, str]:
+    return {
         name: f"CASE WHEN {formats[name].is_readable(quote(name))} THEN {quote(name)} END"
         for name in present(frame, formats)
     }
-    if not readable:
-        return frame
 
-    texts = frame.selectExpr(
-        rows_of({"tag": tag, "name": literal(n), "text": text} for n, text in readable.items())
-    )
-    counts = aggregate(texts.where("text IS NOT NULL"), ["tag", "name", "text"], {"n": "count(1)"})
-    modes = aggregate(counts, ["tag", "name"], {"text": "min_by(text, (-n, text))"}).collect()
 
-    filled = {}
-    for name, text in readable.items():
-        mode = constant_for({row.tag: row.text for row in modes if row.name == name}, tag)
-        filled[name] = f"coalesce({text}, {mode})"
-    return with_columns(frame, filled)
+def _tag(split: str | None) -> str:
+    return quote(split) if split else "''"

@@ -22,7 +22,8 @@ from cellmood.operators.frames import Expressions, aggregate, project
 from cellmood.operators.imputation import fill_mode
 from cellmood.operators.rollups import entity_period_rollup
 from cellmood.sources.delimited import read_delimited, write_delimited
-from cellmood.sources.storage import current_output, output_path
+from cellmood.sources.keyed_table import KeyedTable
+from cellmood.sources.storage import child, current_output, output_path
 from cellmood.sources.tables import CELL_REPORTS, read_table
 
 CELL_MONTH_KEY = (CELL, REPORT_MONTH)
@@ -96,6 +97,20 @@ def load_cell_kpis(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_delimited(spark, current_output(spark, output_dir, LOOKUP_OUTPUT), _LOOKUP_SCHEMA)
 
 
+def kpi_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The stored monthly lookup that deliveries of reports are merged into."""
+    return KeyedTable(spark, child(output_dir, "merged_cell_kpis"), CELL_MONTH_KEY, (REPORT_MONTH,))
+
+
+def stored_cell_kpis(spark: SparkSession, kpis_dir: str | None) -> DataFrame | None:
+    """A folder's lookup: the merged one, or else the prepared one. None without a folder."""
+    if kpis_dir is None:
+        return None
+    merged = kpi_table(spark, kpis_dir)
+    lookup = load_cell_kpis(spark, kpis_dir) if merged.is_empty() else merged.read()
+    return project(lookup, _LOOKUP_SCHEMA.names)
+
+
 def score_cell_availability(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score each daily report's 2G, 3G and 4G service; a newer network implies the older ones."""
     measures = report_measures(read_table(spark, input_dir, CELL_REPORTS))

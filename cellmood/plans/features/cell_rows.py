@@ -5,8 +5,9 @@ Training keeps only complete rows. Scoring keeps every subscriber and fills the
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,16 +30,21 @@ from cellmood.concurrency import side_by_side
 from cellmood.functions.expressions import literal
 from cellmood.functions.network import argmax_flag
 from cellmood.functions.numbers import argmax, safe_ratio, sum_columns
+from cellmood.operators.cleaning import fill_constant
 from cellmood.operators.frames import aggregate, project, union_all, with_columns
-from cellmood.operators.imputation import fill_median
+from cellmood.operators.imputation import fill_median, median_fills
 from cellmood.operators.joins import join_lookup, join_many_to_many, join_one_to_many
+from cellmood.operators.skew import HotKeys
 from cellmood.plans.features.cell_kpis import monthly_kpis
+from cellmood.plans.features.layout import STANDARD, WITH_SESSIONS, MatrixLayout
 from cellmood.plans.features.snapshots import SNAPSHOT_COLUMNS, prepare_snapshots
 from cellmood.plans.inputs import typed_usage
+from cellmood.plans.sessions.daily import call_days, join_call_days
 from cellmood.sources.storage import materialize
 from cellmood.sources.tables import USAGE, read_table
 
 MONTH_KEY = (SPLIT, SUBSCRIBER, MONTH)
+_BY_SUBSCRIBER, _BY_CELL = (SUBSCRIBER, MONTH), (CELL, MONTH)
 CELL_MEASURES = (*USAGE_MEASURES, *MONTHLY_KPIS)
 INTERNET_TYPE = "internet_type_id"
 COSTS = sum_columns(CHARGES)
@@ -50,12 +56,16 @@ NETWORKS_NEWEST_FIRST = tuple(reversed(SERVICE_SCORES))
 
 @dataclass(frozen=True)
 class FeatureInputs:
-    """The prepared snapshots of some splits, all typed usage, and the monthly KPI lookup."""
+    """The prepared snapshots of some splits, all typed usage, and the monthly KPI lookup.
+
+    ``days`` holds the session totals of the days with calls, if the matrix is to have them.
+    """
 
     splits: Sequence[str]
     snapshots: DataFrame
     usage: DataFrame
     kpis: DataFrame
+    days: DataFrame | None = None
 
     @classmethod
     def prepare(
@@ -65,30 +75,45 @@ class FeatureInputs:
         splits: Sequence[str] = SPLITS,
         columns: Sequence[str] = SNAPSHOT_COLUMNS,
         kpis: DataFrame | None = None,
+        with_sessions: bool = False,
     ) -> FeatureInputs:
         """Prepare the inputs side by side. ``kpis`` is a lookup that is stored already."""
         steps = (
-            lambda: prepare_snapshots(spark, input_dir, splits, columns, reused=True),
-            lambda: typed_usage(read_table(spark, input_dir, USAGE), MONTH),
+            lambda: prepare_snapshots(spark, input_dir, splits, columns),
+            lambda: read_usage(spark, input_dir),
             lambda: materialize(monthly_kpis(spark, input_dir)) if kpis is None else kpis,
+            lambda: call_days(spark, input_dir) if with_sessions else None,
         )
         return cls(splits, *side_by_side(spark, steps))
 
+    @property
+    def layout(self) -> MatrixLayout:
+        """The columns of the matrix that these inputs give."""
+        return STANDARD if self.days is None else WITH_SESSIONS
+
+    @cached_property
+    def hot_usage(self) -> HotKeys:
+        """The usage's hot keys for all its joins, which one pass over its key columns finds."""
+        by_both = [] if self.days is None else [(SUBSCRIBER, CELL, MONTH)]
+        return HotKeys(self.usage, _BY_SUBSCRIBER, _BY_CELL, *by_both)
 
-def count_snapshots(snapshots: DataFrame, split: str) -> DataFrame:
-    """One row per subscriber-month of a split, with its ``n_snapshots``."""
-    rows = snapshots.where(f"{SPLIT} = {literal(split)}")
-    return aggregate(rows, MONTH_KEY, {"n_snapshots": "count(1)"})
 
+def read_usage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All usage, typed, with its month under the name that snapshots give theirs."""
+    return typed_usage(read_table(spark, input_dir, USAGE), MONTH)
 
-def join_usage(months: DataFrame, usage: DataFrame, how: str) -> DataFrame:
-    """Fan subscriber-months out to their usage rows, about one per cell."""
-    return join_one_to_many(months, usage, [SUBSCRIBER, MONTH], how)
 
+def join_usage(inputs: FeatureInputs, how: str) -> DataFrame:
+    """Fan subscriber-months out to their usage rows, each with the month's ``n_snapshots``."""
+    months = aggregate(inputs.snapshots, MONTH_KEY, {"n_snapshots": "count(1)"})
+    usage = with_columns(inputs.usage, {"has_usage": "true"})
+    return join_one_to_many(months, usage, _BY_SUBSCRIBER, how, inputs.hot_usage)
 
-def join_cell_kpis(usage: DataFrame, kpis: DataFrame, how: str) -> DataFrame:
-    """Add to usage rows the KPIs of their cell and month."""
-    return join_lookup(usage, kpis.withColumnRenamed(REPORT_MONTH, MONTH), [CELL, MONTH], how)
+
+def join_cell_kpis(inputs: FeatureInputs, usage: DataFrame, how: str) -> DataFrame:
+    """Add to rows of the inputs' usage the KPIs of their cell and month."""
+    kpis = with_columns(inputs.kpis, {"has_kpis": "true"}).withColumnRenamed(REPORT_MONTH, MONTH)
+    return join_lookup(usage, kpis, _BY_CELL, how, inputs.hot_usage)
 
 
 def with_cell_features(rows: DataFrame) -> DataFrame:
@@ -97,20 +122,39 @@ def with_cell_features(rows: DataFrame) -> DataFrame:
     return with_columns(rows, features)
 
 
-def cell_rows(inputs: FeatureInputs) -> DataFrame:
-    """The gap-free rows that each split's snapshots are to be joined to, by subscriber-month."""
-    builders = {TRAIN: _complete_rows, TEST: _filled_rows}
-    rows = (builders[split](inputs) for split in inputs.splits)
+def cell_rows(inputs: FeatureInputs, fills: Mapping[str, float] | None = None) -> DataFrame:
+    """The rows that each split's snapshots are to be joined to, by subscriber-month.
+
+    Those marked ``is_counted`` are free of gaps. The others are training rows without KPIs, which
+    only the coverage report looks at. ``fills`` stands in for a split's own medians.
+    """
+    if list(inputs.splits) == [TRAIN] and inputs.days is None:
+        # Without medians to weigh, usage need not meet the snapshots before it is summed.
+        usage = with_columns(inputs.usage, {SPLIT: literal(TRAIN), "has_usage": "true"})
+    else:
+        usage = join_usage(inputs, "left" if TEST in inputs.splits else "inner")
+    if inputs.days is not None:
+        usage = join_call_days(usage, inputs.days, MONTH, inputs.hot_usage)
+    if len(inputs.splits) > 1:
+        usage = materialize(usage, SPLIT)
+    rows = (_split_rows(inputs, usage, split, fills) for split in inputs.splits)
     return with_cell_features(union_all(rows))
 
 
+def training_medians(inputs: FeatureInputs) -> dict[str, float]:
+    """The median of each usage and KPI column over the complete rows; 0 without any."""
+    complete = materialize(join_cell_kpis(inputs, join_usage(inputs, "inner"), "inner"))
+    return median_fills(complete, CELL_MEASURES, weight="n_snapshots", default=0.0)
+
+
 def subscriber_cell_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give the table behind both matrices: one row per snapshot and usage row of a month."""
     inputs = FeatureInputs.prepare(spark, input_dir, columns=[INTERNET_TYPE, *CHARGES])
     # A split without any readable date has null months, which must find their filled rows too.
     month = {MONTH: f"coalesce({MONTH}, 0)"}
     snapshots = with_columns(inputs.snapshots, {**month, "costs": COSTS})
-    joined = join_many_to_many(snapshots, with_columns(cell_rows(inputs), month), MONTH_KEY)
+    rows = with_columns(cell_rows(inputs).where("is_counted"), month)
+    joined = join_many_to_many(snapshots, rows, MONTH_KEY)
     return project(
         with_columns(joined, {MONTH: f"nullif({MONTH}, 0)"}),
         [*MONTH_KEY, CELL, LABEL, INTERNET_TYPE, *CELL_MEASURES, "costs", "data_speed"],
@@ -121,13 +165,16 @@ def subscriber_cell_features(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _complete_rows(inputs: FeatureInputs) -> DataFrame:
-    joined = join_cell_kpis(inputs.usage, inputs.kpis, "inner")
-    return with_columns(joined, {SPLIT: literal(TRAIN)})
-
-
-def _filled_rows(inputs: FeatureInputs) -> DataFrame:
+def _split_rows(
+    inputs: FeatureInputs, usage: DataFrame, split: str, fills: Mapping[str, float] | None
+) -> DataFrame:
     """A row weighs in the medians once for every snapshot that it will be joined to."""
-    with_usage = join_usage(count_snapshots(inputs.snapshots, TEST), inputs.usage, "left")
-    joined = materialize(join_cell_kpis(with_usage, inputs.kpis, "left"))
-    return fill_median(joined, CELL_MEASURES, weight="n_snapshots", default=0.0).drop("n_snapshots")
+    joined = join_cell_kpis(inputs, usage.where(f"{SPLIT} = {literal(split)}"), "left")
+    rows = with_columns(joined, {"is_counted": "true" if split == TEST else "has_kpis IS NOT NULL"})
+    with_gaps = inputs.layout.cell_measures if split == TEST else inputs.layout.session_measures
+    if not with_gaps:
+        return rows
+    if fills is not None:
+        return fill_constant(rows, fills)
+    weighted = materialize(with_columns(rows, {"weight": "if(is_counted, n_snapshots, 0)"}))
+    return fill_median(weighted, with_gaps, weight="weight", default=0.0)

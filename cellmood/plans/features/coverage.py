@@ -1,19 +1,18 @@
 """Who is lost at which join of the feature build."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmood.columns import CELL, MONTH, SPLIT, SPLITS, SUBSCRIBER, TEST
 from cellmood.concurrency import side_by_side
 from cellmood.functions.expressions import literal
-from cellmood.operators.frames import aggregate, project, summary_rows
+from cellmood.operators.frames import aggregate, project, summary_rows, with_columns
 from cellmood.plans.features.cell_kpis import CELL_MONTH_KEY, monthly_kpis
-from cellmood.plans.features.cell_rows import MONTH_KEY, FeatureInputs, join_cell_kpis
+from cellmood.plans.features.cell_rows import MONTH_KEY, FeatureInputs, join_cell_kpis, read_usage
 from cellmood.plans.features.snapshots import prepare_snapshots
-from cellmood.plans.inputs import typed_usage
 from cellmood.sources.storage import write_table
-from cellmood.sources.tables import USAGE, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -23,14 +22,17 @@ _STAGE_ROWS = {
     "survey": "1L",
     "snapshots": "sum(n_snapshots)",
     "usage": f"sum(if({SPLIT} = '{TEST}', {_LEFT_JOINED}, n_snapshots * n_usage))",
-    "kpis": f"sum(if({SPLIT} = '{TEST}', {_LEFT_JOINED}, n_snapshots * n_with_kpis))",
+    "kpis": f"sum(if({SPLIT} = '{TEST}', {_LEFT_JOINED}, n_snapshots * n_cell_rows))",
 }
 
 
-def join_coverage(inputs: FeatureInputs) -> DataFrame:
-    """Rows and subscribers per split and stage, from key counts alone: no joined row is built."""
+def join_coverage(months: DataFrame, splits: Sequence[str]) -> DataFrame:
+    """Rows and subscribers per split and stage. No joined row is built.
+
+    ``months`` counts each subscriber-month's ``n_snapshots``, ``n_usage`` and ``n_cell_rows``.
+    """
     report = []
-    for split in inputs.splits:
+    for split in splits:
         in_split = f"{SPLIT} = {literal(split)}"
         n_before = f"count_if({in_split})"
         for stage in _STAGE_ROWS:
@@ -45,12 +47,13 @@ def join_coverage(inputs: FeatureInputs) -> DataFrame:
                 }
             )
             n_before = n_subscribers
-    return summary_rows(_rows_per_subscriber(inputs), report)
+    return summary_rows(aggregate(months, [SPLIT, SUBSCRIBER], _STAGE_ROWS), report)
 
 
-def report_coverage(inputs: FeatureInputs, path: str) -> None:
+def report_coverage(months: DataFrame, split: str, path: str) -> None:
     """Store and log the distinct subscribers before and after each join."""
-    for row in write_table(join_coverage(inputs), path).collect():
+    report = join_coverage(with_columns(months, {SPLIT: literal(split)}), [split])
+    for row in write_table(report, path).collect():
         logger.info("%s after %s: %d rows, %d subscribers, %d lost", *row)
 
 
@@ -58,19 +61,14 @@ def key_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count rows and distinct subscribers after each join, to show who is lost where."""
     steps = (
         lambda: prepare_snapshots(spark, input_dir, columns=()),
-        lambda: typed_usage(read_table(spark, input_dir, USAGE), MONTH),
-        lambda: monthly_kpis(spark, input_dir),
+        lambda: project(read_usage(spark, input_dir), [SUBSCRIBER, CELL, MONTH]),
+        lambda: project(monthly_kpis(spark, input_dir), CELL_MONTH_KEY),
     )
-    return join_coverage(FeatureInputs(SPLITS, *side_by_side(spark, steps)))
-
-
-def _rows_per_subscriber(inputs: FeatureInputs) -> DataFrame:
-    reported = project(inputs.kpis, CELL_MONTH_KEY, {"has_kpis": "true"})
+    inputs = FeatureInputs(SPLITS, *side_by_side(spark, steps))
     usage = aggregate(
-        join_cell_kpis(project(inputs.usage, [SUBSCRIBER, CELL, MONTH]), reported, "left"),
+        join_cell_kpis(inputs, inputs.usage, "left"),
         [SUBSCRIBER, MONTH],
-        {"n_usage": "count(1)", "n_with_kpis": "count(has_kpis)"},
+        {"n_usage": "count(1)", "n_cell_rows": "count(has_kpis)"},
     )
     months = aggregate(inputs.snapshots, MONTH_KEY, {"n_snapshots": "count(1)"})
-    counts = months.join(usage, [SUBSCRIBER, MONTH], "left")
-    return aggregate(counts, [SPLIT, SUBSCRIBER], _STAGE_ROWS)
+    return join_coverage(months.join(usage, [SUBSCRIBER, MONTH], "left"), SPLITS)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cellmood.columns import (
+    ANSWER_COLUMNS,
     CODES,
     COMPOSITE_KPIS,
     DERIVED_FEATURES,
@@ -20,7 +21,6 @@ from cellmood.columns import (
 from cellmood.functions.expressions import array_of
 from cellmood.operators.entity_stats import packed_statistics, statistic_names
 from cellmood.operators.frames import project
-from cellmood.plans.features.monthly import ANSWER_COLUMNS
 
 _LEADING = (SUBSCRIBER, MONTH, *ANSWER_COLUMNS, *CODES)
 

@@ -6,14 +6,15 @@ sums are multiplied by the other side's row count. The join that remains is one
 many rows a subscriber has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from cellmood.columns import CODES, CONTACT_DAY, LABEL, MONTH, SNAPSHOT_MEASURES, SUBSCRIBER
+from cellmood.columns import ANSWER_COLUMNS, CODES, MONTH, SNAPSHOT_MEASURES, SUBSCRIBER
 from cellmood.functions.network import argmax_flag
 from cellmood.functions.numbers import sum_columns
-from cellmood.operators.frames import project
+from cellmood.operators.cleaning import present
+from cellmood.operators.frames import Expressions, project
 from cellmood.operators.rollups import entity_period_rollup
 from cellmood.plans.features.cell_rows import (
     COSTS,
@@ -21,10 +22,9 @@ from cellmood.plans.features.cell_rows import (
     MONTH_KEY,
     NETWORKS_NEWEST_FIRST,
     FeatureInputs,
+    cell_rows,
 )
-
-# The same on all rows of a subscriber.
-ANSWER_COLUMNS = (LABEL, CONTACT_DAY)
+from cellmood.plans.features.layout import STANDARD, MatrixLayout
 
 _NETWORKS = range(1, len(NETWORKS_NEWEST_FIRST) + 1)
 
@@ -34,9 +34,9 @@ SNAPSHOT_TALLIES = {
     **{f"n_below_{n}": f"sum({argmax_flag(INTERNET_TYPE, str(n))})" for n in _NETWORKS},
 }
 CELL_TALLIES = {
-    "n_cell_rows": "count(1)",
-    "data_speed": "sum(data_speed)",
-    **{f"n_best_{n}": f"count_if(best_network = {n})" for n in _NETWORKS},
+    "n_usage": "count(has_usage)",
+    "n_cell_rows": "count_if(is_counted)",
+    **{f"n_best_{n}": f"count_if(is_counted AND best_network = {n})" for n in _NETWORKS},
 }
 
 # The derived features, summed over all pairs, in terms of the two sides' tallies.
@@ -47,24 +47,44 @@ PAIR_TOTALS = {
 }
 
 
-def subscriber_months(
-    inputs: FeatureInputs, cell_rows: DataFrame, cell_measures: Sequence[str]
-) -> DataFrame:
-    """Per subscriber-month with cell rows: the mean of each code and the sum of all else.
-
-    ``split`` is part of the key only if there are several. Spark would drop a constant from the
-    join but not from the aggregates, and then shuffle both sides a second time.
-    """
-    key = list(MONTH_KEY) if len(inputs.splits) > 1 else [SUBSCRIBER, MONTH]
+def snapshot_tallies(inputs: FeatureInputs) -> DataFrame:
+    """The snapshots' side of each subscriber-month."""
     answers = {name: f"max({name})" for name in ANSWER_COLUMNS}
-    snapshot_side = entity_period_rollup(
-        inputs.snapshots, key, CODES, SNAPSHOT_MEASURES, answers | SNAPSHOT_TALLIES
+    return entity_period_rollup(
+        inputs.snapshots, _key(inputs), CODES, SNAPSHOT_MEASURES, answers | SNAPSHOT_TALLIES
     )
-    cell_side = entity_period_rollup(cell_rows, key, (), cell_measures, CELL_TALLIES)
+
+
+def cell_tallies(inputs: FeatureInputs, fills: Mapping[str, float] | None = None) -> DataFrame:
+    """The cell rows' side of each subscriber-month. The tallies of parts of the usage add up."""
+    summed = (*inputs.layout.cell_measures, "data_speed")
+    sums = {name: f"sum(if(is_counted, {name}, 0))" for name in summed}
+    return entity_period_rollup(cell_rows(inputs, fills), _key(inputs), others=sums | CELL_TALLIES)
+
+
+def month_tallies(inputs: FeatureInputs, fills: Mapping[str, float] | None = None) -> DataFrame:
+    """Both sides of every subscriber-month that has a snapshot."""
+    return snapshot_tallies(inputs).join(cell_tallies(inputs, fills), _key(inputs), "left")
+
+
+def subscriber_months(
+    tallies: DataFrame, layout: MatrixLayout = STANDARD, others: Expressions | None = None
+) -> DataFrame:
+    """Per subscriber-month with cell rows: the mean of each code and the sum of all else."""
     totals = {
         **{name: f"{name} * n_cell_rows" for name in SNAPSHOT_MEASURES},
-        **{name: f"{name} * n_snapshots" for name in cell_measures},
+        **{name: f"{name} * n_snapshots" for name in layout.cell_measures},
         **PAIR_TOTALS,
+        **(others or {}),
     }
-    paired = snapshot_side.join(cell_side, key)
-    return project(paired, [*key, *ANSWER_COLUMNS, *CODES], totals)
+    kept = [*present(tallies, MONTH_KEY), *ANSWER_COLUMNS, *CODES]
+    return project(tallies.where("n_cell_rows > 0"), kept, totals)
+
+
+def _key(inputs: FeatureInputs) -> list[str]:
+    """``split`` is part of the key only if there are several.
+
+    Spark would drop a constant from the join but not from the aggregates, and then shuffle both
+    sides a second time.
+    """
+    return list(MONTH_KEY) if len(inputs.splits) > 1 else [SUBSCRIBER, MONTH]

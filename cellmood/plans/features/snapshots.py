@@ -1,20 +1,22 @@
 """Surveyed subscribers with their monthly snapshots, typed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmood.columns import CODES, LABEL, SNAPSHOT_MEASURES, SPLIT, SPLITS, SUBSCRIBER
+from cellmood.functions.dates import DateFormat
 from cellmood.operators.cleaning import MONTH_AND_DAY, date_parts, parse_numbers
 from cellmood.operators.frames import project
-from cellmood.operators.imputation import fill_mode
+from cellmood.operators.imputation import UsualDates, fill_dates, usual_dates
 from cellmood.plans.inputs import join_snapshots
 from cellmood.sources.storage import materialize
 from cellmood.sources.tables import SNAPSHOTS, TRAIN_SURVEY
 
 SNAPSHOT_COLUMNS = (*CODES, *SNAPSHOT_MEASURES)
+DATE_FORMATS = {table.date: table.date_format for table in (TRAIN_SURVEY, SNAPSHOTS)}
 
-_DATE_FORMATS = {table.date: table.date_format for table in (TRAIN_SURVEY, SNAPSHOTS)}
+_SUBSCRIBER_COLUMNS = (SPLIT, SUBSCRIBER, LABEL)
 
 
 def prepare_snapshots(
@@ -22,22 +24,36 @@ def prepare_snapshots(
     input_dir: str,
     splits: Sequence[str] = SPLITS,
     columns: Sequence[str] = SNAPSHOT_COLUMNS,
-    reused: bool = False,
 ) -> DataFrame:
     """Join each split's subscribers to their snapshots, with typed measures and date fields.
 
     Missing measures are 0, and a missing date takes the split's most frequent one. A subscriber
     without snapshots gets one such all-missing row, so that they can still be scored. ``columns``
-    limits the codes and measures carried; ``reused`` stores the join for a caller that reads the
-    result more than once.
+    limits the codes and measures carried.
     """
-    subscriber = [SPLIT, SUBSCRIBER, LABEL]
-    joined = project(
-        join_snapshots(spark, input_dir, splits), [*subscriber, *_DATE_FORMATS, *columns]
-    )
-    typed = parse_numbers(joined, SNAPSHOT_MEASURES, fill=0)
-    if reused:
-        typed = materialize(typed)
-    dated = date_parts(fill_mode(typed, _DATE_FORMATS, SPLIT), _DATE_FORMATS, checked=True)
-    fields = [f"{date}_{field}" for date in _DATE_FORMATS for field in MONTH_AND_DAY]
-    return project(dated, [*subscriber, *fields, *columns])
+    return with_date_fields(undated_snapshots(spark, input_dir, splits, columns))
+
+
+def undated_snapshots(
+    spark: SparkSession,
+    input_dir: str,
+    splits: Sequence[str],
+    columns: Sequence[str] = SNAPSHOT_COLUMNS,
+) -> DataFrame:
+    """The stored join behind :func:`prepare_snapshots`, whose dates are still raw text."""
+    joined = join_snapshots(spark, input_dir, splits)
+    carried = project(joined, [*_SUBSCRIBER_COLUMNS, *DATE_FORMATS, *columns])
+    return materialize(parse_numbers(carried, SNAPSHOT_MEASURES, fill=0))
+
+
+def with_date_fields(
+    undated: DataFrame,
+    formats: Mapping[str, DateFormat] = DATE_FORMATS,
+    usual: UsualDates | None = None,
+) -> DataFrame:
+    """Split the dates into month and day. Missing ones take ``usual``, or else their split's own."""
+    filled = fill_dates(undated, formats, usual or usual_dates(undated, formats, SPLIT), SPLIT)
+    fields = [f"{date}_{field}" for date in formats for field in MONTH_AND_DAY]
+    others = [name for name in undated.columns if name not in (*_SUBSCRIBER_COLUMNS, *formats)]
+    dated = date_parts(filled, formats, checked=True)
+    return project(dated, [*_SUBSCRIBER_COLUMNS, *fields, *others])

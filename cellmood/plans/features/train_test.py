@@ -10,9 +10,9 @@ from cellmood.operators.entity_stats import attach_entity_stats, statistic_names
 from cellmood.operators.frames import aggregate, project, stack_columns
 from cellmood.operators.pruning import check_variety
 from cellmood.operators.splits import DEFAULT_SEED
-from cellmood.plans.features.cell_rows import FeatureInputs, cell_rows
-from cellmood.plans.features.layout import STANDARD
-from cellmood.plans.features.monthly import subscriber_months
+from cellmood.plans.features.cell_kpis import stored_cell_kpis
+from cellmood.plans.features.cell_rows import FeatureInputs
+from cellmood.plans.features.monthly import month_tallies, subscriber_months
 from cellmood.sources.matrices import ColumnRoles, Matrices
 from cellmood.sources.storage import MANIFEST, current_output, materialize, output_path
 
@@ -21,10 +21,10 @@ MATRICES_OUTPUT = "matrices"
 
 def encoded_matrices(inputs: FeatureInputs, seed: int = DEFAULT_SEED) -> Matrices:
     """Both splits with all their columns, the categories numbered over the two together."""
-    months = subscriber_months(inputs, cell_rows(inputs), STANDARD.cell_measures)
+    months = subscriber_months(month_tallies(inputs), inputs.layout)
     encoded, category_sizes = label_encode(materialize(months), CODES)
-    rows = attach_entity_stats(encoded, [SPLIT, SUBSCRIBER], STANDARD.described)
-    return Matrices(rows, ColumnRoles(STANDARD.roles, category_sizes, seed))
+    rows = attach_entity_stats(encoded, [SPLIT, SUBSCRIBER], inputs.layout.described)
+    return Matrices(rows, ColumnRoles(inputs.layout.roles, category_sizes, seed))
 
 
 def useless_columns(snapshots: DataFrame) -> set[str]:
@@ -40,13 +40,20 @@ def useless_columns(snapshots: DataFrame) -> set[str]:
     return constant | set(statistic_names(constant)) | incomplete
 
 
-def save_matrices(inputs: FeatureInputs, output_dir: str | None, seed: int) -> Matrices:
-    """Save both matrices without their useless columns, and return them with all columns."""
+def save_matrices(
+    inputs: FeatureInputs, output_dir: str | None, seed: int, reused: bool = False
+) -> Matrices:
+    """Save both matrices without their useless columns, and return them with all columns.
+
+    ``reused`` is for a caller that reads the result, so that its statistics are computed once.
+    """
     spark = inputs.snapshots.sparkSession
     matrices, omitted = side_by_side(
         spark,
         (lambda: encoded_matrices(inputs, seed), lambda: useless_columns(inputs.snapshots)),
     )
+    if reused:
+        matrices = Matrices(materialize(matrices.rows), matrices.roles)
     matrices.without(omitted).save(output_path(spark, output_dir, MATRICES_OUTPUT))
     return matrices
 
@@ -57,11 +64,16 @@ def load_matrices(spark: SparkSession, output_dir: str) -> Matrices:
 
 
 def build_train_test(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    kpis_dir: str | None = None,
 ) -> DataFrame:
     """Turn the raw tables into saved train and test matrices, and return all their rows packed."""
-    matrices = save_matrices(FeatureInputs.prepare(spark, input_dir), output_dir, seed)
-    return STANDARD.pack(matrices.rows, before=[SPLIT])
+    inputs = FeatureInputs.prepare(spark, input_dir, kpis=stored_cell_kpis(spark, kpis_dir))
+    matrices = save_matrices(inputs, output_dir, seed, reused=True)
+    return inputs.layout.pack(matrices.rows, before=[SPLIT])
 
 
 def describe_matrices(matrices: Matrices) -> DataFrame:

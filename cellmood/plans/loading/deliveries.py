@@ -12,10 +12,15 @@ from cellmood.columns import CELL, MONTH, MONTHLY_KPIS, REPORT_MONTH, SUBSCRIBER
 from cellmood.operators.entity_stats import attach_entity_stats
 from cellmood.operators.frames import project, union_all
 from cellmood.operators.rollups import entity_period_rollup
-from cellmood.plans.features.cell_kpis import CELL_MONTH_KEY, kpi_monthly_rollup
-from cellmood.plans.features.cell_rows import FeatureInputs, cell_rows
+from cellmood.plans.features.cell_kpis import (
+    CELL_MONTH_KEY,
+    kpi_monthly_rollup,
+    kpi_table,
+    stored_cell_kpis,
+)
+from cellmood.plans.features.cell_rows import FeatureInputs
 from cellmood.plans.features.layout import STANDARD
-from cellmood.plans.features.monthly import subscriber_months
+from cellmood.plans.features.monthly import cell_tallies, snapshot_tallies, subscriber_months
 from cellmood.plans.inputs import placed_rows
 from cellmood.sources.keyed_table import KeyedTable
 from cellmood.sources.storage import child, materialize, output_path, write_table
@@ -24,11 +29,6 @@ from cellmood.sources.tables import CELL_REPORTS, read_table
 logger = logging.getLogger(__name__)
 
 
-def kpi_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The stored monthly lookup that deliveries of reports are merged into."""
-    return KeyedTable(spark, child(output_dir, "merged_cell_kpis"), CELL_MONTH_KEY, (REPORT_MONTH,))
-
-
 def matrix_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored training matrix that deliveries of usage are merged into."""
     return KeyedTable(spark, child(output_dir, "merged_train_features"), (SUBSCRIBER, MONTH))
@@ -65,21 +65,23 @@ def merged_cell_kpis(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def merge_usage(inputs: FeatureInputs, output_dir: str, delivery: str) -> None:
-    """Upsert the months of a usage delivery, and refresh their subscribers' statistics.
+    """Add a delivery of usage to its subscriber-months, and refresh their subscribers' statistics.
 
-    ``inputs.usage`` holds all usage of the subscriber-months that it touches. The statistics are
-    taken anew from the stored monthly columns, so earlier usage is not joined again.
+    Each stored row keeps the ``tallies`` of its usage so far. A delivery adds to those, so it may
+    hold late rows of any month, and earlier usage is never joined again.
     """
     table = matrix_table(inputs.usage.sparkSession, output_dir)
     if table.has(delivery):
         logger.info("Delivery %s of usage is merged already", delivery)
         return
-    months = subscriber_months(inputs, cell_rows(inputs), STANDARD.cell_measures)
+    key, snapshots, tallies = list(table.keys), snapshot_tallies(inputs), cell_tallies(inputs)
+    additive = [name for name in tallies.columns if name not in key]
     if not table.is_empty():
-        months = materialize(months)
-        stored = project(table.read(), STANDARD.monthly_columns)
-        affected = stored.join(months, SUBSCRIBER, "left_semi")
-        months = union_all([months, affected.join(months, list(table.keys), "left_anti")])
+        new = materialize(tallies.where("n_cell_rows > 0").join(snapshots, key, "left_semi"))
+        stored = table.read().select(*key, "tallies.*").join(new, SUBSCRIBER, "left_semi")
+        tallies = entity_period_rollup(union_all([new, stored]), key, sums=additive)
+    carried = {"tallies": f"struct({', '.join(additive)})"}
+    months = subscriber_months(snapshots.join(tallies, key), others=carried)
     table.upsert(attach_entity_stats(months, [SUBSCRIBER], STANDARD.described), delivery)
 
 
@@ -98,11 +100,13 @@ def upsert_cell_kpis(
 
 
 def refresh_train_features(
-    spark: SparkSession, input_dir: str, output_dir: str, delivery: str
+    spark: SparkSession, input_dir: str, output_dir: str, delivery: str, kpis_dir: str | None = None
 ) -> DataFrame:
-    """Merge a folder's usage into the stored training matrix, once per delivery name.
+    """Add a folder's usage to the stored training matrix, once per delivery name.
 
-    Beside the new usage, the folder holds the whole training survey, snapshots and cell reports.
+    Beside the new usage, the folder holds the whole training survey and snapshots. It holds the
+    cell reports too, unless ``kpis_dir`` has their lookup.
     """
-    merge_usage(FeatureInputs.prepare(spark, input_dir, [TRAIN]), output_dir, delivery)
+    kpis = stored_cell_kpis(spark, kpis_dir)
+    merge_usage(FeatureInputs.prepare(spark, input_dir, [TRAIN], kpis=kpis), output_dir, delivery)
     return merged_train_features(spark, output_dir)

@@ -1,5 +1,6 @@
 """Loading the delimited exports into typed tables, with a quarantine for unusable rows."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from cellmood.concurrency import side_by_side
 from cellmood.functions.numbers import count_true, sum_columns
 from cellmood.operators.cleaning import date_parts, parse_numbers
 from cellmood.operators.frames import aggregate, project, union_all, union_tagged, with_columns
-from cellmood.sources.storage import output_path, write_table
+from cellmood.sources.storage import current_output, output_path, verbatim, write_table
 from cellmood.sources.tables import (
     DATA_SESSIONS,
     RAW_TABLES,
@@ -55,14 +56,16 @@ def sort_rows(raw: DataFrame, table: RawTable) -> tuple[DataFrame, DataFrame]:
     return typed, marked.where("reason IS NOT NULL")
 
 
-def ingest_raw_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def ingest_raw_exports(
+    spark: SparkSession, input_dir: str, output_dir: str, tables: Sequence[RawTable] = RAW_TABLES
+) -> DataFrame:
     """Load the seven exports into ``tables/`` and ``quarantine/``, replacing an earlier load.
 
     The result reconciles what was stored: per table and month, the rows accepted and quarantined
     and a control total of the numbers.
     """
-    loads = (partial(_load, spark, input_dir, output_dir, table) for table in RAW_TABLES)
-    ledgers = dict(zip((table.name for table in RAW_TABLES), side_by_side(spark, loads)))
+    loads = (partial(_load, spark, input_dir, output_dir, table) for table in tables)
+    ledgers = dict(zip((table.name for table in tables), side_by_side(spark, loads)))
     figures = {
         "n_read": "count(1)",
         "n_accepted": "count_if(is_accepted)",
@@ -73,6 +76,11 @@ def ingest_raw_exports(spark: SparkSession, input_dir: str, output_dir: str) ->
     return aggregate(union_tagged(ledgers, "table_name"), ["table_name", "month_no"], figures)
 
 
+def load_typed_table(spark: SparkSession, output_dir: str, table: RawTable) -> DataFrame:
+    """The accepted rows of a table, as :func:`ingest_raw_exports` last finished storing them."""
+    return spark.read.parquet(verbatim(current_output(spark, output_dir, f"tables/{table.name}")))
+
+
 def _load(spark: SparkSession, input_dir: str, output_dir: str, table: RawTable) -> DataFrame:
     """Store one table, and return a narrow ledger row for each row as stored."""
     typed, rejected = sort_rows(read_export(spark, input_dir, table, MALFORMED_LINE), table)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +17,10 @@ from cellmood.plans.features.cell_rows import FeatureInputs
 from cellmood.plans.features.train_test import encoded_matrices
 from cellmood.plans.modeling.splitting import ROW_KEY
 from cellmood.sources.matrices import Matrices
-from cellmood.sources.storage import checkpoint
+from cellmood.sources.storage import materialize
 
-# Every task sends a histogram for each node of each tree, so tasks should not be tiny. The
-# upper bound is about 300 MB of binned rows in MLlib's cache.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 250_000
-MIN_TASKS = 2
+# MLlib takes no nulls, so a split without any readable contact date gets contact day 0.
+NO_CONTACT_DAY = {CONTACT_DAY: 0}
 
 
 @dataclass(frozen=True)
@@ -37,13 +33,10 @@ class TrainingSet:
 
     @classmethod
     def of(cls, matrices: Matrices) -> TrainingSet:
-        """Every column but the id and the label is a feature. Unlabelled train rows are dropped.
-
-        MLlib takes no nulls, so a split without any readable contact date gets contact day 0.
-        """
+        """Every column but the id and the label is a feature. Unlabelled train rows are dropped."""
         roles = matrices.roles
-        rows = separate_splits(fill_constant(matrices.rows, {CONTACT_DAY: 0}), SPLITS)
-        space = FeatureSpace.fit(matrices.rows, roles.features, roles.category_sizes)
+        rows = separate_splits(fill_constant(matrices.rows, NO_CONTACT_DAY), SPLITS)
+        space = FeatureSpace(roles.features, roles.category_sizes)
         return cls(rows[TRAIN].where(f"{LABEL} IN (0, 1)"), rows[TEST], space)
 
     @classmethod
@@ -53,7 +46,7 @@ class TrainingSet:
 
     def labelled_vectors(self) -> DataFrame:
         """The labelled rows' keys, ``csi``, ``label`` and ``features``, ready for fitting."""
-        return settle(self._assembled(), self.labelled.count())
+        return materialize(self._assembled())
 
     def folded_vectors(self, seed: int) -> DataFrame:
         """As :meth:`labelled_vectors`, with each row's ``fold``, which is null in the holdout.
@@ -62,7 +55,7 @@ class TrainingSet:
         """
         keys = ordered_holdout(project(self.labelled, ROW_KEY), ROW_KEY)
         folds = project(assign_folds(keys, ROW_KEY, seed), [*ROW_KEY, "fold"])
-        return settle(self._assembled().join(folds, list(ROW_KEY)), keys.count())
+        return materialize(self._assembled().join(folds, list(ROW_KEY)))
 
     def unseen_vectors(self) -> DataFrame:
         """The test rows' keys and ``features``."""
@@ -75,15 +68,3 @@ class TrainingSet:
     def _assembled(self) -> DataFrame:
         vectors = assemble_features(self.labelled, self.space, [*ROW_KEY, LABEL])
         return separate_label(vectors, LABEL).drop("label_filled")
-
-
-def settle(vectors: DataFrame, n_rows: int) -> DataFrame:
-    """Checkpoint vectors in a layout that follows from their keys.
-
-    MLlib samples rows by position to choose its bins, so a fixed layout makes fits repeatable. The
-    checkpoint keeps the feature build out of the lineage of the hundreds of passes that follow.
-    """
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    n_tasks = max(MIN_TASKS, busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    return checkpoint(vectors.repartition(n_tasks, *ROW_KEY).sortWithinPartitions(*ROW_KEY))

@@ -9,8 +9,8 @@ from cellmood.operators.frames import aggregate, project, stack_columns
 from cellmood.operators.joins import join_lookup
 from cellmood.operators.ordering import order_rows
 from cellmood.plans.features.cell_kpis import MEAN_FAILURE_RATES, mean_failure_rates
-from cellmood.plans.features.cell_rows import INTERNET_TYPE, FeatureInputs, cell_rows
-from cellmood.plans.features.monthly import CELL_TALLIES, PAIR_TOTALS, SNAPSHOT_TALLIES
+from cellmood.plans.features.cell_rows import INTERNET_TYPE, FeatureInputs
+from cellmood.plans.features.monthly import PAIR_TOTALS, SNAPSHOT_TALLIES, cell_tallies
 from cellmood.plans.inputs import read_labelled_snapshots, read_labels
 from cellmood.sources.tables import CELL_REPORTS, SNAPSHOTS, TRAIN_SURVEY, USAGE, read_table
 
@@ -69,7 +69,7 @@ def bad_internet_by_label(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = FeatureInputs.prepare(spark, input_dir, [TRAIN], [INTERNET_TYPE, *CHARGES])
     group = [MONTH, INTERNET_TYPE, LABEL]
     snapshots = aggregate(inputs.snapshots, [SUBSCRIBER, *group], SNAPSHOT_TALLIES)
-    cells = aggregate(cell_rows(inputs), [SUBSCRIBER, MONTH], CELL_TALLIES)
+    cells = cell_tallies(inputs).where("n_cell_rows > 0")
     totals = project(
         snapshots.join(cells, [SUBSCRIBER, MONTH]),
         group,

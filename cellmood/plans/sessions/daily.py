@@ -13,6 +13,7 @@ from cellmood.columns import (
 from cellmood.operators.frames import project, union_all
 from cellmood.operators.joins import join_lookup
 from cellmood.operators.rollups import session_daily_rollup
+from cellmood.operators.skew import HotKeys
 from cellmood.plans.inputs import SESSION_DAY_KEY, placed_numbers, typed_usage
 from cellmood.sources.tables import DATA_SESSIONS, USAGE, VOICE_SESSIONS, RawTable, read_table
 
@@ -33,10 +34,12 @@ def call_days(spark: SparkSession, input_dir: str) -> DataFrame:
     return days.where(f"{VOICE_MINUTES} IS NOT NULL")
 
 
-def join_call_days(usage: DataFrame, days: DataFrame, month: str) -> DataFrame:
+def join_call_days(
+    usage: DataFrame, days: DataFrame, month: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Repeat each usage row for every day of its subscriber, cell and month; once if none."""
     dated = days.withColumnRenamed(SESSION_MONTH, month)
-    return join_lookup(usage, dated, [SUBSCRIBER, CELL, month], "left")
+    return join_lookup(usage, dated, [SUBSCRIBER, CELL, month], "left", hot)
 
 
 def voice_daily_rollup(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -91,25 +91,22 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(verbatim(path))
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in shared storage that goes when Spark exits."""
+    path = new_folder(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a frame once, into a shared table that outlives any executor.
 
     Readers get column pruning and a true size estimate. The table goes when Spark exits.
     """
-    path = new_folder(frame.sparkSession, "stage")
-    stored = write_table(frame, path)
-    file_system, location = _locate(frame.sparkSession, path)
-    file_system.deleteOnExit(location)
-    return stored
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but keeping the frame's partitions and their row order."""
-    spark = frame.sparkSession
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return frame.checkpoint()
+    path = child(scratch_folder(frame.sparkSession, "stage"), "rows")
+    return write_table(frame, path, *partition_by)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

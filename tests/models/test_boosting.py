@@ -3,11 +3,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from cellmood.models.boosting import BoostedModel, BoostingParams, fit_boosted_trees
+from cellmood.models.category_rates import CategoryRates
 from cellmood.models.early_stopping import find_stop, staged_log_loss, validate_rounds
 from cellmood.models.ensemble import Ensemble, rank_importances
-from cellmood.models.vectors import MAX_LEVELS, FeatureSpace, assemble_features, narrow_features
+from cellmood.models.explanation import base_probability, probability_steps
+from cellmood.models.vectors import FeatureSpace, assemble_features, narrow_features
 from tests.comparison import pairwise_auc
 from tests.tables import frame_of, rows_in
 
@@ -103,20 +106,55 @@ def test_holdout_labels_do_not_reach_the_models(vectors):
     assert misled.mean_holdout_auc == pytest.approx(1 - plain.mean_holdout_auc)
 
 
-def test_rare_categories_of_a_huge_column_share_a_level(spark):
-    codes = spark.range(1100).selectExpr("int(least(id, 999)) AS code")
-    space = FeatureSpace.fit(codes, ["code"], {"code": 1000})
-    assembled = assemble_features(codes, space, ["code"])
-    levels = {row.code: row.features[0] for row in assembled.collect()}
-    assert space.levels == {"code": MAX_LEVELS}
-    assert set(levels.values()) == set(range(MAX_LEVELS))
-    assert (levels[999], levels[998]) == (1, 0)
+def test_learns_a_signal_that_lies_only_in_the_rarest_of_many_categories(spark):
+    code = "int(if(id < 30000, id % 300, 300 + id % 700))"
+    rows = spark.range(58_000).selectExpr("id AS sk_id", f"{code} AS code")
+    rows = rows.selectExpr("*", "int(code >= 300 AND xxhash64(code) > 0) AS label")
+    space = FeatureSpace(["code"], {"code": 1_000})
+    vectors = assemble_features(rows, space, rows.columns)
+    model = fit_boosted_trees(vectors.where("sk_id < 57000"), space, PARAMS)
+    held_out = probabilities(model, vectors.where("sk_id >= 57000"))
+    assert pairwise_auc(held_out.probability, held_out.label) > 0.99
+
+
+def test_neither_the_cores_nor_the_layout_change_a_fit(spark, monkeypatch):
+    space = FeatureSpace(["x", "y"])
+    columns = ["id AS sk_id", "xxhash64(id, 1) / 9e18 AS x", "xxhash64(id, 2) / 9e18 AS y"]
+    fits = []
+    for n_cores in (2, 7):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        rows = spark.range(0, 70_000, 1, n_cores).selectExpr(*columns)
+        rows = rows.selectExpr("*", "int(x + y * y > xxhash64(sk_id) / 9e18) AS label")
+        vectors = assemble_features(rows, space, ["sk_id", "label"])
+        fits.append(probabilities(fit_boosted_trees(vectors, space, PARAMS), vectors))
+    pd.testing.assert_frame_equal(*fits, atol=1e-12, rtol=0)
+
+
+def test_a_fitted_row_never_sees_its_subscribers_label(spark):
+    space = FeatureSpace(["code"], {"code": 3})
+    rows = spark.range(300).selectExpr("id DIV 3 AS sk_id", "array(double(id % 3)) AS features")
+
+    def encoded(label):
+        vectors = rows.selectExpr("*", f"int({label}) AS label")
+        return CategoryRates.fit(vectors, space, 1).for_fitting(vectors, 1, "rates").drop("label")
+
+    plain, flipped = encoded("sk_id % 2"), encoded("(sk_id % 2 = 1) != (sk_id = 8)")
+    assert rows_in(plain.where("sk_id = 8")) == rows_in(flipped.where("sk_id = 8"))
+    assert rows_in(plain) != rows_in(flipped)
+
+
+def test_the_steps_of_a_row_add_up_to_its_probability(model, vectors):
+    steps = probability_steps(model, vectors, ["id"], range(4)).toPandas()
+    scored = probabilities(model, vectors).sort_values("id")
+    totals = base_probability(model) + steps.groupby("id").contribution.sum()
+    assert totals.tolist() == pytest.approx(scored.probability.tolist(), abs=1e-9)
+    assert SPACE.names.index("constant") not in set(steps.part)
 
 
 def test_narrowing_keeps_the_named_features_in_order(cases, vectors):
     narrowed, space = narrow_features(vectors, SPACE, ["noise", "kind"])
     assert list(narrowed.head().features) == [cases.noise[0], cases.kind[0]]
-    assert space.metadata(99)["ml_attr"]["attrs"]["nominal"][0]["idx"] == 1
+    assert space == FeatureSpace(["noise", "kind"], {"kind": 12})
 
 
 def test_features_rank_by_mean_importance_and_then_by_name(spark):

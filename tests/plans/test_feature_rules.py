@@ -4,7 +4,8 @@ import logging
 
 import pytest
 
-from cellmood.columns import CHARGES, SERVICE_SCORES, SNAPSHOT_MEASURES
+from cellmood.columns import CHARGES, CODES, SERVICE_SCORES, SNAPSHOT_MEASURES
+from cellmood.models.boosting import BoostingParams
 from cellmood.plans.features.cell_kpis import prepare_cell_kpis, score_cell_availability
 from cellmood.plans.features.cell_rows import subscriber_cell_features
 from cellmood.plans.features.coverage import key_coverage
@@ -14,6 +15,7 @@ from cellmood.plans.features.matrix import (
     build_train_features,
 )
 from cellmood.plans.features.train_test import build_train_test, load_matrices
+from cellmood.plans.modeling.scoring import score_with_sessions
 from cellmood.plans.modeling.training_set import TrainingSet
 from cellmood.sources.tables import (
     CELL_REPORTS,
@@ -108,6 +110,32 @@ def test_sessions_repeat_a_cell_row_for_each_call_day(spark, input_dir, tmp_path
     assert rows_in(stored, "revenue", "voice_dur_min", "data_vol_mb") == [(30, 5 + 1 + 3, 8 * 3)]
 
 
+def test_sessions_reach_the_test_split_and_the_models(spark, tmp_path):
+    ids = range(10, 40)
+    calls = [{**session(day, n), "sk_id": 3} for day, n in (("1.10", "2"), ("2.10", "6"), ("3.10", "7"))]
+    tables = {
+        TRAIN_SURVEY: [{"sk_id": n, "csi": n % 2} for n in ids],
+        TEST_SURVEY: [{"sk_id": 3}, {"sk_id": 4}],
+        SNAPSHOTS: [{"sk_id": n, "snap_date": "1.10.24", "act": n % 3} for n in (3, *ids)],
+        USAGE: [usage(3, 10, "1", "1"), usage(3, 11, "9", "1"), *(usage(n, 10, "5", "1") for n in ids)],
+        CELL_REPORTS: [{"cell_lac_id": 10, "t_date": "01.10"}],
+        VOICE_SESSIONS: calls,
+        DATA_SESSIONS: calls[:2],
+    }
+    folder = write_tables(tmp_path, tables)
+    scored = score_with_sessions(spark, folder, folder, BoostingParams(rounds=1))
+    # Subscriber 3 has three call days in one cell and none in another: four rows for the medians.
+    test = scored.where("split = 'test' AND predicted_csi BETWEEN 0 AND 1")
+    assert rows_in(test, "sk_id", "sum_data_mb", "voice_dur_min", "data_vol_mb") == [
+        (3, 1 + 1 + 1 + 9, 2 + 6 + 7 + 6, 2 + 6 + 4 + 4),
+        (4, 1, 6, 4),
+    ]
+    assert scored.where("split = 'train' AND predicted_csi IS NOT NULL").isEmpty()
+    shared = "split", "sk_id", "snap_date_month", *CODES
+    assert rows_in(scored, *shared) == rows_in(build_train_test(spark, folder), *shared)
+    assert "_data_vol_mb_mode" in stored_parts(spark, tmp_path, "fold_importances")[0].read_text()
+
+
 def test_saved_matrices_omit_measures_constant_in_either_split(spark, input_dir, tmp_path):
     for seed in (8, 9):
         build_train_test(spark, input_dir, str(tmp_path), seed)

@@ -1,13 +1,31 @@
 import pytest
 
+from cellmood.plans.features.cell_kpis import prepare_cell_kpis
 from cellmood.plans.features.matrix import build_train_features
+from cellmood.plans.features.train_test import build_train_test, load_matrices
 from cellmood.plans.loading.deliveries import refresh_train_features, upsert_cell_kpis
 from cellmood.plans.loading.ingest import ingest_raw_exports
+from cellmood.plans.loading.stored import build_from_stored_tables, stored_inputs
 from cellmood.sources import storage
 from cellmood.sources.delimited import HeaderError
-from cellmood.sources.tables import CELL_REPORTS, RAW_TABLES, SNAPSHOTS, USAGE
+from cellmood.sources.tables import (
+    CELL_REPORTS,
+    DATA_SESSIONS,
+    RAW_TABLES,
+    SNAPSHOTS,
+    TEST_SURVEY,
+    TRAIN_SURVEY,
+    USAGE,
+)
 from tests.comparison import assert_same_rows
-from tests.tables import odd_rows, rows_in, stored_table, write_export_file, write_tables
+from tests.tables import (
+    BAD_DATES,
+    odd_rows,
+    rows_in,
+    stored_table,
+    write_export_file,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -51,6 +69,15 @@ def test_every_row_is_either_typed_or_quarantined_once(spark, exports, tmp_path)
     ]
 
 
+def test_an_open_quote_costs_one_row_of_the_load(spark, tmp_path):
+    ids = {"sk_id": 1, "cell_lac_id": 5, "start_time": "1.3 8:00:00"}
+    path = tmp_path / f"{DATA_SESSIONS.name}.csv"
+    write_export_file(path, DATA_SESSIONS, [{**ids, "data_vol_mb": f"{n},5"} for n in range(1_000)])
+    path.write_text(path.read_text().replace('"10,5"', '"10,5'))
+    ledger = ingest_raw_exports(spark, str(tmp_path), str(tmp_path / "out"), [DATA_SESSIONS])
+    assert rows_in(ledger, "n_read", "n_accepted", "n_quarantined") == [(1_000, 999, 1)]
+
+
 def test_a_header_without_a_declared_column_fails_the_load(spark, exports, tmp_path):
     (exports / "subs_csi_train.csv").write_text("SK_ID;CONTACT_DATE\n1;01.10\n")
     with pytest.raises(HeaderError, match="lacks csi"):
@@ -104,3 +131,56 @@ def test_a_refreshed_matrix_equals_one_built_at_once(spark, odd_dir, tmp_path):
         (True, False, "updated"),
         (False, False, "unchanged"),
     }
+
+
+def test_late_usage_adds_to_its_months_and_needs_no_reports(spark, odd_dir, tmp_path):
+    tables, output = odd_rows(), str(tmp_path / "out")
+    prepare_cell_kpis(spark, odd_dir, output)
+    for part in (0, 1, 1, 2):
+        folder = tmp_path / f"part-{part}"
+        for table in (TRAIN_SURVEY, SNAPSHOTS, USAGE):
+            rows = tables[table][part::3] if table is USAGE else tables[table]
+            write_export_file(folder / f"{table.name}.csv", table, rows)
+        refreshed = refresh_train_features(spark, str(folder), output, folder.name, kpis_dir=output)
+
+    at_once = build_train_features(spark, odd_dir).toArrow()
+    assert_same_rows(refreshed.drop("change_kind").toArrow(), at_once)
+    write_export_file(folder / f"{USAGE.name}.csv", USAGE, tables[USAGE])
+    assert_same_rows(build_train_features(spark, str(folder), kpis_dir=output).toArrow(), at_once)
+
+
+def load(spark, folder, tables):
+    """Ingest the surveys, snapshots and usage, and merge the reports."""
+    ingested, output = (TRAIN_SURVEY, TEST_SURVEY, SNAPSHOTS, USAGE), str(folder / "stored")
+    for table in (*ingested, CELL_REPORTS):
+        write_export_file(folder / f"{table.name}.csv", table, tables.get(table, []))
+    ingest_raw_exports(spark, str(folder), output, ingested)
+    with pytest.raises(FileNotFoundError, match="merged_cell_kpis"):
+        build_from_stored_tables(spark, output)
+    upsert_cell_kpis(spark, str(folder), output, "all")
+    return output
+
+
+def test_stored_tables_give_the_matrices_of_their_accepted_rows(spark, tmp_path):
+    tables = odd_rows()
+    # One spelling of one date is made the commonest, so that both ways of counting dates agree.
+    for table, usual in ((TRAIN_SURVEY, "5.10"), (TEST_SURVEY, "6.10"), (SNAPSHOTS, "1.10.24")):
+        tables[table][::2] = [{**row, table.date: usual} for row in tables[table][::2]]
+    output = load(spark, tmp_path, tables)
+    built = build_from_stored_tables(spark, output, output)
+
+    for table in (USAGE, CELL_REPORTS):
+        tables[table] = [r for r in tables[table] if r["cell_lac_id"] and r[table.date] not in BAD_DATES]
+    expected = build_train_test(spark, write_tables(tmp_path / "accepted", tables))
+    assert_same_rows(built.toArrow(), expected.toArrow())
+    assert load_matrices(spark, output).rows.count() == expected.count()
+
+
+def test_stored_dates_count_by_their_day_and_the_earliest_wins_ties(spark, tmp_path):
+    dates = ["1.9.23", "01.09.23", "1.3.24", "1.3.24", "1.3.23", None]
+    tables = {
+        TEST_SURVEY: [{"sk_id": n} for n in range(7)],
+        SNAPSHOTS: [{"sk_id": n, "snap_date": date} for n, date in enumerate(dates)],
+    }
+    snapshots = stored_inputs(spark, load(spark, tmp_path, tables)).snapshots
+    assert rows_in(snapshots.where("sk_id >= 5"), "snap_date_month") == [(9,), (9,)]

@@ -3,15 +3,24 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from cellmood.plans.features.cell_kpis import monthly_kpis, score_cell_availability
-from cellmood.plans.features.matrix import train_matrix
+from cellmood.plans.features.matrix import (
+    build_features_with_sessions,
+    build_test_features,
+    build_train_features,
+    train_matrix,
+)
 from cellmood.plans.features.summaries import subscriber_stats
+from cellmood.plans.features.train_test import build_train_test
 from cellmood.plans.modeling.splitting import assign_subscriber_folds
 from cellmood.plans.quality.audits import usage_without_kpis
 from cellmood.plans.quality.estimates import approx_cell_subscribers
 from cellmood.plans.sessions.activity import reconcile_usage_and_sessions, session_network_quality
 from cellmood.plans.sessions.daily import data_daily_rollup, join_data_sessions
+from cellmood.sources.tables import SNAPSHOTS, USAGE
 
 
 @pytest.fixture
@@ -63,3 +72,24 @@ def test_filters_reach_the_scan(plan_of):
 def test_shuffles_stay_within_their_budget(plan_of, job, n_shuffles):
     final_plan = plan_of(job).partition("== Initial Plan ==")[0]
     assert len(re.findall(r"- Exchange ", final_plan)) == n_shuffles
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    "job", [build_train_features, build_test_features, build_features_with_sessions, build_train_test]
+)
+def test_a_whole_build_passes_over_usage_and_snapshots_twice_at_most(
+    spark, tiny_dir, monkeypatch, job
+):
+    read = DataFrameReader.parquet
+    counters = {t.parquet_path(tiny_dir): spark.sparkContext.accumulator(0) for t in (USAGE, SNAPSHOTS)}
+
+    def read_and_count(reader, path):
+        rows, counter = read(reader, path), counters.get(path)
+        tick = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+        return rows if counter is None else rows.where(tick())
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_count)
+    job(spark, tiny_dir).collect()
+    passes = [counter.value / read(spark.read, path).count() for path, counter in counters.items()]
+    assert all(1 <= n <= 2 for n in passes), passes

@@ -1,14 +1,18 @@
 """What the cleaning, trial and scoring jobs leave in their output folder."""
 
+import pandas as pd
+import pytest
+
 from cellmood.operators.splits import separate_splits
 from cellmood.plans.cleaning.pruning import drop_constant_columns, drop_incomplete_columns
 from cellmood.plans.cleaning.transforms import apply_saved_cleaning, clean_as_saved
 from cellmood.plans.features.summaries import trial_run_first_rows
 from cellmood.plans.inputs import join_snapshots
 from cellmood.plans.modeling.scoring import write_subscriber_scores
+from cellmood.sources import scores as score_files
 from cellmood.sources.storage import MANIFEST, current_output
 from cellmood.sources.tables import RAW_TABLES, SNAPSHOTS, read_table
-from tests.tables import rows_in, stored_parts, stored_table
+from tests.tables import rows_in, score_parts, stored_table
 
 
 def kept_columns(report):
@@ -45,10 +49,21 @@ def test_a_trial_leaves_cut_tables_that_other_jobs_can_read(spark, odd_dir, tmp_
     assert rows_in(trial_run_first_rows(spark, cuts)) == rows_in(trial) != []
 
 
-def test_the_bare_score_column_lines_up_with_the_ids(spark, odd_dir, tmp_path):
+def test_the_bare_scores_line_up_with_the_ids_even_after_a_crash(
+    spark, odd_dir, tiny_dir, tmp_path, monkeypatch
+):
+    def stop_between_the_two_files(*_):
+        raise InterruptedError
+
     for _ in range(2):
         scores = write_subscriber_scores(spark, odd_dir, str(tmp_path))
-    parts = stored_parts(spark, tmp_path, "bare_baseline_scores")
+    monkeypatch.setattr(score_files, "write_score_column", stop_between_the_two_files)
+    with pytest.raises(InterruptedError):
+        write_subscriber_scores(spark, tiny_dir, str(tmp_path))
+
+    with_ids = score_parts(spark, tmp_path, "baseline_scores", score_files.WITH_IDS)
+    assert sorted(pd.concat(map(pd.read_csv, with_ids)).sk_id) == sorted(scores.toPandas().sk_id)
+    parts = score_parts(spark, tmp_path, "baseline_scores", score_files.BARE)
     lines = "".join(part.read_text() for part in parts).splitlines()
     bare = [(n, float(line) if line else None) for n, line in enumerate(lines, start=1)]
     assert bare == rows_in(scores, "line_no", "predicted_csi")
