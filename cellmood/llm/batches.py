@@ -69,7 +69,7 @@ def text_slices(
 
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
-    """Divide items into consecutive ``(start, stop)`` runs that pass ``limit`` by one item at most."""
+    """Divide items into ``(start, stop)`` runs that pass ``limit`` by one item at most."""
     if not len(sizes):
         return []
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit

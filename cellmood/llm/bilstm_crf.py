@@ -99,7 +99,7 @@ class BiLstmCrf:
             opened = _squash(gates @ inputs)
             opened[:, : 3 * size] += 1
             opened[:, : 3 * size] *= 0.5
-            forget, admit, show, candidate = (opened[:, n * size : (n + 1) * size] for n in range(4))
+            forget, admit, show, candidate = opened.reshape(2, 4, size, -1).swapaxes(0, 1)
             earlier, cell = cell, forget * cell
             cell += admit * candidate
             shown = _squash(cell)
@@ -165,7 +165,7 @@ class BiLstmCrf:
         hidden = np.concatenate([show * shown, inputs[:, :, -1:]], axis=2)
         n_symbols = embedding.shape[1]
         return {
-            "embedding": np.stack([np.bincount(symbols.ravel(), row, n_symbols) for row in by_symbol]),
+            "embedding": np.stack([np.bincount(symbols.ravel(), w, n_symbols) for w in by_symbol]),
             "gates": (by_gate @ inputs.mT).sum(axis=0),
             "emission": (by_score @ hidden.mT).sum(axis=0),
         }

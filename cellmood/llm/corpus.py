@@ -9,7 +9,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a folder of Parquet tables."""
+    """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` from a folder of tables."""
     return spark.read.parquet(verbatim(child(folder, f"{name}.parquet")))
 
 

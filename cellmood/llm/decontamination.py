@@ -117,7 +117,8 @@ class ItemIndex:
         fits = starts + widths <= items.bounds[item_of + 1]
         starts, widths = starts[fits], widths[fits]
         literals_before = np.concatenate([[0], np.cumsum(items.kinds == LITERAL)])
-        telling = literals_before[starts + widths] - literals_before[starts] >= criteria.min_literals
+        n_literals = literals_before[starts + widths] - literals_before[starts]
+        telling = n_literals >= criteria.min_literals
         self._windows = {}
         for width in np.unique(widths[telling]).tolist():
             chosen = starts[telling & (widths == width)]
@@ -156,7 +157,12 @@ class ItemIndex:
         is_quoted = _longest_run(ours[original == filled]) >= wanted.min_quoted
         is_refilled = coverage >= wanted.min_coverage and consistency >= wanted.min_consistency
         return Leak(
-            is_quoted or is_refilled, coverage, n_same, consistency, n_changed, ~self._item_ids[item]
+            contaminated=is_quoted or is_refilled,
+            coverage=coverage,
+            n_same=n_same,
+            slot_consistency=consistency,
+            n_changed=n_changed,
+            negated_item_id=~self._item_ids[item],
         )
 
 

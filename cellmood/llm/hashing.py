@@ -22,10 +22,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def limbs_of(data: bytes) -> np.ndarray:
+    """The eight bytes from each offset on, as one little-endian number."""
+    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+
 def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash each ``data[start:end]``, eight bytes at a time."""
-    limbs = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
-    lengths = ends - starts
+    limbs, lengths = limbs_of(data), ends - starts
     totals = mix(limbs[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)
     if len(longer):

@@ -21,7 +21,7 @@ _PRIOR_ROWS = 1.0
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``rates[y, v, u]`` is the chance that voter ``v`` fires in class ``y`` if its parent voted ``u``.
+    """``rates[y, v, u]``: the chance that voter ``v`` fires in class ``y`` after a parent's ``u``.
 
     ``parents`` gives each voter's parent, or -1. ``recalls`` and ``precisions`` are the voters'
     estimated accuracies, and ``correlations`` those of their votes beyond what the class explains.

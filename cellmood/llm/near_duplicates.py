@@ -67,7 +67,7 @@ def _sketch(similarity: Similarity, texts: pa.StringArray) -> Columns:
     sets = shingle_sets(texts, similarity.shingle_words)
     return {
         "n_shingles": [len(shingles) for shingles in sets],
-        "fingerprint": [shingles.sum().tobytes() + mix(shingles).sum().tobytes() for shingles in sets],
+        "fingerprint": [hashes.sum().tobytes() + mix(hashes).sum().tobytes() for hashes in sets],
         "sketch": [shingles[: similarity.sketch_size].view(np.int64) for shingles in sets],
     }
 
@@ -104,4 +104,5 @@ def _memberships(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     most_typical = F.min(F.struct("n_private", "doc_id"))["doc_id"].alias("hub")
     lists = postings.groupBy("value").agg(most_typical, F.count("*").alias("n_members"))
     hubs = materialize(lists.where("n_members > 1").select("value", "hub"))
-    return materialize(postings.join(hubs, "value").select("hub", "doc_id", "n_shingles").distinct())
+    members = postings.join(hubs, "value").select("hub", "doc_id", "n_shingles")
+    return materialize(members.distinct())

@@ -32,10 +32,9 @@ _LINKS = "hub long, doc_id long, root long, reaches_hub boolean"
 def confirm_links(
     memberships: DataFrame, texts: DataFrame, similarity: Similarity, block_documents: int
 ) -> DataFrame:
-    """Pairs of ``doc_id`` and ``root`` that connect exactly what the links in any one hub's
-    neighbourhood connect.
+    """Pairs of ``doc_id`` and ``root`` that connect just what the neighbourhoods' links connect.
 
-    ``memberships`` has ``hub``, ``doc_id`` and ``n_shingles``; ``texts`` has ``doc_id`` and ``text``.
+    ``memberships`` has ``hub``, ``doc_id`` and ``n_shingles``; ``texts`` has each id's ``text``.
     """
     crowded = materialize(_block_counts(memberships, block_documents).where("n_blocks > 1"))
     sized = join_lookup(memberships, crowded, ["hub"], "left").fillna({"n_blocks": 1})
@@ -69,7 +68,8 @@ def _plausible_members(members: DataFrame, strays: DataFrame, similarity: Simila
         .groupBy("hub", "doc_id")
         .agg(F.sum("n_private").alias("n_private"), F.max("is_stray").alias("is_stray"))
     )
-    known = members.join(facts, ["hub", "doc_id"], "left").fillna({"n_private": 0, "is_stray": False})
+    defaults = {"n_private": 0, "is_stray": False}
+    known = members.join(facts, ["hub", "doc_id"], "left").fillna(defaults)
     is_plausible = f"100 * (n_shingles - n_private) >= {similarity.min_percent} * n_shingles"
     return materialize(known.where(is_plausible).drop("n_blocks"))
 

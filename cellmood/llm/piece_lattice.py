@@ -78,7 +78,7 @@ class Segmenter:
         self._pair_scores: dict[int, float] = {}
 
     def segment(self, text: str) -> list[int]:
-        """The ids on the best path. Ties go to the longer last piece; unknown characters to bytes."""
+        """The ids on the best path. Ties go to the longer piece; unknown characters to bytes."""
         automaton, scores, is_bpe = self._automaton, self._model.scores, self._is_bpe
         piece_of, depth, output = automaton.piece, automaton.depth, automaton.output
         best, last, state = [0.0], [_NO_PIECE], 0
@@ -92,7 +92,7 @@ class Segmenter:
                 if best[start] + gain > top:
                     top, chosen = best[start] + gain, piece
                     if is_bpe:
-                        break  # Merging has one outcome, so no other piece can follow its neighbour.
+                        break  # Merging has one outcome, so no other piece can end here.
                 match = output[match]
             if character not in self._score_of and best[-1] + self._unknown_score > top:
                 top, chosen = best[-1] + self._unknown_score, _NO_PIECE

@@ -48,7 +48,7 @@ _SYMBOLS = np.array(
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network and of its fit, which uses at most ``max_examples`` labelled texts."""
+    """The size of the network and of its fit, which uses at most ``max_examples`` texts."""
 
     max_examples: int = 8_000
     example_chars: int = 72

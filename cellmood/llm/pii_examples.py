@@ -109,4 +109,5 @@ def _fill(form: str, context: list[str], draw: random.Random) -> str:
         invented = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 8)))
         return borrowed if borrowed and draw.random() < 0.5 else invented
 
-    return "".join(word() if mark == "W" else draw.choice(_CHOICES.get(mark, mark)) for mark in form)
+    marks = (word() if mark == "W" else draw.choice(_CHOICES.get(mark, mark)) for mark in form)
+    return "".join(marks)

@@ -18,7 +18,7 @@ class Span(NamedTuple):
 # Every match has one of these characters.
 TELLTALE = "[0-9@]"
 
-# Matching a run without a domain as well, and not starting inside a number, keeps the search linear.
+# Also matching a run without a domain, and not starting inside a number, keeps the search linear.
 _PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"),
     "ip": re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}"),

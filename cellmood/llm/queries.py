@@ -131,7 +131,8 @@ def _span_report(found: DataFrame, base: str, spans: str, kinds: Sequence[str])
     """Counts by kind and a digest of the ``base`` spans, and all ``spans`` as text."""
     listing = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
     counts = {
-        f"n_{kind}": f"bigint(size(filter({base}, s -> s.kind = {literal(kind)})))" for kind in kinds
+        f"n_{kind}": f"bigint(size(filter({base}, s -> s.kind = {literal(kind)})))"
+        for kind in kinds
     }
     texts = {"base_sha256": f"sha2({listing(base)}, 256)", "spans": listing(spans)}
     return project(found, ["doc_id"], counts | texts)

@@ -52,7 +52,7 @@ _RUN = "[0-9]+|[A-Z]+|[a-z]+|[^0-9A-Za-z]+"
 
 
 def let(bindings: dict[str, str], body: str) -> str:
-    """Expression: ``body``, with each name bound once to its value. Later values see earlier ones."""
+    """Expression: ``body``, with each name's value computed once. Later values see earlier ones."""
     for name, value in reversed(bindings.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"
     return body

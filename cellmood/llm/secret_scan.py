@@ -101,12 +101,13 @@ def _random_tokens(thresholds: Thresholds) -> str:
         "weight": "double(length(hit.found))",
         "p": f"if(tests.p_random < {literal(thresholds.patterned_below)}, 1, tests.p_ordinary)",
     }
-    tested = f"transform({tokens}, hit -> {let({'tests': battery('hit.found')}, struct_of(member))})"
+    result = let({"tests": battery("hit.found")}, struct_of(member))
+    tested = f"transform({tokens}, hit -> {result})"
     return discoveries(tested, thresholds.false_discovery_rate)
 
 
 def _located(pattern: str, is_wanted: str = "true") -> str:
-    """Expression: each match's ``start``, ``end`` and ``found`` text; none if no ``piece`` is wanted.
+    """Expression: each match's ``start``, ``end`` and ``found`` text, if any ``piece`` is wanted.
 
     Spark has no function for the places of all matches, so they are added up from the lengths of
     the matches and of the gaps between them.

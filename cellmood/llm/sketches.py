@@ -103,7 +103,7 @@ def _inverted_lists(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _union_sketch(a: np.ndarray, b: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per pair of sketches: how many of the union's k smallest values both hold, and their number."""
+    """Per pair of sketches: how many values of the union's sketch both hold, and its size."""
     merged = np.sort(np.concatenate([a, b], axis=1), axis=1)
     is_new = np.diff(merged, axis=1, prepend=-1) != 0
     is_retained = (np.cumsum(is_new, axis=1, dtype=np.int32) <= a.shape[1]) & (merged != padding)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmood.llm.batches import ship_library, text_slices
-from cellmood.llm.hashing import GOLDEN, HASH, HashIndex, mix, run_starts
+from cellmood.llm.hashing import GOLDEN, HASH, HashIndex, limbs_of, mix, run_starts
 from cellmood.llm.words import NOT_PUNCTUATION, Words, blank_symbols, hash_words
 
 # A stem is the first so many bytes of a word, which its inflections and compounds share.
@@ -41,7 +41,7 @@ class Terms:
     def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
         """The word that each term occurs in, and the term's hash."""
         words = self.words
-        heads = np.ndarray(len(words.data), "<u8", words.data + bytes(8), strides=(1,))[words.starts]
+        heads = limbs_of(words.data)[words.starts]
         sizes = words.ends - words.starts
         holders, hashes = [np.arange(len(heads))], [words.hashes]
         for n_bytes in STEM_BYTES:
@@ -57,11 +57,12 @@ class Vocabulary:
         self._index, self._must_recur = HashIndex(entries["term"]), entries["recurring"]
 
     def find(self, terms: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word with an entry's term, that entry's position, and whether it holds in the text."""
+        """Each word with an entry's term, the entry's position, and whether it holds there."""
         (holders, hashes), words = terms.occurrences, terms.words
         found, entries = self._index.join(hashes)
         texts = words.text_of[holders[found]]
-        _, pair_of, counts = np.unique(texts << 32 | entries, return_inverse=True, return_counts=True)
+        pairs = texts << 32 | entries
+        _, pair_of, counts = np.unique(pairs, return_inverse=True, return_counts=True)
         holds = ~self._must_recur[entries] | _recurs(counts[pair_of], words.counts[texts])
         return holders[found], entries, holds
 
@@ -103,7 +104,8 @@ def telling_terms(
     )
     halves = (f"p * ln(p / {base_rate}D)", f"(1 - p) * ln((1 - p) / {1 - base_rate}D)")
     evidence = F.expr(f"round(n * ({halves[0]} + coalesce({halves[1]}, 0)), 6)")
-    telling = totals.where((F.col("p") >= max(min_precision, base_rate)) & (evidence >= min_evidence))
+    is_precise = F.col("p") >= max(min_precision, base_rate)
+    telling = totals.where(is_precise & (evidence >= min_evidence))
     strongest = telling.orderBy(evidence.desc(), "term", "recurring").limit(max_terms)
     return np.array([(row.term % 2**64, row.recurring) for row in strongest.collect()], ENTRY)
 

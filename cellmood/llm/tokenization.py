@@ -26,7 +26,7 @@ _MAX_REMEMBERED_CHARS = 32
 
 
 def load_model(spark: SparkSession, path: str | None = None) -> PieceModel:
-    """Read a ``.model`` file; by default, :data:`DEFAULT_MODEL` in the folder ``$TOKENIZER_DIR``."""
+    """Read a ``.model`` file; by default, :data:`DEFAULT_MODEL` in ``$TOKENIZER_DIR``."""
     if path is None:
         path = "file://" + child(os.path.abspath(os.environ["TOKENIZER_DIR"]), DEFAULT_MODEL)
     return PieceModel.parse(read_file(spark, path))

@@ -182,7 +182,7 @@ def _incidence(features: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _fit_weights(
     features: pa.Table, voters: Voters, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Minimize the penalized cross-entropy. Terms and hits may only raise a score, length only lower it."""
+    """Minimize the penalized cross-entropy. Only the constant may have a negative weight."""
     targets, (rows, terms) = features["target"].to_numpy(), _incidence(features)
     width = 2 + 3 * len(voters.names)
     summaries = features["summary"].combine_chunks().flatten().to_numpy().reshape(-1, width)
@@ -191,7 +191,8 @@ def _fit_weights(
     optimizer = Adam(weights, rate=0.2, n_steps=training.n_steps)
     for _ in range(training.n_steps):
         margins = summaries @ weights["summary"]
-        errors = _logistic(margins + np.bincount(rows, weights["terms"][terms], len(targets))) - targets
+        margins += np.bincount(rows, weights["terms"][terms], len(targets))
+        errors = _logistic(margins) - targets
         gradients = {name: training.l2_penalty * values for name, values in weights.items()}
         gradients["summary"][0] = 0
         gradients["summary"] += errors @ summaries

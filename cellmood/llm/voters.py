@@ -21,7 +21,7 @@ LEXICONS = MappingProxyType(
 # Turns of phrase and of typography that often go with abuse.
 PATTERNS = MappingProxyType(
     {
-        "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a (?:complete|total|little))\b",
+        "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|a (?:complete|total))\b",
         "threat": r"(?i)\b(?:(?:kill|hurt|strangle) (?:you|yourself)|go die|drop dead)\b",
         "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|nobody (?:likes|wants) you)\b",
         "masked_swearing": r"(?i)\b(?:f[*#@]{1,3}(?:ck|k|ing)|sh[*#1!]t|b[*#1!]tch|a[*$]{2}hole)\b",

@@ -30,7 +30,8 @@ def documents(
 ) -> DataFrame:
     """A frame of ``doc_id`` and ``text``, numbered from 0 unless ids are given."""
     numbers = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
-    return spark.createDataFrame(pa.table({"doc_id": numbers, "text": pa.array(texts, pa.string())}))
+    columns = {"doc_id": numbers, "text": pa.array(texts, pa.string())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def by_id(frame: DataFrame, key: str = "doc_id") -> list[dict]:

@@ -59,9 +59,11 @@ def test_blocks_change_nothing_and_ties_go_to_the_smallest_id(spark):
 
 def test_the_sample_corpus_is_marked_as_by_plain_search(spark, small_dir):
     docs, items = (
-        pq.read_table(f"{small_dir}/{name}.parquet").to_pylist() for name in ("documents", "benchmark")
+        pq.read_table(f"{small_dir}/{name}.parquet").to_pylist()
+        for name in ("documents", "benchmark")
     )
     passages = [item["text"].upper() for item in items]
-    holding = {doc["doc_id"] for doc in docs if any(map(doc["text"].upper().__contains__, passages))}
+    texts = {doc["doc_id"]: doc["text"].upper() for doc in docs}
+    holding = {doc_id for doc_id, text in texts.items() if any(p in text for p in passages)}
     marked = benchmark_contamination(spark, small_dir).where("contaminated").collect()
     assert {row.doc_id for row in marked} == holding != set()

@@ -28,7 +28,7 @@ def plain_components(texts, width, percent):
 
 
 @pytest.mark.parametrize("block_documents", [16, 512])
-def test_crowded_groups_chains_and_boilerplate_lose_no_link(spark, as_on_a_cluster, block_documents):
+def test_crowds_chains_and_boilerplate_lose_no_link(spark, as_on_a_cluster, block_documents):
     texts = [edited(prose(150, 0), n % 6, n) for n in range(150)]
     texts += [edited(texts[n], 1, 1_000 + n) for n in range(4, 150, 6)]
     texts += [f"{prose(60, 1)} {prose(2 + n % 20, 100 + n)}" for n in range(100)]

@@ -22,7 +22,10 @@ from tests.llm.samples import by_id, documents, prose
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found, digits: max(map(int, found.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 16 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+",
+        lambda found, digits: 16 <= len(digits) <= 19 and passes_luhn(digits),
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found, digits: 8 <= len(digits) <= 15),
 }
 
@@ -62,7 +65,8 @@ def network():
 
 
 def test_gradients_equal_finite_differences(network):
-    symbols, tags = np.array([[0, 1, 2, 3, 1], [3, 3, 0, 1, 2]]).T, np.array([[0, 1, 2, 0, 1], [1, 2, 2, 1, 0]]).T
+    symbols = np.array([[0, 1, 2, 3, 1], [3, 3, 0, 1, 2]]).T
+    tags = np.array([[0, 1, 2, 0, 1], [1, 2, 2, 1, 0]]).T
     loss, gradients = network.loss_and_gradients(symbols, tags)
     for name, values in network.weights.items():
         for index in np.ndindex(values.shape):
@@ -85,7 +89,8 @@ def test_viterbi_finds_the_likeliest_of_all_taggings(network):
 def test_the_tagger_is_accurate_on_text_it_never_saw(tagger):
     draw = random.Random(7)
     texts, spans = zip(*(make_snippet(prose(40, seed), draw) for seed in range(2_000)))
-    wanted = {(n, span) for n, own in enumerate(spans) for span in own if is_plausible(texts[n], span)}
+    planted = [(n, span) for n, own in enumerate(spans) for span in own]
+    wanted = {(n, span) for n, span in planted if is_plausible(texts[n], span)}
     found = {(n, span) for n, own in enumerate(tagger.tag(texts)) for span in own}
     assert len(found & wanted) > 0.93 * len(wanted)
     assert len(found & wanted) > 0.97 * len(found)

@@ -13,7 +13,8 @@ ITEM = prose(25, 1_000)
 
 
 def write_corpus(folder, rows):
-    ids, texts = pa.array([n for n, _ in rows], pa.int64()), pa.array([t for _, t in rows], pa.string())
+    ids = pa.array([doc_id for doc_id, _ in rows], pa.int64())
+    texts = pa.array([text for _, text in rows], pa.string())
     nothing = pa.nulls(len(rows), pa.string())
     extra = dict.fromkeys(["lang", "source", "score", "contaminated", "original"], nothing)
     tables = {
@@ -27,7 +28,7 @@ def write_corpus(folder, rows):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, piece_model):
-    texts = {n: prose(90, n) + (" you stupid worthless scum" if n % 10 == 0 else "") for n in range(200)}
+    texts = {n: prose(90, n) + " you stupid worthless scum" * (n % 10 == 0) for n in range(200)}
     texts |= {201: texts[1], 202: edited(texts[2], 1, 0), 203: f"{prose(50, 203)} {ITEM}"}
     texts |= {204: "its password=not-a-real-one here", 205: None, 206: "", 207: prose(30_000, 207)}
     folder = write_corpus(tmp_path, [*texts.items(), (5, texts[5]), (None, "no id")])

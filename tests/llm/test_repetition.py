@@ -41,6 +41,6 @@ def test_all_shares_equal_the_plain_ones(spark):
 
 def test_only_texts_that_repeat_much_are_repetitive(spark):
     body, refrain = "\n".join(prose(30, line) for line in range(10)), prose(12, 99)
-    texts = [body, body, f"{refrain}\n{body}\n{refrain}", f"{body} " + f"{refrain} " * 8, "spam\n" * 9]
+    texts = [body, body, f"{refrain}\n{body}\n{refrain}", body + f" {refrain}" * 8, "spam\n" * 9]
     rows = by_id(measure_repetition(documents(spark, texts).coalesce(1)))
     assert [row["repetitive"] for row in rows] == [False, False, False, True, True]

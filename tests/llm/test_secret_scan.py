@@ -49,10 +49,12 @@ def test_pattern_spans_equal_those_of_plain_matching(spark, tmp_path):
 
 def test_random_keys_are_found_and_identifiers_are_not(spark):
     draw = random.Random(1)
-    alphabets = [BASE62, BASE62 + "+/", BASE62 + "-_", string.ascii_uppercase + "234567", BASE62[:16]]
+    base32 = string.ascii_uppercase + "234567"
+    alphabets = [BASE62, BASE62 + "+/", BASE62 + "-_", base32, BASE62[:16]]
     keys = ["".join(draw.choices(letters, k=40)) for letters in alphabets for _ in range(60)]
     nouns = "user account session manager factory request handler buffer index table value".split()
-    names = ["".join(map(str.title, draw.sample(nouns, 4))) + draw.choice("2 64 ".split(" ")) for _ in keys]
+    endings = ["2", "64", ""]
+    names = ["".join(map(str.title, draw.sample(nouns, 4))) + draw.choice(endings) for _ in keys]
     filler = [BASE62, "DEADBEEF01" * 4, "Ab1" * 12, "src/main/java/org/Example2/Main", "1" * 22]
     rows = by_id(scan_secrets(documents(spark, [f"é {word}." for word in keys + names + filler])))
     found = [row["secrets"] for row in rows]
@@ -70,7 +72,8 @@ def test_the_statistics_equal_their_definitions(spark):
     assert result.encoding == "base62"
     assert result.chi_squared == pytest.approx(chi_squared)
     assert result.n_runs == 1 + np.count_nonzero(np.diff(np.digitize(symbols, [10, 36])))
-    assert result.serial_correlation == pytest.approx(centred @ np.roll(centred, 1) / (centred @ centred))
+    serial_correlation = centred @ np.roll(centred, 1) / (centred @ centred)
+    assert result.serial_correlation == pytest.approx(serial_correlation)
     for z, tail in spark.range(-4, 9).selectExpr("id", upper_tail("double(id)")).collect():
         assert tail == pytest.approx(math.erfc(z / math.sqrt(2)) / 2, rel=0.003)
 

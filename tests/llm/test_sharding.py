@@ -48,7 +48,7 @@ def test_the_rows_are_shuffled_once_and_without_python(spark):
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS * 2])
 def test_odd_rows_all_get_a_slot(spark, tmp_path, texts):
     ids = [None, 1, 1, 2, 3, 4, 5] * 2 if texts else []
-    extra = {name: F.create_map(F.lit("a"), "doc_id") for name in ("slot", "bucket", "record", "a.b")}
+    extra = dict.fromkeys(("slot", "bucket", "record", "a.b"), F.create_map(F.lit("a"), "doc_id"))
     docs = documents(spark, texts, ids).withColumns(extra)
     stored = write_shards(shuffle_into_shards(docs, 16), str(tmp_path / "shards"))
     assert stored.columns == ["doc_id", "text", "bucket", "record", "a.b", "shard", "slot"]

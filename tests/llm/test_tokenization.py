@@ -27,7 +27,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, small_dir, piece_m
     texts += pq.read_table(f"{small_dir}/documents.parquet")["text"].to_pylist()
     tokens = encode_documents(documents(spark, texts), piece_model)
     rows = by_id(tokens)
-    assert [row["token_ids"] for row in rows] == SentencePieceProcessor(model_proto=model_file).encode(texts)
+    library = SentencePieceProcessor(model_proto=model_file)
+    assert [row["token_ids"] for row in rows] == library.encode(texts)
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) for row in rows)
     assert [row["text"] for row in by_id(decode_documents(tokens, piece_model))] == texts
 
@@ -40,13 +41,13 @@ def test_a_literal_space_mark_survives(piece_model):
 def test_odd_ids_decode_to_defined_text(piece_model):
     codec = PieceCodec(piece_model)
     word = codec.encode(pa.array(["word"]))[0].as_py()
-    lists = pa.array([None, [], [1, *word, 2], [1], [3 + 0xFF], [None, 10**6]], pa.list_(pa.int32()))
+    lists = pa.array([None, [], [1, *word, 2], [1], [3 + 0xFF], [None, 10**6]])
     assert codec.decode(lists).to_pylist() == ["", "", "word", "", "�", " ⁇ " * 2]
 
 
 def test_a_unigram_model_gets_the_best_of_all_segmentations():
     draw = random.Random(1)
-    pieces = {"a", "b", " ", *("".join(draw.choices("ab ", k=draw.randint(2, 5))) for _ in range(40))}
+    pieces = {*"ab ", *("".join(draw.choices("ab ", k=draw.randint(2, 5))) for _ in range(40))}
     scores = {piece: -draw.uniform(1, 9) for piece in sorted(pieces)}
     model = PieceModel(
         pieces=(*scores, *(f"<0x{byte:02X}>" for byte in range(256))),

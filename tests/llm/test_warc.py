@@ -14,8 +14,9 @@ SCHEMA = "page_id long, url string, html string, payload int"
 HOSTS = ["example.com", "blog.example.com", "example.com:8080", "example-two.com", "example.org"]
 
 # A third of the pages have one URL, and a quarter have one payload.
+HOT_URL = "http://hot.example.net/"
 PAGES = [
-    (n, f"https://{HOSTS[n % 5]}/{n}" if n % 3 else "http://hot.example.net/", prose(30, n % 4 and n), 0)
+    (n, f"https://{HOSTS[n % 5]}/{n}" if n % 3 else HOT_URL, prose(30, n % 4 and n), 0)
     for n in range(240)
 ]
 
@@ -24,7 +25,8 @@ PAGES = [
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("warc") / "an archive"
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    write_archive(report_frame(spark, PAGES, SCHEMA), str(path), file_bytes=5_000, lines_per_block=7)
+    pages = report_frame(spark, PAGES, SCHEMA)
+    write_archive(pages, str(path), file_bytes=5_000, lines_per_block=7)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     return path
 
@@ -91,5 +93,6 @@ def test_a_payload_that_belies_its_digest_is_refused():
 
 
 def test_url_keys_reverse_the_host_and_drop_what_does_not_matter():
-    assert url_key("https://me@WWW.Blog.Example.com:443/P?b=2&a=1#x") == "com,example,blog)/P?a=1&b=2"
+    url = "https://me@WWW.Blog.Example.com:443/P?b=2&a=1#x"
+    assert url_key(url) == "com,example,blog)/P?a=1&b=2"
     assert url_key("http://example.com:8080") == "com,example:8080)/"

@@ -30,7 +30,7 @@ def test_words_are_split_like_the_pattern_and_equal_only_if_they_are(texts):
 @given(st.lists(st.integers(0, 9)), st.lists(st.integers(0, 12)))
 def test_a_hash_index_finds_every_equal_pair(keys, probes):
     pairs = HashIndex(mix(np.array(keys, np.uint64))).join(mix(np.array(probes, np.uint64)))
-    expected = [(i, j) for i, probe in enumerate(probes) for j, key in enumerate(keys) if key == probe]
+    expected = [(i, j) for i, p in enumerate(probes) for j, key in enumerate(keys) if key == p]
     assert list(zip(*pairs)) == expected
 
 
