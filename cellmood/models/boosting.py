@@ -107,7 +107,9 @@ class BoostedModel:
         One pass finds the row's leaf in every tree, and the leaves' values are then accumulated.
         """
         margins = """aggregate(
-            values, array(0D), (so_far, step) -> array_append(so_far, element_at(so_far, -1) + step))"""
+            values,
+            array(0D),
+            (so_far, step) -> array_append(so_far, element_at(so_far, -1) + step))"""
         leaves = self.route(vectors, ["label"])
         staged = leaves.selectExpr("label", f"posexplode({margins}) AS (round_no, margin)")
         return staged.where("round_no > 0")
@@ -150,7 +152,7 @@ def fit_boosted_trees(
     """Fit all rounds on the given rows.
 
     The model follows from the rows and ``params`` alone. MLlib samples rows by position to choose
-    its bins, so they are first put in a layout that depends on neither the input's nor the cluster's.
+    its bins, so they first get a layout that depends on neither the input's nor the cluster.
     """
     n_rows = vectors.count()
     if n_rows == 0:

@@ -37,7 +37,7 @@ def owner_column(vectors: DataFrame) -> str:
 
 @dataclass(frozen=True)
 class CategoryRates:
-    """Per feature ``position`` and ``code``: the ``rates`` over the first 0 to all of the blocks."""
+    """Per feature ``position`` and ``code``: the ``rates`` over the first 0 to all blocks."""
 
     space: FeatureSpace
     table: DataFrame
@@ -51,13 +51,15 @@ class CategoryRates:
         ]
         if not codes:
             return cls(space, report_frame(vectors.sparkSession, [], _SCHEMA))
-        stacked = vectors.selectExpr("label", f"{_own_block(vectors, seed)} AS block", rows_of(codes))
-        counts = aggregate(stacked, ["position", "code", "block"], {"n": "count(1)", "p": "sum(label)"})
+        block = f"{_own_block(vectors, seed)} AS block"
+        stacked = vectors.selectExpr("label", block, rows_of(codes))
+        category = ["position", "code"]
+        counts = aggregate(stacked, [*category, "block"], {"n": "count(1)", "p": "sum(label)"})
         rates = (
             smoothed_rate(f"sum(if(block < {n}, p, 0))", f"sum(if(block < {n}, n, 0))")
             for n in range(N_BLOCKS + 1)
         )
-        return cls(space, materialize(aggregate(counts, ["position", "code"], {"rates": array_of(rates)})))
+        return cls(space, materialize(aggregate(counts, category, {"rates": array_of(rates)})))
 
     def for_fitting(self, vectors: DataFrame, seed: int, name: str) -> DataFrame:
         """Add as ``name`` the features of the fitted rows, with rates from the earlier blocks."""

@@ -74,7 +74,8 @@ class Ensemble:
         spark = SparkSession.active()
         saves = (partial(m.model.save, spark, child(path, f"fold-{m.fold}")) for m in self.members)
         side_by_side(spark, saves)
-        write_manifest(spark, path, [(m.fold, m.validation_auc, m.holdout_auc) for m in self.members])
+        aucs = [(m.fold, m.validation_auc, m.holdout_auc) for m in self.members]
+        write_manifest(spark, path, aucs)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:

@@ -42,7 +42,8 @@ def _of_columns(columns: np.ndarray) -> Moments:
     """Masked matrix products give all pairs at once, with each column centred near its median."""
     filled = np.isfinite(columns)
     pattern_numbers = {}
-    pattern_of = [pattern_numbers.setdefault(rows.tobytes(), len(pattern_numbers)) for rows in filled]
+    patterns = (rows.tobytes() for rows in filled)
+    pattern_of = [pattern_numbers.setdefault(rows, len(pattern_numbers)) for rows in patterns]
     masks = np.array([np.frombuffer(rows, bool) for rows in pattern_numbers], float)
     leading = (np.sort(values[rows][:99]) for values, rows in zip(columns, filled))
     centre = np.array([[values[len(values) // 2] if len(values) else 0.0] for values in leading])

@@ -41,7 +41,8 @@ def join_lookup(
     n_salts = (hot or HotKeys(facts, keys)).n_salts(keys)
     if n_salts is None and how == "inner":
         return facts.join(lookup, list(keys))
-    if n_salts is None and len(keys) > 1 and isinstance(facts.schema[keys[-1]].dataType, NumericType):
+    ends_in_number = isinstance(facts.schema[keys[-1]].dataType, NumericType)
+    if n_salts is None and len(keys) > 1 and ends_in_number:
         return _left_join_scattering_nulls(facts, lookup, keys)
     facts, lookup = _salt(facts, lookup, keys, n_salts or "1", "_salt")
     return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
@@ -80,7 +81,8 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     columns = list(dict.fromkeys([*keys, *left.columns, *right.columns]))
     for small, streamed in ((left, right), (right, left)):
         if _is_broadcastable(small):
-            if not aggregate(small, keys, {"_n": "count(1)"}).where(f"_n > {MAX_FAN_OUT}").isEmpty():
+            copies = aggregate(small, keys, {"_n": "count(1)"})
+            if not copies.where(f"_n > {MAX_FAN_OUT}").isEmpty():
                 streamed = streamed.repartition(shuffle_partitions(streamed))
             return project(streamed.join(F.broadcast(small), list(keys)), columns)
     of_left, of_right = (
@@ -92,7 +94,9 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return project(left.join(right, [*keys, "_left_salt", "_right_salt"]), columns)
 
 
-def _left_join_scattering_nulls(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _left_join_scattering_nulls(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Spread the rows with a null key without a salt, so that the lookup keeps its partitioning.
 
     Such a row matches nothing as long as its first key is null, whatever its last key holds.

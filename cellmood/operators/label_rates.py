@@ -32,7 +32,7 @@ def ordered_label_rates(
     """
     rows = project(frame, [*keys, *columns], {"_order": order, "_label": label})
     stacked = stack_columns(rows, columns, [*keys, "_order", "_label"], "int")
-    place = "named_struct('position', position, 'code', value, 'last', _order IS NULL, 'order', _order)"
+    place = "struct(position, value AS code, _order IS NULL AS is_last, _order)"
     placed = with_columns(stacked, {"place": place})
     tallies = aggregate(placed, ["place"], {"n": "count(_label)", "p": "count_if(_label = 1)"})
     running, _ = running_totals(tallies, "place", {"n_so_far": "n", "p_so_far": "p"})

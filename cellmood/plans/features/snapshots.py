@@ -51,7 +51,7 @@ def with_date_fields(
     formats: Mapping[str, DateFormat] = DATE_FORMATS,
     usual: UsualDates | None = None,
 ) -> DataFrame:
-    """Split the dates into month and day. Missing ones take ``usual``, or else their split's own."""
+    """Split the dates into month and day. Missing ones take ``usual``, or else their split's."""
     filled = fill_dates(undated, formats, usual or usual_dates(undated, formats, SPLIT), SPLIT)
     fields = [f"{date}_{field}" for date in formats for field in MONTH_AND_DAY]
     others = [name for name in undated.columns if name not in (*_SUBSCRIBER_COLUMNS, *formats)]

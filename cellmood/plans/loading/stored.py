@@ -59,7 +59,7 @@ def build_from_stored_tables(
 ) -> DataFrame:
     """Make and save both matrices from the validated tables and the merged KPI lookup alone.
 
-    ``stored_dir`` is the output folder of ``ingest_raw_exports`` and ``upsert_cell_kpis``. What they
+    ``stored_dir`` is the output of ``ingest_raw_exports`` and ``upsert_cell_kpis``. What they
     quarantined counts nowhere; all else is as in ``build_train_test``.
     """
     inputs = stored_inputs(spark, stored_dir)

@@ -91,7 +91,8 @@ def stream_delimited(
     """
     file_schema = _file_schema(spark, path, schema, sep)
     scan = _scan_whole_files if multiline else _scan_lines
-    rows = scan(spark.readStream.options(**ARRIVAL_OPTIONS), path, file_schema, sep, malformed_column)
+    reader = spark.readStream.options(**ARRIVAL_OPTIONS)
+    rows = scan(reader, path, file_schema, sep, malformed_column)
     return _declared(rows, schema, malformed_column)
 
 

@@ -22,7 +22,8 @@ _START = DATA_SESSIONS.date
 _START_FIELDS = {f"{_START}_{field}": field for field in DATA_SESSIONS.date_format.fields}
 _INGEST_SCHEMA = f"""
     part string, kind string, status string, {SUBSCRIBER} long, {CELL} long, amount double,
-    {" int, ".join(_START_FIELDS)} int, {_START} string, amount_text string, {MALFORMED_LINE} string"""
+    {" int, ".join(_START_FIELDS)} int,
+    {_START} string, amount_text string, {MALFORMED_LINE} string"""
 
 
 def start_session_ingest(

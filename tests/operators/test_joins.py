@@ -68,8 +68,8 @@ def test_a_large_fan_out_is_spread_even_from_a_broadcast(spark):
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("keys", [["key"], ["key", "month"], ["month", "key"]])
 def test_null_keys_meet_in_no_one_task_however_few_they_are(spark, lookup, keys):
-    facts = spark.range(0, N_FACTS, 1, 8).selectExpr("nullif(id % 100, 0) AS key", "5 AS month")
-    lookup = lookup.selectExpr("*", "5 AS month").select(*keys, "looked_up")
+    facts = spark.range(0, N_FACTS, 1, 8).selectExpr("nullif(id % 100, 0) AS key", "1 AS month")
+    lookup = lookup.selectExpr("*", "key % 3 AS month").select(*keys, "looked_up")
     joined = join_lookup(facts, lookup, keys, "left")
     assert rows_in(joined) == rows_in(facts.join(lookup, keys, "left"))
     placed = joined.selectExpr("key", "spark_partition_id()").collect()
@@ -84,7 +84,8 @@ def test_with_many_partitions_a_tiny_share_is_hot_and_gets_few_salts(spark):
     own.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "8")
     rows = own.range(0, 3_000_000, 1, 4).selectExpr("if(id % 2500 = 0, -1, id % 9973) AS key")
     n_salts = HotKeys(rows, ["key"]).n_salts(["key"])
-    assert rows_in(frame_of(own, "key long", -1, 5).selectExpr("key", n_salts)) == [(-1, 16), (5, 1)]
+    salted = frame_of(own, "key long", -1, 5).selectExpr("key", n_salts)
+    assert rows_in(salted) == [(-1, 16), (5, 1)]
 
 
 def test_null_keys_never_match(spark):

@@ -112,12 +112,14 @@ def test_sessions_repeat_a_cell_row_for_each_call_day(spark, input_dir, tmp_path
 
 def test_sessions_reach_the_test_split_and_the_models(spark, tmp_path):
     ids = range(10, 40)
-    calls = [{**session(day, n), "sk_id": 3} for day, n in (("1.10", "2"), ("2.10", "6"), ("3.10", "7"))]
+    minutes = {"1.10": "2", "2.10": "6", "3.10": "7"}
+    calls = [{**session(day, amount), "sk_id": 3} for day, amount in minutes.items()]
+    of_train = [usage(n, 10, "5", "1") for n in ids]
     tables = {
         TRAIN_SURVEY: [{"sk_id": n, "csi": n % 2} for n in ids],
         TEST_SURVEY: [{"sk_id": 3}, {"sk_id": 4}],
         SNAPSHOTS: [{"sk_id": n, "snap_date": "1.10.24", "act": n % 3} for n in (3, *ids)],
-        USAGE: [usage(3, 10, "1", "1"), usage(3, 11, "9", "1"), *(usage(n, 10, "5", "1") for n in ids)],
+        USAGE: [usage(3, 10, "1", "1"), usage(3, 11, "9", "1"), *of_train],
         CELL_REPORTS: [{"cell_lac_id": 10, "t_date": "01.10"}],
         VOICE_SESSIONS: calls,
         DATA_SESSIONS: calls[:2],

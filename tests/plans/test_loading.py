@@ -170,7 +170,8 @@ def test_stored_tables_give_the_matrices_of_their_accepted_rows(spark, tmp_path)
     built = build_from_stored_tables(spark, output, output)
 
     for table in (USAGE, CELL_REPORTS):
-        tables[table] = [r for r in tables[table] if r["cell_lac_id"] and r[table.date] not in BAD_DATES]
+        placed = (row for row in tables[table] if row["cell_lac_id"])
+        tables[table] = [row for row in placed if row[table.date] not in BAD_DATES]
     expected = build_train_test(spark, write_tables(tmp_path / "accepted", tables))
     assert_same_rows(built.toArrow(), expected.toArrow())
     assert load_matrices(spark, output).rows.count() == expected.count()

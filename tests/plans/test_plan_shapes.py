@@ -76,13 +76,15 @@ def test_shuffles_stay_within_their_budget(plan_of, job, n_shuffles):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize(
-    "job", [build_train_features, build_test_features, build_features_with_sessions, build_train_test]
+    "job",
+    [build_train_features, build_test_features, build_features_with_sessions, build_train_test],
 )
 def test_a_whole_build_passes_over_usage_and_snapshots_twice_at_most(
     spark, tiny_dir, monkeypatch, job
 ):
     read = DataFrameReader.parquet
-    counters = {t.parquet_path(tiny_dir): spark.sparkContext.accumulator(0) for t in (USAGE, SNAPSHOTS)}
+    paths = (table.parquet_path(tiny_dir) for table in (USAGE, SNAPSHOTS))
+    counters = {path: spark.sparkContext.accumulator(0) for path in paths}
 
     def read_and_count(reader, path):
         rows, counter = read(reader, path), counters.get(path)

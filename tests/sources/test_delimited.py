@@ -22,7 +22,8 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, line_breaks):
     frame = frame_of(spark, "text string, nth int", *((text, n) for n, text in enumerate(texts)))
     write_delimited(frame.coalesce(1), str(tmp_path / "t"), ";")
     path, multiline = str(tmp_path / "t"), bool(line_breaks)
-    assert rows_in(read_delimited(spark, path, frame.schema, ";", multiline=multiline)) == rows_in(frame)
+    read_back = read_delimited(spark, path, frame.schema, ";", multiline=multiline)
+    assert rows_in(read_back) == rows_in(frame)
 
 
 def test_an_open_quote_spoils_only_its_own_line_of_a_file_that_tasks_share(spark, tmp_path, schema):
@@ -31,7 +32,8 @@ def test_an_open_quote_spoils_only_its_own_line_of_a_file_that_tasks_share(spark
     own = spark.newSession()
     own.conf.set("spark.sql.files.maxPartitionBytes", "2k")
     kept = read_delimited(own, str(tmp_path), schema, malformed_column="line")
-    assert rows_in(kept, "sk_id", "line") == [(n, lines[n] if n == 10 else None) for n in range(1_000)]
+    assert rows_in(kept, "sk_id") == [(n,) for n in range(1_000)]
+    assert rows_in(kept.where("line IS NOT NULL"), "sk_id", "line") == [(10, lines[10])]
     assert kept.selectExpr("spark_partition_id()").distinct().count() > 4
     with pytest.raises(SparkRuntimeException, match="quote stays open"):
         read_delimited(own, str(tmp_path), schema).count()

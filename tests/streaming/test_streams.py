@@ -81,8 +81,10 @@ def test_sessions_are_loaded_or_quarantined_exactly_once(spark, site):
         ("data", "no_cell", 3, 1, 0, 2),
         ("voice", "accepted", 3, 2, 0, 3),
     ]
-    assert Path(site.output, "ingested_sessions/part=sessions/kind=voice/start_time_month=3").is_dir()
-    assert rows_in(sessions.read_sessions(spark, site.output))[-1] == ("voice", 1, 1, 1.5, 3, 1, 8, 0, 0)
+    typed = Path(site.output, "ingested_sessions", "part=sessions")
+    assert (typed / "kind=voice" / "start_time_month=3").is_dir()
+    *_, call = rows_in(sessions.read_sessions(spark, site.output))
+    assert call == ("voice", 1, 1, 1.5, 3, 1, 8, 0, 0)
 
 
 def test_an_open_quote_sends_one_line_to_the_quarantine(spark, site):
