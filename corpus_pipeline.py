@@ -6,6 +6,8 @@ in every column. Null and empty texts pass all stages and end with no tokens, a
 is treated whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from cellmood.llm.queries import TOXIC_FROM, training_labels
 from cellmood.llm.secret_scan import redact_secrets
 from cellmood.llm.tokenization import encode_documents, load_model
 from cellmood.llm.toxicity import fit_toxicity, score_toxicity
+from cellmood.session import build_session
 from cellmood.sources.storage import materialize, output_path, write_table
 
 
@@ -72,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         else:
             docs = materialize(result)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for each stage's result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
