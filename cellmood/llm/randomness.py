@@ -73,7 +73,8 @@ def battery(token: str) -> str:
 
     ``encoding``, ``chi_squared``, ``n_runs`` and ``serial_correlation`` describe the token.
     ``p_random`` combines the three tests by Fisher's method; it is small if the token is patterned.
-    ``p_ordinary`` is small if the token is too random for an identifier.
+    ``p_ordinary`` is small if the token is too random for an identifier. A token that fits none of
+    the encodings has null for both that and its encoding.
     """
     sizes = {
         "code": _encoding(token),

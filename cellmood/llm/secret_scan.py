@@ -95,11 +95,12 @@ def _secrets(thresholds: Thresholds) -> str:
 def _random_tokens(thresholds: Thresholds) -> str:
     is_encoded = f"NOT {{}} RLIKE {literal(NOT_ENCODED)}".format
     tokens = f"filter({_located(TOKEN, is_encoded('piece'))}, hit -> {is_encoded('hit.found')})"
+    is_patterned = f"tests.p_random < {literal(thresholds.patterned_below)}"
     member = {
         "start": "hit.start",
         "end": "hit.end",
         "weight": "double(length(hit.found))",
-        "p": f"if(tests.p_random < {literal(thresholds.patterned_below)}, 1, tests.p_ordinary)",
+        "p": f"if(tests.encoding IS NULL OR {is_patterned}, 1, tests.p_ordinary)",
     }
     result = let({"tests": battery("hit.found")}, struct_of(member))
     tested = f"transform({tokens}, hit -> {result})"

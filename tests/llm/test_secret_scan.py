@@ -63,6 +63,11 @@ def test_random_keys_are_found_and_identifiers_are_not(spark):
     assert not any(found[600:])
 
 
+def test_tokens_of_no_encoding_lend_nothing_to_their_neighbours(spark):
+    texts = [f"UserAccountManagerFactory2 {'see/a_b-c+d/Other_Path-2 ' * n}" for n in (0, 500)]
+    assert [row["secrets"] for row in by_id(scan_secrets(documents(spark, texts)))] == [[], []]
+
+
 def test_the_statistics_equal_their_definitions(spark):
     token = "q7Zp0LmXa81bTTk9Rr3cWv5N"
     result = spark.sql(f"SELECT {battery('t')} FROM VALUES ('{token}') AS v(t)").first()[0]
