@@ -15,6 +15,7 @@ OUTSIDE = 0
 
 _REAL = np.float32
 _FORBIDDEN = -1e4
+_LEAST_LOG_ODDS = -25.0
 _MAX_GRADIENT_NORM = 5.0
 
 
@@ -59,14 +60,9 @@ class BiLstmCrf:
     def decode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The most likely tags, by Viterbi, and the (time, tag, sequence) emission scores."""
         emissions, transitions = self._emissions(symbols), self._transitions()
-        best = emissions.copy()
-        best[0] += transitions[OUTSIDE, :, None]
-        for time in range(1, len(best)):
-            best[time] += (best[time - 1][:, None] + transitions[:, :, None]).max(axis=0)
-        tags = np.empty(symbols.shape, np.intp)
-        tags[-1] = best[-1].argmax(axis=0)
-        for time in range(len(best) - 2, -1, -1):
-            tags[time] = (best[time] + transitions.take(tags[time + 1], axis=1)).argmax(axis=0)
+        tags = np.full(symbols.shape, OUTSIDE, np.uint8)
+        contested = np.flatnonzero(~_is_surely_outside(emissions, transitions))
+        tags[:, contested] = _viterbi(emissions.take(contested, axis=2), transitions)
         return tags, emissions
 
     def loss_and_gradients(
@@ -89,25 +85,28 @@ class BiLstmCrf:
         """Run both LSTMs. ``trace`` receives what each step's gradient needs."""
         embedding, gates, emission = (self.weights[n] for n in ("embedding", "gates", "emission"))
         (n_steps, n_sequences), n_inputs, size = symbols.shape, len(embedding), gates.shape[1] // 4
-        embedded = embedding.take(symbols, axis=1)
         inputs = np.zeros((2, n_inputs + size + 1, n_sequences), embedding.dtype)
         inputs[:, -1] = 1
         cell = np.zeros((2, size, n_sequences), embedding.dtype)
-        scores = np.empty((n_steps, 2, emission.shape[1], n_sequences), embedding.dtype)
-        for step in range(n_steps):
-            inputs[0, :n_inputs], inputs[1, :n_inputs] = embedded[:, step], embedded[:, -1 - step]
-            opened = _squash(gates @ inputs)
-            opened[:, : 3 * size] += 1
-            opened[:, : 3 * size] *= 0.5
-            forget, admit, show, candidate = opened.reshape(2, 4, size, -1).swapaxes(0, 1)
+        driven, opened = np.empty((2, 2, 4 * size, n_sequences), embedding.dtype)
+        forget, admit, show, candidate = np.split(opened, 4, axis=1)
+        fractions = opened[:, : 3 * size]
+        scores = np.zeros((n_steps, emission.shape[1], n_sequences), embedding.dtype)
+        for times in zip(range(n_steps), reversed(range(n_steps))):
+            for own, time in zip(inputs, times):
+                embedding.take(symbols[time], axis=1, out=own[:n_inputs], mode="clip")
+            _squash(np.matmul(gates, inputs, out=driven), out=opened)
+            fractions += 1
+            fractions *= 0.5
             earlier, cell = cell, forget * cell
             cell += admit * candidate
             shown = _squash(cell)
             if trace is not None:
-                trace.append((inputs.copy(), opened, earlier, shown))
+                trace.append((inputs.copy(), opened.copy(), earlier, shown))
             np.multiply(show, shown, out=inputs[:, n_inputs:-1])
-            np.matmul(emission, inputs[:, n_inputs:], out=scores[step])
-        return scores[:, 0] + scores[::-1, 1]
+            for own, time in zip(emission @ inputs[:, n_inputs:], times):
+                scores[time] += own
+        return scores
 
     def _crf_loss(
         self, emissions: np.ndarray, tags: np.ndarray
@@ -171,8 +170,36 @@ class BiLstmCrf:
         }
 
 
-def _squash(values: np.ndarray) -> np.ndarray:
-    divisor = np.abs(values)
+def _is_surely_outside(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Per sequence, whether having no span is likelier than all other taggings together.
+
+    That proves what Viterbi would find, with one small matrix product per step. Rounding tiny odds
+    up, and overflowing, can only make a sequence seem less sure.
+    """
+    moves = np.exp(transitions - transitions[OUTSIDE, OUTSIDE]).T
+    odds = np.zeros_like(emissions[0])
+    odds[OUTSIDE] = 1
+    with np.errstate(over="ignore", invalid="ignore"):
+        for scores in emissions:
+            odds = moves @ odds
+            odds *= np.exp(np.maximum(scores - scores[OUTSIDE], _LEAST_LOG_ODDS))
+        return odds.sum(axis=0) < 2
+
+
+def _viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    best = emissions.copy()
+    best[0] += transitions[OUTSIDE, :, None]
+    for time in range(1, len(best)):
+        best[time] += (best[time - 1][:, None] + transitions[:, :, None]).max(axis=0)
+    tags = np.empty(best[:, OUTSIDE].shape, np.intp)
+    tags[-1] = best[-1].argmax(axis=0)
+    for time in range(len(best) - 2, -1, -1):
+        tags[time] = (best[time] + transitions.take(tags[time + 1], axis=1)).argmax(axis=0)
+    return tags
+
+
+def _squash(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    divisor = np.abs(values, out=out)
     divisor += 1
     return np.divide(values, divisor, out=divisor)
 

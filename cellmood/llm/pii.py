@@ -27,7 +27,7 @@ from cellmood.sources.storage import read_file, write_file
 # A span of up to OVERLAP - 2 characters lies clear of the edges of some window.
 WINDOW = 448
 OVERLAP = 64
-_WINDOWS_PER_BATCH = 512
+_WINDOWS_PER_BATCH = 1_024
 
 # Characters that share a symbol. Symbol 0 pads a window, and 1 is any other character.
 _GROUPS = (
@@ -124,7 +124,7 @@ class Tagger:
             for row, (number, offset) in zip(symbols, batch):
                 stretch = encoded[number][offset : offset + WINDOW]
                 row[: len(stretch)] = stretch
-            tags, emissions = self.network.decode(symbols.T.astype(np.intp, order="C"))
+            tags, emissions = self.network.decode(np.ascontiguousarray(symbols.T))
             for column, kind, start, end, score in _tagged_runs(tags, emissions):
                 number, offset = batch[column]
                 length = len(texts[number])

@@ -76,7 +76,9 @@ def test_gradients_equal_finite_differences(network):
             assert gradients[name][index] == pytest.approx(slope, abs=1e-5), name
 
 
-def test_viterbi_finds_the_likeliest_of_all_taggings(network):
+@pytest.mark.parametrize("outside_bias", [0, 1, 2, 4])
+def test_decoding_finds_the_likeliest_of_all_taggings(network, outside_bias):
+    network.weights["emission"][:, 0, -1] += outside_bias
     for symbols in np.random.default_rng(1).integers(4, size=(4, 4, 1)):
         losses = {
             tags: network.loss_and_gradients(symbols, np.array([tags]).T)[0]
