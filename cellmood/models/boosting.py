@@ -20,7 +20,7 @@ from cellmood.models.vectors import FeatureSpace
 from cellmood.operators.cleaning import present
 from cellmood.operators.frames import with_columns
 from cellmood.operators.splits import DEFAULT_SEED
-from cellmood.sources.storage import child, read_manifest, write_manifest
+from cellmood.sources.storage import checkpoint, child, read_manifest, write_manifest
 
 # Every task sends a histogram for each node of each tree, so tasks are neither tiny nor more
 # than needed. The upper bound is about 300 MB of binned rows in MLlib's cache.
@@ -178,4 +178,5 @@ def fit_boosted_trees(
         .sortWithinPartitions("place", "label", _INPUTS)
         .select("label", array_to_vector(F.col(_INPUTS)).alias(_INPUTS))
     )
-    return BoostedModel(classifier.fit(rows), rates)
+    # The checkpoint keeps that plan out of the tasks of the hundreds of passes that follow.
+    return BoostedModel(classifier.fit(checkpoint(rows)), rates)
