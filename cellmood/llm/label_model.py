@@ -1,7 +1,7 @@
 """A generative model of how voters fire, given a class that is mostly unobserved.
 
 Counting votes would let voters that say the same thing outvote the others. So each voter depends
-here on the class and on one other voter. The dependencies form the tree of greatest conditional
+on the class and at most one other voter. The dependencies lie on the tree of greatest conditional
 mutual information (Chow and Liu, 1968), and are fitted with the rates by expectation-maximization,
 in the spirit of data programming (Ratner et al., 2016).
 """
@@ -13,6 +13,9 @@ import numpy as np
 _MAX_ITERATIONS = 300
 _TOLERANCE = 1e-5
 
+# A weaker dependency is dropped, or it would explain away agreement that comes from the class.
+_MIN_CORRELATION = 0.25
+
 # What is believed of a voter before any data: how often it fires in either class, and how many
 # rows that belief is worth.
 _PRIOR_RATES = np.array([0.005, 0.3])
@@ -66,20 +69,23 @@ class LabelModel:
         lift = (joint * sizes[:, :, None, None, None] + 1e-12) / (expected + 1e-12)
         parents = _spanning_tree((joint * np.log(lift)).sum(axis=(0, 3, 4)))
 
+        scatter = joint[..., 1, 1].sum(axis=0) - (fired / np.maximum(sizes, 1e-12)).T @ fired
+        spread = np.sqrt(np.maximum(np.diag(scatter), 1e-12))
+        correlations = scatter / np.outer(spread, spread)
+        parents[np.abs(correlations[parents, np.arange(n_voters)]) < _MIN_CORRELATION] = -1
+
         cells = joint[:, parents, np.arange(n_voters)]
         cells[:, parents < 0] = cells[:, parents < 0].sum(axis=2, keepdims=True)
         overall = (fired + _PRIOR_ROWS * _PRIOR_RATES[:, None]) / (sizes + _PRIOR_ROWS)
         rates = (cells[..., 1] + _PRIOR_ROWS * overall[..., None]) / (cells.sum(3) + _PRIOR_ROWS)
 
-        scatter = joint[..., 1, 1].sum(axis=0) - (fired / np.maximum(sizes, 1e-12)).T @ fired
-        spread = np.sqrt(np.maximum(np.diag(scatter), 1e-12))
         return cls(
             prior=float((sizes[1, 0] + 0.1) / (sizes.sum() + 1)),
             parents=parents,
             rates=rates,
             recalls=overall[1],
             precisions=(fired[1] + 0.5) / (fired.sum(axis=0) + 1),
-            correlations=scatter / np.outer(spread, spread),
+            correlations=correlations,
         )
 
 
