@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from cellmood.functions.expressions import constant_at, quote
-from cellmood.sources.storage import verbatim
+from cellmood.sources.storage import materialize, verbatim
 
 BUCKET_BYTES = 32 << 20
 PLACEMENT = ("shard", "slot")
@@ -21,6 +21,15 @@ PLACEMENT = ("shard", "slot")
 # What a value takes in a Spark row besides its content, rounded up.
 _FIELD_BYTES = 16
 
+# The copies of a repeated row are made in runs of this length, which are dealt over tasks.
+_COPIES_PER_RUN = 1_024
+
+# A bucket's entries in an order that does not depend on how they arrived.
+_IN_DRAW_ORDER = """array_sort(entries, (a, b) -> CASE
+    WHEN a.draw != b.draw THEN if(a.draw < b.draw, -1, 1)
+    WHEN to_json(a) = to_json(b) THEN 0
+    ELSE if(to_json(a) < to_json(b), -1, 1) END)"""
+
 
 def shuffle_into_shards(
     rows: DataFrame,
@@ -35,19 +44,24 @@ def shuffle_into_shards(
     how the input is partitioned, so a retried task repeats it. Rows are scattered by ``key``, an
     id, so equal texts or a dominant source crowd no bucket. They cross the network once.
 
-    Nulls are allowed anywhere. Rows with an equal or a null key share a bucket, and each gets its
-    own slot. Input columns named ``shard`` or ``slot`` are replaced. No rows give no rows.
+    Nulls are allowed anywhere, and each repeated row gets its own slot. The rows of a key that
+    would overfill a bucket, null included, are scattered one by one, even if they are all equal.
+    Input columns named ``shard`` or ``slot`` are replaced. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError(f"There must be at least one shard, not {n_shards}")
     rows = rows.drop(*PLACEMENT)
-    size = " + ".join(map(_bytes_of, rows.schema))
-    n_bytes = rows.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
+    drawn = rows.select(
+        F.xxhash64(quote(key), F.lit(seed)).alias("draw"),
+        F.struct(*map(quote, rows.columns)).alias("record"),
+        F.expr(" + ".join(map(_bytes_of, rows.schema))).alias("n_bytes"),
+    )
+    sizes = materialize(drawn.drop("record"))
+    n_bytes = sizes.selectExpr("coalesce(sum(n_bytes), 0)").first()[0]
     n_buckets = max(n_shards, math.ceil(n_bytes / bucket_bytes))
 
-    columns = list(map(quote, rows.columns))
-    bucket = F.pmod(F.xxhash64(quote(key), F.lit(seed)), F.lit(n_buckets)).cast("int")
-    records = rows.select(bucket.alias("bucket"), F.struct(*columns).alias("record"))
+    spread = _spread_hot_keys(drawn.drop("n_bytes"), sizes, n_buckets, bucket_bytes)
+    records = spread.withColumn("bucket", F.pmod("draw", F.lit(n_buckets)).cast("int"))
     counts = dict(records.groupBy("bucket").count().collect())
     *offsets, n_rows = accumulate((counts.get(index, 0) for index in range(n_buckets)), initial=0)
 
@@ -55,9 +69,9 @@ def shuffle_into_shards(
     permuted = (
         records.repartitionById(n_buckets, "bucket")
         .groupBy("bucket")
-        .agg(F.collect_list("record").alias("records"))
-        .select("bucket", F.posexplode(F.shuffle(F.expr(_in_key_order(key)), seed * n_buckets)))
-        .selectExpr("col AS record", f"bigint({constant_at(offsets, 'bucket')}) + pos AS position")
+        .agg(F.collect_list(F.struct("draw", "record")).alias("entries"))
+        .select("bucket", F.posexplode(F.shuffle(F.expr(_IN_DRAW_ORDER), seed * n_buckets)))
+        .selectExpr("col.record", f"bigint({constant_at(offsets, 'bucket')}) + pos AS position")
     )
     shard = f"position * {n_shards} DIV {max(n_rows, 1)}"
     first_position = f"(({shard}) * {n_rows} + {n_shards - 1}) DIV {n_shards}"
@@ -77,13 +91,37 @@ def write_shards(placed: DataFrame, path: str) -> DataFrame:
     return stored.select(*map(quote, placed.columns))
 
 
-def _in_key_order(key: str) -> str:
-    """Expression: a bucket's records in an order that does not depend on how they arrived."""
-    a, b = f"a.{quote(key)}", f"b.{quote(key)}"
-    return f"""array_sort(records, (a, b) -> CASE
-        WHEN NOT ({a} <=> {b}) THEN if({a} IS NULL OR {a} < {b}, -1, 1)
-        WHEN to_json(a) = to_json(b) THEN 0
-        ELSE if(to_json(a) < to_json(b), -1, 1) END)"""
+def _spread_hot_keys(
+    drawn: DataFrame, sizes: DataFrame, n_buckets: int, bucket_bytes: int
+) -> DataFrame:
+    """Give each row a draw of its own wherever a trial scatter fills a bucket twice over.
+
+    The trial hashes anew, so that the real buckets all get their share of the other rows.
+    """
+    trial = F.pmod(F.xxhash64("draw"), F.lit(n_buckets))
+    loads = sizes.groupBy(trial).agg(F.sum("n_bytes").alias("n_bytes"))
+    overfull = dict(loads.where(F.col("n_bytes") > 2 * bucket_bytes).collect())
+    if not overfull:
+        return drawn
+    is_hot = trial.isin(list(overfull))
+    n_tasks = math.ceil(sum(overfull.values()) / bucket_bytes)
+    return drawn.where(~is_hot).unionByName(_draw_per_row(drawn.where(is_hot), n_tasks))
+
+
+def _draw_per_row(drawn: DataFrame, n_tasks: int) -> DataFrame:
+    """Draw by content and copy number. Equal rows are counted where they lie, then made again."""
+    # JSON keeps the fields apart, and the cast keeps what JSON rounds: microseconds and odd bytes.
+    content = F.expr("sha2(concat(to_json(record), string(record)), 256)").alias("content")
+    counted = drawn.groupBy("draw", content).agg(
+        F.first("record").alias("record"), F.count("*").alias("n_copies")
+    )
+    runs = materialize(counted).selectExpr(
+        "*", f"explode(sequence(0, n_copies - 1, {_COPIES_PER_RUN}L)) AS start"
+    )
+    copies = runs.repartition(n_tasks, "content", "start").selectExpr(
+        "*", f"explode(sequence(start, least(start + {_COPIES_PER_RUN}, n_copies) - 1)) AS copy_no"
+    )
+    return copies.select(F.xxhash64("draw", "content", "copy_no").alias("draw"), "record")
 
 
 def _bytes_of(field: StructField) -> str:

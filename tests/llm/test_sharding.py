@@ -39,6 +39,30 @@ def test_the_order_is_random_and_follows_the_seed_but_not_the_partitioning(spark
     assert np.abs(correlations - np.eye(5)).max() < 0.07
 
 
+@pytest.mark.parametrize(
+    "hot_id, hot_text", [("NULL", "string(id)"), ("7", "string(id)"), ("7", "'one row, repeated'")]
+)
+def test_a_key_with_a_third_of_the_rows_crowds_no_task_and_no_shard(spark, hot_id, hot_text):
+    docs = spark.range(9_000).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id + 10) AS doc_id",
+        f"if(id % 3 = 0, {hot_text}, 'another text') AS text",
+        "timestamp_micros(id % 2) AS seen",
+    )
+    placed, again = (
+        shuffle_into_shards(rows, 4, bucket_bytes=25_000)
+        .withColumn("task", F.spark_partition_id())
+        .toPandas()
+        for rows in (docs, docs.repartition(5))
+    )
+    assert_even_and_gapless(placed, 4)
+    assert placed.equals(again)
+    assert placed.task.value_counts().max() < 1.3 * len(placed) / placed.task.nunique()
+    hot_shares = (~(placed.doc_id >= 10)).groupby(placed.shard).mean()
+    assert np.abs(hot_shares - 1 / 3).max() < 0.04
+    found, given = (rows[docs.columns].values.tolist() for rows in (placed, docs.toPandas()))
+    assert sorted(map(repr, found)) == sorted(map(repr, given))
+
+
 def test_the_rows_are_shuffled_once_and_without_python(spark):
     plan = shuffle_into_shards(documents(spark, ["a", "b"]), 2)._jdf.queryExecution().executedPlan()
     assert plan.toString().count("Exchange") == 1
