@@ -37,16 +37,20 @@ def group_near_duplicates(
 
     A null text, a text without words and a row with a null id are linked with nothing, and kept.
     A text of any length is compared whole. Every input row gives one row; rows that repeat an id
-    count as one document with all their texts.
+    count as one document with all their texts, and a repeated row is compared only once.
     """
     texts = docs.selectExpr("bigint(doc_id)", "string(text)")
     schema = "n_shingles long, fingerprint binary, sketch array<long>"
     sketched = materialize(map_texts(texts, partial(_sketch, similarity), schema))
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
+    worded = texts.where(r"text RLIKE '[^\\x20\\x09-\\x0D]'")
+    repeated = materialize(linkable.groupBy("doc_id").count().where("count > 1").drop("count"))
+    if not repeated.isEmpty():
+        linkable = materialize(_without_repeats(linkable, repeated))
+        worded = _without_repeats(worded, repeated)
 
     copies = materialize(_exact_copies(linkable))
     memberships = _memberships(linkable.join(copies, ["doc_id", "fingerprint"], "anti"), similarity)
-    worded = texts.where(r"text RLIKE '[^\\x20\\x09-\\x0D]'")
     links = confirm_links(memberships, worded, similarity, block_documents)
     components = connected_components(links.unionByName(copies.drop("fingerprint")))
     return sketched.join(components.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
@@ -55,12 +59,17 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one document of each group, with all its columns. Of rows with one id, one stays."""
+    """Keep one document of each group, with all its columns.
+
+    Of rows with one id, one stays; each task thins its own before they meet. Rows with a null id
+    all stay, and are not shuffled.
+    """
     dropped = group_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
     rows = docs.select("doc_id", F.struct(*map(quote, docs.columns)).alias("row"))
     copy_no = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    numbered = rows.join(dropped, "doc_id", "anti").withColumn("copy_no", copy_no)
-    return numbered.where("copy_no = 1 OR doc_id IS NULL").select("row.*")
+    firsts = rows.where("doc_id IS NOT NULL").withColumn("copy_no", copy_no).where("copy_no = 1")
+    kept = firsts.join(dropped.distinct(), "doc_id", "anti").drop("copy_no")
+    return kept.unionByName(rows.where("doc_id IS NULL")).select("row.*")
 
 
 def _sketch(similarity: Similarity, texts: pa.StringArray) -> Columns:
@@ -72,6 +81,12 @@ def _sketch(similarity: Similarity, texts: pa.StringArray) -> Columns:
     }
 
 
+def _without_repeats(rows: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """The distinct rows. Only those of the repeated ids need be compared for that."""
+    single, repeated = (rows.join(repeated_ids, "doc_id", how) for how in ("anti", "semi"))
+    return single.unionByName(repeated.distinct())
+
+
 def _exact_copies(sketched: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``fingerprint`` of each set that a smaller id, its ``root``, also has."""
     sets = sketched.select("doc_id", "fingerprint")

@@ -62,3 +62,13 @@ def test_components_of_a_long_path_and_a_star(spark):
     links = [*pairwise(random.Random(0).sample(range(60), 60)), *((99, n) for n in range(70, 99))]
     found = dict(connected_components(report_frame(spark, links, "a long, b long")).collect())
     assert [found.get(node, node) for node in range(100)] == smallest_reached(100, links)
+
+
+def test_a_row_repeated_very_often_is_compared_once_and_null_ids_all_stay(spark):
+    text = " ".join(f"word{n}" for n in range(60))
+    others = documents(spark, [text + " more", "something else entirely"], [1, 3])
+    repeats = spark.range(150_000).selectExpr(
+        "if(id < 100, NULL, 2L) AS doc_id", f"'{text}' AS text"
+    )
+    kept = drop_near_duplicates(others.unionByName(repeats)).groupBy("doc_id").count()
+    assert dict(kept.collect()) == {1: 1, 3: 1, None: 100}
