@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmood.sources.storage import child, verbatim
+from cellmood.sources.storage import child, materialize, verbatim
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -17,15 +17,22 @@ def sample_texts(docs: DataFrame, rows: DataFrame, max_rows: int, seed: int) ->
     """Draw at most ``max_rows`` of ``rows`` by a hash of ``doc_id``, and add each one's ``text``.
 
     Only the ids whose hash is low enough to stand a chance are ranked, and only the drawn ones are
-    broadcast, so no text is shuffled. Of rows that share an id, the greatest is taken. An id that
-    ``docs`` repeats is never drawn, which keeps the bound whatever the input.
+    broadcast. Of the rows or texts that share an id, the greatest is taken, which keeps the bound
+    whatever the input. No other text is shuffled.
     """
     draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit(seed)), F.lit(2**53)) / 2**53
-    has_chance = draw < (2 * max_rows + 100) / max(rows.count(), 1)
+    n_ids = rows.agg(F.approx_count_distinct("doc_id")).first()[0]
+    has_chance = draw < (2 * max_rows + 100) / max(n_ids, 1)
     others = [name for name in rows.columns if name != "doc_id"]
     greatest = F.max(F.struct("doc_id", *others)).alias("row")
     unique = rows.where(has_chance).groupBy("doc_id").agg(greatest)
-    single = docs.where(has_chance).groupBy("doc_id").count().where("count = 1")
-    drawn = unique.join(single, "doc_id").select("row.*").orderBy(draw, "doc_id").limit(max_rows)
+    counted = unique.join(docs.where(has_chance).groupBy("doc_id").count(), "doc_id")
+    drawn = materialize(counted.orderBy(draw, "doc_id").limit(max_rows))
+
     texts = docs.select("doc_id", F.col("text").cast("string"))
-    return texts.join(F.broadcast(drawn), "doc_id").select("doc_id", *others, "text")
+    sample = texts.join(F.broadcast(drawn.where("count = 1")), "doc_id").select("row", "text")
+    repeated = drawn.where("count > 1")
+    if not repeated.isEmpty():
+        versions = texts.join(F.broadcast(repeated), "doc_id")
+        sample = sample.unionByName(versions.groupBy("row").agg(F.max("text").alias("text")))
+    return sample.select("row.*", "text")
