@@ -137,8 +137,8 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Per document: ``doc_id``, ``pattern_spans``, and ``spans``, which adds the tagger's to them.
 
     Both are arrays of ``kind``, ``start`` and ``end``, in code points with the end exclusive,
-    ordered by kind as in ``KINDS`` and then by start. The tagger's spans that overlap a pattern's
-    are left out.
+    ordered by kind as in ``KINDS`` and then by start. A tagged span that overlaps a pattern's
+    is left out, and what it held besides is read again on its own, in case it hid a neighbour.
 
     A null or empty text has no spans. A text of any length is read whole. Every input row gives
     one row, repeated ones and those with a null id too.
@@ -168,14 +168,31 @@ def _find(tagger: Tagger, texts: pa.StringArray) -> Columns:
     strings = texts.to_pylist()
     may_match = pc.match_substring_regex(texts, TELLTALE).to_pylist()
     certain = [pattern_spans(text) if may else [] for text, may in zip(strings, may_match)]
-    spans = list(map(_combine, strings, certain, tagger.tag(strings)))
-    return {"pattern_spans": certain, "spans": spans}
+    taken, tagged = list(map(_covered, strings, certain)), tagger.tag(strings)
+    rests = [(n, *rest) for n, own in enumerate(tagged) for rest in _overruns(taken[n], own)]
+    reread = tagger.tag([strings[n][start:end] for n, start, end in rests])
+    for (n, offset, _), found in zip(rests, reread):
+        moved = (Span(kind, offset + start, offset + end) for kind, start, end in found)
+        tagged[n] += [span for span in moved if is_plausible(strings[n], span)]
+    return {"pattern_spans": certain, "spans": list(map(_combine, taken, certain, tagged))}
 
 
-def _combine(text: str, certain: list[Span], tagged: list[Span]) -> list[Span]:
-    is_taken = np.zeros(len(text), bool)
-    for span in certain:
-        is_taken[span.start : span.end] = True
+def _covered(text: str, spans: list[Span]) -> np.ndarray:
+    is_covered = np.zeros(len(text), bool)
+    for span in spans:
+        is_covered[span.start : span.end] = True
+    return is_covered
+
+
+def _overruns(is_taken: np.ndarray, tagged: list[Span]) -> Iterator[list[int]]:
+    """The start and end of each free stretch of the spans that are partly taken."""
+    for _, start, end in tagged:
+        if is_taken[start:end].any():
+            edges = np.flatnonzero(np.diff(is_taken[start:end], prepend=True, append=True))
+            yield from (start + edges).reshape(-1, 2).tolist()
+
+
+def _combine(is_taken: np.ndarray, certain: list[Span], tagged: list[Span]) -> list[Span]:
     added = [span for span in tagged if not is_taken[span.start : span.end].any()]
     return sorted(certain + added, key=lambda span: (KINDS.index(span.kind), span.start))
 
