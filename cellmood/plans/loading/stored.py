@@ -63,5 +63,5 @@ def build_from_stored_tables(
     quarantined counts nowhere; all else is as in ``build_train_test``.
     """
     inputs = stored_inputs(spark, stored_dir)
-    matrices = save_matrices(inputs, output_dir, seed, reused=True)
+    matrices = save_matrices(inputs, output_dir, seed)
     return inputs.layout.pack(matrices.rows, before=[SPLIT])

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cellmood.models.boosting import BoostingParams
+from cellmood.plans.features.train_test import build_train_test
 from cellmood.plans.modeling.scorer import train_scorer
 
 
 @pytest.mark.parametrize(
     ("job", "n_tables"),
-    [(partial(train_scorer, params=BoostingParams(rounds=1)), 0)],
+    [(build_train_test, 1), (partial(train_scorer, params=BoostingParams(rounds=1)), 0)],
 )
 def test_statistics_are_written_only_as_an_output(spark, tiny_dir, monkeypatch, job, n_tables):
     write, written = DataFrameWriter.parquet, []
