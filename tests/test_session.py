@@ -1,4 +1,13 @@
-from cellmood.session import DEFAULTS, apply_defaults, with_defaults
+from pyspark.sql import DataFrameWriter
+
+from cellmood.session import (
+    DEFAULTS,
+    SMALL_METHODS,
+    apply_defaults,
+    with_defaults,
+    with_small_methods,
+)
+from cellmood.sources.delimited import write_delimited
 from cellmood.sources.tables import USAGE, read_table
 
 
@@ -16,3 +25,18 @@ def test_jobs_leave_a_callers_session_as_it_was(spark, tiny_dir):
     with with_defaults(own):
         assert {key: own.conf.get(key) for key in DEFAULTS} == DEFAULTS
     assert [own.conf.get(key, None) for key in DEFAULTS] == [None] * len(DEFAULTS)
+
+
+def test_writes_use_small_methods_until_the_last_one_ends(spark, monkeypatch, tmp_path):
+    own, seen = spark.newSession(), []
+
+    def look(*_, **__):
+        seen.append({key: own.conf.get(key, None) for key in SMALL_METHODS})
+
+    monkeypatch.setattr(DataFrameWriter, "save", look)
+    write_delimited(own.range(1), str(tmp_path / "first"))
+    with with_small_methods(own):
+        write_delimited(own.range(1), str(tmp_path / "second"))
+        look()
+    look()
+    assert seen == [SMALL_METHODS] * 3 + [dict.fromkeys(SMALL_METHODS)]
