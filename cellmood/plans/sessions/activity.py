@@ -1,7 +1,6 @@
 """Monthly features and checks that draw on every session, not only on the days with calls."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellmood.columns import (
     CELL,
@@ -14,12 +13,15 @@ from cellmood.columns import (
     SUBSCRIBER,
     VOICE_MINUTES,
 )
+from cellmood.functions.expressions import rows_of
 from cellmood.operators.cleaning import dated_rows
 from cellmood.operators.frames import aggregate, project, union_all, with_columns
 from cellmood.operators.joins import join_lookup
+from cellmood.operators.rollups import session_daily_rollup
+from cellmood.operators.skew import grouping_tasks, per_entity
 from cellmood.plans.features.cell_kpis import MEAN_FAILURE_RATES, mean_failure_rates
 from cellmood.plans.inputs import SESSION_DAY_KEY, placed_numbers, placed_rows, read_numbers
-from cellmood.plans.sessions.daily import session_days
+from cellmood.plans.sessions.daily import placed_sessions
 from cellmood.sources.tables import (
     CELL_REPORTS,
     DATA_SESSIONS,
@@ -33,11 +35,24 @@ _SUBSCRIBER_MONTH = (SUBSCRIBER, SESSION_MONTH)
 
 def daily_activity_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn both kinds of session into active days, cells, totals and peaks per subscriber-month."""
-    totals = session_days(spark, input_dir, VOICE_SESSIONS, DATA_SESSIONS)
+    tables = VOICE_SESSIONS, DATA_SESSIONS
+    raw = union_all(read_table(spark, input_dir, table) for table in tables)
+    sessions = placed_sessions(spark, input_dir, *tables)
+    return per_entity(sessions, SUBSCRIBER, _monthly_activity, grouping_tasks(raw, 2), raw)
+
+
+def _monthly_activity(sessions: DataFrame) -> DataFrame:
+    totals = session_daily_rollup(sessions, SESSION_DAY_KEY, SESSION_MEASURES)
     # One row per day, whose cell is null, and one row per cell, whose day is null.
-    days_and_cells = totals.groupingSets(
-        [[*_SUBSCRIBER_MONTH, SESSION_DAY], [*_SUBSCRIBER_MONTH, CELL]], *SESSION_DAY_KEY
-    ).agg(*(F.sum(name).alias(name) for name in SESSION_MEASURES))
+    # Grouping sets would lose the partitioning by subscriber.
+    both = rows_of(
+        [{SESSION_DAY: SESSION_DAY, CELL: "bigint(NULL)"}, {SESSION_DAY: "int(NULL)", CELL: CELL}]
+    )
+    days_and_cells = aggregate(
+        totals.selectExpr(*_SUBSCRIBER_MONTH, *SESSION_MEASURES, both),
+        SESSION_DAY_KEY,
+        {name: f"sum({name})" for name in SESSION_MEASURES},
+    )
     over_days = f"FILTER (WHERE {SESSION_DAY} IS NOT NULL)"
     features = {
         "active_days": f"int(count({SESSION_DAY}))",

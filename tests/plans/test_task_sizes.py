@@ -4,10 +4,12 @@ import pytest
 
 from cellmood.operators import skew
 from cellmood.plans.features.summaries import subscriber_stats
+from cellmood.plans.sessions import activity
 from cellmood.sources import tables
 
 JOBS = [
     (subscriber_stats, tables.SNAPSHOTS, 1),
+    (activity.daily_activity_features, tables.DATA_SESSIONS, 10),
 ]
 
 
