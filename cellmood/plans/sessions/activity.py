@@ -1,5 +1,7 @@
 """Monthly features and checks that draw on every session, not only on the days with calls."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmood.columns import (
@@ -69,11 +71,12 @@ def _monthly_activity(sessions: DataFrame) -> DataFrame:
 
 def session_network_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each subscriber-month the failure rates that its data sessions met, by volume."""
-    reports = placed_rows(read_table(spark, input_dir, CELL_REPORTS), CELL_REPORTS)
-    cell_days = mean_failure_rates(reports, [CELL, REPORT_MONTH, REPORT_DAY]).withColumnsRenamed(
-        {REPORT_MONTH: SESSION_MONTH, REPORT_DAY: SESSION_DAY}
-    )
+    reports = read_table(spark, input_dir, CELL_REPORTS)
     volumes = read_numbers(spark, input_dir, DATA_SESSIONS)
+    n_tasks = max(grouping_tasks(reports), grouping_tasks(volumes))
+    cell_days = mean_failure_rates(
+        placed_rows(reports, CELL_REPORTS), [CELL, REPORT_MONTH, REPORT_DAY], n_tasks
+    ).withColumnsRenamed({REPORT_MONTH: SESSION_MONTH, REPORT_DAY: SESSION_DAY})
     sessions = dated_rows(volumes, DATA_SESSIONS.date, DATA_SESSIONS.date_format)
     joined = join_lookup(
         # A filter on the volume would be pushed below the parse, and repeat it.
@@ -89,7 +92,8 @@ def session_network_quality(spark: SparkSession, input_dir: str) -> DataFrame:
         "matched_mb": f"coalesce({matched_volume}, 0)",
         **{rate: f"sum({rate} * {DATA_VOLUME}) / {matched_volume}" for rate in MEAN_FAILURE_RATES},
     }
-    return aggregate(joined, _SUBSCRIBER_MONTH, figures).where("n_sessions > 0")
+    summarize = partial(aggregate, keys=_SUBSCRIBER_MONTH, aggregates=figures)
+    return per_entity(joined, SUBSCRIBER, summarize, n_tasks, volumes).where("n_sessions > 0")
 
 
 def reconcile_usage_and_sessions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from cellmood.sources import tables
 JOBS = [
     (subscriber_stats, tables.SNAPSHOTS, 1),
     (activity.daily_activity_features, tables.DATA_SESSIONS, 10),
+    (activity.session_network_quality, tables.DATA_SESSIONS, 20),
 ]
 
 
