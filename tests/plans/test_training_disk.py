@@ -1,5 +1,6 @@
 """What the training jobs shuffle and store, and how long it stays on disk."""
 
+import re
 import time
 from contextlib import suppress
 from pathlib import Path
@@ -8,8 +9,10 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from cellmood import sweeping
+from cellmood.models import placement
 from cellmood.plans.modeling import validation
 from cellmood.plans.modeling.training_set import TrainingSet
+from cellmood.sources.storage import checkpoint, materialize
 from tests.models.test_placement import PARAMS, SPACE, labelled_rows
 
 
@@ -66,5 +69,39 @@ def sweeps_while_fitting(spark, monkeypatch):
     return run_job
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The frames that are laid out and stored for fits."""
+    frames = []
+
+    def note_and_store(frame):
+        frames.append(frame)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(placement, "checkpoint", note_and_store)
+    return frames
+
+
+@pytest.fixture
+def n_shuffles_of(capsys):
+    """Count the shuffles in a frame's plan that carry a column whose name matches a pattern."""
+
+    def count(frame, names):
+        frame.select("*").explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+        return sum(bool(re.search(rf"\b({names})#", columns)) for columns in inputs)
+
+    return count
+
+
 def test_cross_validation_keeps_no_files_of_finished_passes(data, sweeps_while_fitting):
     assert sweeps_while_fitting(validation.cross_validate, "unused")
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_saved_rows_reach_their_folds_and_places_in_one_shuffle(data, stored, n_shuffles_of):
+    saved = TrainingSet(materialize(data.labelled), data.unseen, SPACE)
+    vectors = saved.folded_vectors(PARAMS.seed)
+    assert n_shuffles_of(stored[0], "features|x") == 1
+    joined_first = placement.lay_out(saved.vectors_in(saved.folds(PARAMS.seed)), 2)
+    assert vectors.select(joined_first.columns).collect() == joined_first.collect()
