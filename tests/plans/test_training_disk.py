@@ -3,6 +3,7 @@
 import re
 import time
 from contextlib import suppress
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,11 @@ from pyspark.ml.classification import GBTClassifier
 
 from cellmood import sweeping
 from cellmood.models import placement
-from cellmood.plans.modeling import validation
+from cellmood.plans.modeling import scoring, validation
 from cellmood.plans.modeling.training_set import TrainingSet
 from cellmood.sources.storage import checkpoint, materialize
 from tests.models.test_placement import PARAMS, SPACE, labelled_rows
+from tests.tables import odd_rows, write_export_file
 
 
 def shuffle_sizes(spark):
@@ -105,3 +107,13 @@ def test_saved_rows_reach_their_folds_and_places_in_one_shuffle(data, stored, n_
     assert n_shuffles_of(stored[0], "features|x") == 1
     joined_first = placement.lay_out(saved.vectors_in(saved.folds(PARAMS.seed)), 2)
     assert vectors.select(joined_first.columns).collect() == joined_first.collect()
+
+
+def test_a_run_from_exports_moves_its_vectors_once_and_keeps_no_files_of_finished_passes(
+    tmp_path, stored, n_shuffles_of, sweeps_while_fitting
+):
+    for table, rows in odd_rows().items():
+        write_export_file(tmp_path / "in" / f"{table.name}.csv", table, rows)
+    job = partial(scoring.score_from_raw_exports, output_dir=str(tmp_path / "out"))
+    assert sweeps_while_fitting(job, str(tmp_path / "in"))
+    assert [n_shuffles_of(frame, "features|_revenue_mean") for frame in stored] == [1]
