@@ -11,7 +11,8 @@ from pyspark.ml.classification import GBTClassifier
 
 from cellmood import sweeping
 from cellmood.models import placement
-from cellmood.plans.modeling import scoring, validation
+from cellmood.operators import encoding
+from cellmood.plans.modeling import scorer, scoring, validation
 from cellmood.plans.modeling.training_set import TrainingSet
 from cellmood.sources.storage import checkpoint, materialize
 from tests.models.test_placement import PARAMS, SPACE, labelled_rows
@@ -117,3 +118,19 @@ def test_a_run_from_exports_moves_its_vectors_once_and_keeps_no_files_of_finishe
     job = partial(scoring.score_from_raw_exports, output_dir=str(tmp_path / "out"))
     assert sweeps_while_fitting(job, str(tmp_path / "in"))
     assert [n_shuffles_of(frame, "features|_revenue_mean") for frame in stored] == [1]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_scorer_joins_its_codes_before_the_rows_are_wide(
+    odd_dir, stored, n_shuffles_of, sweeps_while_fitting, monkeypatch
+):
+    fit = encoding.CategoryCodes.fit
+
+    def fit_and_join_the_largest(frame, columns):
+        codes = fit(frame, columns)
+        monkeypatch.setattr(encoding, "MAX_INLINE_CATEGORIES", max(codes.sizes.values()) - 1)
+        return codes
+
+    monkeypatch.setattr(encoding.CategoryCodes, "fit", fit_and_join_the_largest)
+    assert sweeps_while_fitting(scorer.train_scorer, odd_dir)
+    assert [n_shuffles_of(frame, "features|_revenue_mean") for frame in stored] == [1]
