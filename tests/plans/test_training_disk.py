@@ -12,10 +12,10 @@ from pyspark.ml.classification import GBTClassifier
 from cellmood import sweeping
 from cellmood.models import placement
 from cellmood.operators import encoding
-from cellmood.plans.modeling import scorer, scoring, validation
+from cellmood.plans.modeling import experiments, scorer, scoring, validation
 from cellmood.plans.modeling.training_set import TrainingSet
 from cellmood.sources.storage import checkpoint, materialize
-from tests.models.test_placement import PARAMS, SPACE, labelled_rows
+from tests.models.test_placement import PARAMS, SPACE, labelled_rows, stored_copies
 from tests.tables import odd_rows, write_export_file
 
 
@@ -134,3 +134,22 @@ def test_a_scorer_joins_its_codes_before_the_rows_are_wide(
     monkeypatch.setattr(encoding.CategoryCodes, "fit", fit_and_join_the_largest)
     assert sweeps_while_fitting(scorer.train_scorer, odd_dir)
     assert [n_shuffles_of(frame, "features|_revenue_mean") for frame in stored] == [1]
+
+
+def test_folds_of_unequal_size_do_not_keep_their_copies_side_by_side(spark, data, monkeypatch):
+    earlier, fit, is_alone = stored_copies(spark), GBTClassifier.fit, []
+    folds = experiments.assign_group_folds(data.labelled, ["sk_id"], PARAMS.seed)
+    n_fewest = 300 - max(dict(folds.groupBy("fold").count().collect()).values())
+
+    def look_and_fit(classifier, rows):
+        with monkeypatch.context() as patch:
+            patch.setattr(sweeping, "SECONDS_BETWEEN_SWEEPS", 1)
+            is_alone.append(soon(lambda: len(stored_copies(spark) - earlier) == 1))
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", look_and_fit)
+    monkeypatch.setattr(experiments, "fits_at_once", lambda _: 1)
+    monkeypatch.setattr(placement, "MIN_ROWS_PER_TASK", n_fewest / 2)
+    scores = experiments.out_of_fold_subscriber_scores(spark, "unused", PARAMS)
+    assert sum(row.n_months for row in scores.collect()) == 300
+    assert is_alone == [True] * 5
