@@ -153,3 +153,7 @@ def test_folds_of_unequal_size_do_not_keep_their_copies_side_by_side(spark, data
     scores = experiments.out_of_fold_subscriber_scores(spark, "unused", PARAMS)
     assert sum(row.n_months for row in scores.collect()) == 300
     assert is_alone == [True] * 5
+
+
+def test_ranking_features_keeps_no_files_of_finished_passes(data, sweeps_while_fitting):
+    assert sweeps_while_fitting(validation.top_importances, "unused")
