@@ -157,3 +157,7 @@ def test_folds_of_unequal_size_do_not_keep_their_copies_side_by_side(spark, data
 
 def test_ranking_features_keeps_no_files_of_finished_passes(data, sweeps_while_fitting):
     assert sweeps_while_fitting(validation.top_importances, "unused")
+
+
+def test_the_holdout_curve_keeps_no_files_of_finished_passes(data, sweeps_while_fitting):
+    assert sweeps_while_fitting(validation.holdout_roc_curve, "unused")
