@@ -161,3 +161,7 @@ def test_ranking_features_keeps_no_files_of_finished_passes(data, sweeps_while_f
 
 def test_the_holdout_curve_keeps_no_files_of_finished_passes(data, sweeps_while_fitting):
     assert sweeps_while_fitting(validation.holdout_roc_curve, "unused")
+
+
+def test_importances_by_fold_keep_no_files_of_finished_passes(data, sweeps_while_fitting):
+    assert sweeps_while_fitting(validation.fold_importances, "unused")
