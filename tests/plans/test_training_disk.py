@@ -12,7 +12,7 @@ from pyspark.ml.classification import GBTClassifier
 from cellmood import sweeping
 from cellmood.models import placement
 from cellmood.operators import encoding
-from cellmood.plans.modeling import experiments, scorer, scoring, validation
+from cellmood.plans.modeling import experiments, explaining, scorer, scoring, validation
 from cellmood.plans.modeling.training_set import TrainingSet
 from cellmood.sources.storage import checkpoint, materialize
 from tests.models.test_placement import PARAMS, SPACE, labelled_rows, stored_copies
@@ -165,3 +165,10 @@ def test_the_holdout_curve_keeps_no_files_of_finished_passes(data, sweeps_while_
 
 def test_importances_by_fold_keep_no_files_of_finished_passes(data, sweeps_while_fitting):
     assert sweeps_while_fitting(validation.fold_importances, "unused")
+
+
+def test_explaining_moves_its_vectors_once_and_keeps_no_files_of_finished_passes(
+    odd_dir, stored, n_shuffles_of, sweeps_while_fitting
+):
+    assert sweeps_while_fitting(explaining.explain_subscriber_scores, odd_dir)
+    assert [n_shuffles_of(frame, "features|_revenue_mean") for frame in stored] == [1]
