@@ -12,6 +12,7 @@ from pyspark.ml.classification import GBTClassifier
 from cellmood import sweeping
 from cellmood.models import placement
 from cellmood.operators import encoding
+from cellmood.operators.sampling import upsample_minority
 from cellmood.plans.modeling import experiments, explaining, scorer, scoring, validation
 from cellmood.plans.modeling.training_set import TrainingSet
 from cellmood.sources.storage import checkpoint, materialize
@@ -172,3 +173,13 @@ def test_explaining_moves_its_vectors_once_and_keeps_no_files_of_finished_passes
 ):
     assert sweeps_while_fitting(explaining.explain_subscriber_scores, odd_dir)
     assert [n_shuffles_of(frame, "features|_revenue_mean") for frame in stored] == [1]
+
+
+def test_a_vector_is_stored_once_however_often_it_is_drawn(data, stored):
+    key = ["sk_id", "snap_date_month"]
+    vectors = data.labelled_vectors().where("label = 0 OR sk_id < 10")
+    balanced = experiments.balanced_vectors(vectors)
+    assert stored[-1].count() == balanced.select(key).distinct().count() < balanced.count()
+    assert placement.is_laid_out(balanced, 2)
+    drawn = placement.lay_out(upsample_minority(vectors.drop(placement.PLACE), key, "label"), 2)
+    assert balanced.select(drawn.columns).collect() == drawn.collect()
