@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmood.models import placement
+from cellmood.models.ensemble import Ensemble
 from cellmood.plans.modeling import validation
 from cellmood.plans.modeling.training_set import TrainingSet
 from cellmood.sources.storage import checkpoint, materialize
@@ -54,3 +55,14 @@ def test_ranking_features_never_has_all_vectors_in_shuffle_files(spark, data, wa
     assert sum(sizes) == N_ROWS and max(sizes) < 0.75 * N_ROWS
     shuffles = [{name.split("_")[1] for name in files} for _, files in waves]
     assert list(map(len, shuffles)) == [2, 2]
+
+
+def test_the_holdout_curve_fits_beside_no_shuffled_vectors(spark, data, waves, monkeypatch):
+    def look_and_stop(vectors, *_):
+        assert soon(lambda: not any(files & shuffle_sizes(spark).keys() for _, files in waves))
+        assert (len(waves), vectors.count()) == (2, N_ROWS)
+        raise InterruptedError
+
+    monkeypatch.setattr(Ensemble, "fit", look_and_stop)
+    with pytest.raises(InterruptedError):
+        validation.holdout_roc_curve(spark, "unused", PARAMS)
