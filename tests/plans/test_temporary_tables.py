@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from cellmood.concurrency import side_by_side
-from cellmood.plans.modeling import scoring
+from cellmood.operators import encoding
+from cellmood.plans.modeling import scoring, validation
 from cellmood.plans.modeling.training_set import TrainingSet
 from cellmood.sources import storage
 from tests.tables import odd_rows, write_export_file
@@ -51,3 +52,16 @@ def test_a_run_from_exports_trains_beside_its_outputs_alone(tmp_path, n_tables_a
         write_export_file(tmp_path / "in" / f"{table.name}.csv", table, rows)
     job = partial(scoring.score_from_raw_exports, output_dir=str(tmp_path / "out"))
     assert n_tables_at_training(job, str(tmp_path / "in")) == 0
+
+
+def test_importances_by_fold_keep_only_the_monthly_rows(odd_dir, n_tables_at_training):
+    assert n_tables_at_training(validation.fold_importances, odd_dir) == 1
+
+
+def test_a_stored_dictionary_stays_while_rows_are_joined_to_it(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_COLLECTED_VALUES", 2)
+    monkeypatch.setattr(encoding, "MAX_INLINE_CATEGORIES", 2)
+    with storage.temporary_tables(spark) as outliving:
+        encoded, _ = encoding.label_encode(storage.materialize(spark.range(5, 9)), ["id"])
+        outliving.append(encoded)
+    assert sorted(row.id for row in encoded.collect()) == [0, 1, 2, 3]
