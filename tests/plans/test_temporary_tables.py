@@ -7,7 +7,7 @@ import pytest
 
 from cellmood.concurrency import side_by_side
 from cellmood.operators import encoding
-from cellmood.plans.modeling import scoring, validation
+from cellmood.plans.modeling import explaining, scoring, validation
 from cellmood.plans.modeling.training_set import TrainingSet
 from cellmood.sources import storage
 from tests.tables import odd_rows, write_export_file
@@ -65,3 +65,7 @@ def test_a_stored_dictionary_stays_while_rows_are_joined_to_it(spark, monkeypatc
         encoded, _ = encoding.label_encode(storage.materialize(spark.range(5, 9)), ["id"])
         outliving.append(encoded)
     assert sorted(row.id for row in encoded.collect()) == [0, 1, 2, 3]
+
+
+def test_explaining_trains_beside_the_saved_matrices_alone(odd_dir, n_tables_at_training):
+    assert n_tables_at_training(explaining.explain_subscriber_scores, odd_dir) == 0
