@@ -5,7 +5,8 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from cellmood.plans.features.layout import WITH_SESSIONS
+from cellmood.plans.features.layout import STANDARD, WITH_SESSIONS
+from cellmood.sources.matrices import ColumnRoles, Matrices
 from cellmood.sources.storage import write_table
 from tests.tables import rows_in
 
@@ -27,3 +28,11 @@ def test_only_wide_tables_go_without_dictionaries(spark, tmp_path, names, expect
     stored = write_table(rows, str(tmp_path / "table"))
     assert has_dictionary(stored) == expected
     assert rows_in(stored) == rows_in(rows)
+
+
+def test_saved_matrices_go_without_dictionaries_and_load_unchanged(spark, tmp_path):
+    rows = repeated_numbers(spark, STANDARD.roles).selectExpr("*", "'train' AS split")
+    Matrices(rows, ColumnRoles(STANDARD.roles, {}, 1)).save(str(tmp_path / "matrices"))
+    loaded = Matrices.load(spark, str(tmp_path / "matrices")).rows
+    assert not has_dictionary(loaded)
+    assert rows_in(loaded) == rows_in(rows)
