@@ -50,3 +50,13 @@ def test_attached_modes_see_through_the_noise_of_sums(spark):
     attached = attach_entity_stats(frame_of(spark, "id int, x double", *rows), ["id"], ["x"])
     expected = [pytest.approx((1, *describe([0.1, 0.3, 0.3])))] * 3 + [(2, *describe([5]))]
     assert rows_in(attached.drop("x")) == expected
+
+
+def test_attached_means_reuse_the_sums_and_counts(spark, capsys):
+    values = [[0.1, 0.2, None, 0.4], [None], [1e308, 1e308], [float("nan"), 1.0], [-0.0], [5e-324]]
+    rows = [(entity, x) for entity, own in enumerate(values) for x in own]
+    attached = attach_entity_stats(frame_of(spark, "id int, x double", *rows), ["id"], ["x"])
+    attached.explain("formatted")
+    assert "avg(" not in capsys.readouterr().out
+    means = attached.selectExpr("string(_x_mean)", "string(avg(x) OVER (PARTITION BY id))")
+    assert [found == wanted for found, wanted in means.collect()] == [True] * len(rows)
